@@ -6,6 +6,7 @@ from vulnstate.functions.columns import (
     first_element,
     is_valid_cve,
     non_empty_array,
+    observation_key,
     parse_iso_timestamp,
     real_days_between,
     short_md5,
@@ -19,6 +20,7 @@ __all__ = [
     "first_element",
     "is_valid_cve",
     "non_empty_array",
+    "observation_key",
     "parse_iso_timestamp",
     "real_days_between",
     "short_md5",

@@ -39,9 +39,14 @@ def is_valid_cve(c) -> Column:
     return col_or_name(c).rlike(CVE_PATTERN)
 
 
+def observation_key(*parts) -> Column:
+    """The identifying parts of an observation joined by ':'."""
+    return F.concat_ws(":", *[col_or_name(p) for p in parts])
+
+
 def short_md5(*parts) -> Column:
     """First 16 hex digits of MD5 over the parts joined by ':' (UTF-8)."""
-    return F.substring(F.md5(F.concat_ws(":", *[col_or_name(p) for p in parts])), 1, 16)
+    return F.substring(F.md5(observation_key(*parts)), 1, 16)
 
 
 def parse_iso_timestamp(c) -> Column:

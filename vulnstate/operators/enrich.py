@@ -134,3 +134,22 @@ def with_decision_inputs(enriched: DataFrame) -> DataFrame:
             "source_count": F.size("contributing_sources").cast("bigint"),
         }
     )
+
+
+def osv_signals(obs: DataFrame) -> DataFrame:
+    """Per advisory seen by OSV: any fix flag, greatest version (as text) and greatest summary."""
+    rows = obs.where((F.col("source_id") == SOURCE_OSV) & F.col("package_name").isNotNull() & F.col("cve_id").isNotNull())
+    return rows.groupBy(*_run_cols(obs), "cve_id", "package_name").agg(
+        F.coalesce(F.bool_or("fix_available"), F.lit(False)).alias("osv_fix_available"),
+        F.max("fixed_version").alias("osv_fixed_version"),
+        F.max("notes").alias("osv_summary"),
+    ).select(*_run_cols(obs), advisory_id().alias("advisory_id"), "osv_fix_available", "osv_fixed_version", "osv_summary")
+
+
+def corpus_signals(obs: DataFrame) -> DataFrame:
+    """Per advisory seen by the corpus: any fix flag (NULL when all are NULL) and greatest version."""
+    rows = obs.where((F.col("source_id") == SOURCE_CORPUS) & F.col("package_name").isNotNull() & F.col("cve_id").isNotNull())
+    return rows.groupBy(*_run_cols(obs), "cve_id", "package_name").agg(
+        F.bool_or("fix_available").alias("corpus_fix_available"),
+        F.max("fixed_version").alias("corpus_fixed_version"),
+    ).select(*_run_cols(obs), advisory_id().alias("advisory_id"), "corpus_fix_available", "corpus_fixed_version")

@@ -177,3 +177,22 @@ def history_after_run(history: DataFrame, run_ts: Column) -> DataFrame:
     return history.where(F.col("effective_from") <= run_ts).withColumn(
         "effective_to", F.when(F.col("effective_to") <= run_ts, F.col("effective_to"))
     )
+
+
+def snapshots_by_run(versions: DataFrame, calendar: DataFrame, last_run: int) -> DataFrame:
+    """Split a history into what each calendar run wrote: ``asof_run`` plus snapshot columns.
+
+    Run k's part holds the versions closed at k's instant and the versions open right
+    after k (their end, if any, lies in the future of run k and reads as NULL). Versions
+    start and end at run instants, so each is expanded over the run numbers it spans.
+    """
+    cal = F.broadcast(calendar.select("asof_run", "run_ts"))
+    starts = cal.select(F.col("asof_run").alias("_from_run"), F.col("run_ts").alias("effective_from"))
+    ends = cal.select(F.col("asof_run").alias("_to_run"), F.col("run_ts").alias("effective_to"))
+    spans = versions.join(starts, "effective_from").join(ends, "effective_to", "left")
+    expanded = spans.withColumn(
+        "asof_run", F.explode(F.sequence(F.col("_from_run"), F.coalesce(F.col("_to_run"), F.lit(last_run))))
+    ).withColumn(
+        "effective_to", F.when(F.col("asof_run") == F.col("_to_run"), F.col("effective_to"))
+    )
+    return expanded.select("asof_run", *SNAPSHOT_COLUMNS)

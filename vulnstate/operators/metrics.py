@@ -90,32 +90,34 @@ def source_health(fetch_log: DataFrame, runs: DataFrame, records: DataFrame, unp
     )
 
 
-def state_drift(current: DataFrame, window: int = 3, threshold: float = 0.25) -> DataFrame:
+def state_drift(run_states: DataFrame, runs: int, window: int = 3, threshold: float = 0.25) -> DataFrame:
     """Each run's state shares against the mean share of up to ``window`` previous runs.
 
-    Every state seen in any run gets a row for every run (missing counts as 0); rows are
-    reported from the second run on. ``flagged`` when the drift exceeds ``threshold``
-    times the baseline, or the baseline is 0 and the share is positive.
+    ``run_states`` has ``(run_pos, run_id, state, n)``: advisory counts per state of each
+    run, ``run_pos`` numbering the ``runs`` runs 1, 2, ... in order. Every state seen in any run
+    gets a row for every run from the second on, a missing state counting as 0. The
+    grid is made by expanding each state over the run positions (no join of all pairs),
+    and the baseline is a window over the state's previous rows. ``flagged`` when the
+    drift exceeds ``threshold`` times the baseline, or the baseline is 0 and the share is
+    positive.
     """
-    counts = current.groupBy("asof_run", "state").agg(F.count(F.lit(1)).alias("n"))
-    wide = counts.groupBy("asof_run").pivot("state").agg(F.first("n"))
-    states = [c for c in wide.columns if c != "asof_run"]
-    stack = F.explode(
-        F.array(*[F.struct(F.lit(s).alias("state"), F.coalesce(F.col(f"`{s}`"), F.lit(0)).alias("n")) for s in states])
+    states = run_states.select("state").distinct()
+    totals = run_states.groupBy("run_pos", "run_id").agg(F.sum("n").alias("_total"))
+    grid = states.select("state", F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("run_pos"))
+    filled = (
+        grid.join(run_states.select("run_pos", "state", "n"), ["run_pos", "state"], "left")
+        .join(F.broadcast(totals), "run_pos")
+        .withColumn("share", F.coalesce(F.col("n"), F.lit(0)) / F.col("_total"))
     )
-    grid = wide.select("asof_run", stack.alias("x")).select("asof_run", "x.state", "x.n")
-    total = F.sum("n").over(Window.partitionBy("asof_run"))
-    shares = grid.withColumn("share", F.col("n") / total)
-    prev = Window.partitionBy("state").orderBy("asof_run").rowsBetween(-window, -1)
-    first_run = F.min("asof_run").over(Window.partitionBy("state"))
-    out = shares.withColumn("baseline", F.avg("share").over(prev)).withColumn("_first", first_run)
+    prev = Window.partitionBy("state").orderBy("run_pos").rowsBetween(-window, -1)
+    out = filled.withColumn("baseline", F.avg("share").over(prev))
     drift = F.col("share") - F.col("baseline")
-    return out.where(F.col("asof_run") > F.col("_first")).select(
-        "asof_run",
+    return out.where(F.col("run_pos") >= 2).select(
+        "run_id",
         "state",
-        "share",
-        "baseline",
-        drift.alias("drift"),
+        F.col("share").cast("double").alias("share"),
+        F.col("baseline").cast("double").alias("baseline"),
+        drift.cast("double").alias("drift"),
         ((F.abs(drift) > F.lit(threshold) * F.col("baseline")) | ((F.col("baseline") == 0) & (F.col("share") > 0))).alias(
             "flagged"
         ),
@@ -123,10 +125,17 @@ def state_drift(current: DataFrame, window: int = 3, threshold: float = 0.25) ->
 
 
 def source_volume_anomaly(health: DataFrame) -> DataFrame:
-    """Per run from the second on and source: records against the previous run's."""
+    """Per run from the second on and source: records loaded against the previous run's.
+
+    ``health`` has ``asof_run, run_id, source_id, records_loaded`` for consecutive runs.
+    ``anomaly`` is 'zero' when nothing landed after something did, 'drop' below half the
+    previous volume, 'spike' above double; the ratio is NULL when the previous run loaded 0.
+    """
     w = Window.partitionBy("source_id").orderBy("asof_run")
     prev = F.lag("records_loaded").over(w)
-    out = health.select("asof_run", "source_id", F.col("records_loaded").alias("records"), prev.alias("previous"))
+    out = health.select(
+        "asof_run", "run_id", "source_id", F.col("records_loaded").alias("records"), prev.alias("previous")
+    )
     ratio = F.when(F.col("previous") != 0, F.col("records") / F.col("previous"))
     return (
         out.where(F.col("previous").isNotNull())
@@ -137,6 +146,7 @@ def source_volume_anomaly(health: DataFrame) -> DataFrame:
             .when(F.col("ratio") < 0.5, F.lit("drop"))
             .when(F.col("ratio") > 2.0, F.lit("spike")),
         )
+        .select("run_id", "source_id", "records", "previous", "ratio", "anomaly")
     )
 
 
@@ -146,3 +156,77 @@ def as_map(df: DataFrame, keys: list[str], key: Column, value: Column, name: str
 
 
 SOURCE_IDS = {"corpus": SOURCE_CORPUS, "overrides": SOURCE_OVERRIDES, "nvd": SOURCE_NVD, "osv": SOURCE_OSV}
+
+
+def run_record(run_id: str, run_ts: Column, current: DataFrame, history: DataFrame, health: DataFrame) -> DataFrame:
+    """The run record: one row with totals, errors and maps of states, transitions, rules, health.
+
+    ``current`` holds the run's advisories, ``history`` the versions right after the run
+    and ``health`` the run's source health. ``completed_at`` is the run's own instant, so
+    re-running a run writes an identical record. The small per-kind counts are stacked
+    and folded by one global aggregation.
+    """
+    from vulnstate.operators.transitions import transition_counts
+
+    def part(df: DataFrame, kind: str, key: Column, n: Column, flag: Column | None = None) -> DataFrame:
+        return df.select(
+            F.lit(kind).alias("kind"),
+            key.cast("string").alias("key"),
+            n.cast("bigint").alias("n"),
+            (flag if flag is not None else F.lit(None)).cast("boolean").alias("flag"),
+        )
+
+    parts = [
+        part(current.groupBy("state").agg(F.count(F.lit(1)).alias("n")), "state", F.col("state"), F.col("n")),
+        part(
+            current.groupBy("decision_rule").agg(F.count(F.lit(1)).alias("n")),
+            "rule", F.col("decision_rule"), F.col("n"),
+        ),
+        part(
+            transition_counts(history, run_ts), "transition",
+            F.concat_ws("->", "from_state", "to_state"), F.col("transitions"),
+        ),
+        part(
+            history.where(F.col("effective_to") == run_ts).select(KEY).distinct(),
+            "change", F.lit(None), F.lit(1),
+        ),
+        part(health, "health", F.col("source_id"), F.lit(None), F.col("healthy")),
+    ]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+
+    def entries(kind: str, value: Column) -> Column:
+        return F.map_from_entries(
+            F.collect_list(F.when(F.col("kind") == kind, F.struct(F.col("key"), value)))
+        )
+
+    folded = stacked.agg(
+        F.coalesce(F.sum(F.when(F.col("kind") == "state", F.col("n"))), F.lit(0)).alias("advisories_processed"),
+        F.coalesce(F.sum(F.when(F.col("kind") == "change", F.col("n"))), F.lit(0)).alias("state_changes"),
+        F.count_if((F.col("kind") == "health") & ~F.col("flag")).alias("errors"),
+        entries("state", F.col("n")).alias("states"),
+        entries("transition", F.col("n")).alias("transitions"),
+        entries("rule", F.col("n")).alias("rules"),
+        entries("health", F.col("flag")).alias("health"),
+    )
+    return folded.select(
+        F.lit(run_id).alias("run_id"),
+        run_ts.alias("started_at"),
+        run_ts.alias("completed_at"),
+        F.when(F.col("errors") > 0, F.lit("completed_with_errors")).otherwise(F.lit("completed")).alias("status"),
+        F.col("advisories_processed").cast("bigint").alias("advisories_processed"),
+        F.col("state_changes").cast("bigint").alias("state_changes"),
+        F.col("errors").cast("bigint").alias("errors"),
+        F.col("states").cast("map<string,bigint>").alias("states"),
+        F.col("transitions").cast("map<string,bigint>").alias("transitions"),
+        F.col("rules").cast("map<string,bigint>").alias("rules"),
+        F.col("health").cast("map<string,boolean>").alias("health"),
+    )
+
+
+def state_change_count(history: DataFrame, run_id: str, run_ts: Column) -> DataFrame:
+    """Advisories with a version closed at ``run_ts``: changed or gone in that run (first appearances do not count)."""
+    return history.where(F.col("effective_to") == run_ts).agg(
+        F.count_distinct(KEY).cast("bigint").alias("state_changes")
+    ).select(F.lit(run_id).alias("run_id"), "state_changes")

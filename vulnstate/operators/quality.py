@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnstate.functions import CVE_PATTERN, real_days_between, whole_days_between
@@ -183,3 +183,62 @@ def stalled_by_limits(history: DataFrame, as_of: Column, limits=None) -> DataFra
         chosen.getField("days").cast("int").alias("limit_days"),
         F.floor(F.col("_age")).cast("int").alias("days_in_state"),
     )
+
+
+def summarize_rejects(rejects: DataFrame, examples: int = 3, width: int = 500) -> DataFrame:
+    """Failures per ``(source, reason)`` with up to ``examples`` records cut to ``width`` characters.
+
+    Examples are the failing records with the smallest locators. Ranking with a
+    ``row_number`` limit lets Spark keep only a few rows per group in each task before
+    the shuffle, so a reason with millions of failures never gathers them in one place.
+    """
+    counts = rejects.groupBy("source", "reason").agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+    w = Window.partitionBy("source", "reason").orderBy("locator", "record")
+    sample = (
+        rejects.withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") <= examples)
+        .groupBy("source", "reason")
+        .agg(F.array_sort(F.collect_list(F.struct("_rank", F.substring("record", 1, width).alias("r")))).alias("_ex"))
+        .select("source", "reason", F.transform("_ex", lambda x: x.getField("r")).alias("examples"))
+    )
+    return counts.join(sample, ["source", "reason"], "left").select("source", "reason", "failures", "examples")
+
+
+def staging_drops(staged_corpus: DataFrame, landed_osv: DataFrame) -> DataFrame:
+    """Records dropped by staging: corpus rows with a malformed CVE id, OSV rows lacking CVE or package."""
+    run = [c for c in ("asof_run",) if c in staged_corpus.columns]
+    bad_cve = staged_corpus.where(F.col("has_invalid_cve")).select(
+        *run,
+        F.lit("corpus").alias("source"),
+        F.lit("invalid cve id").alias("reason"),
+        F.col("observation_id").alias("locator"),
+        F.to_json(F.struct("observation_id", "package_name", "status", "fixed_version")).alias("record"),
+    )
+    osv_drop = landed_osv.where(F.col("cve_id").isNull() | F.col("package_name").isNull()).select(
+        *run,
+        F.lit("osv").alias("source"),
+        F.lit("missing cve or package").alias("reason"),
+        F.concat_ws("/", "osv_id", F.col("entry_pos").cast("string")).alias("locator"),
+        F.to_json(F.struct("osv_id", "cve_id", "package_name", "ecosystem"), {"ignoreNullFields": "false"}).alias("record"),
+    )
+    return bad_cve.unionByName(osv_drop)
+
+
+STATE_VALUES = ["fixed", "not_applicable", "wont_fix", "pending_upstream", "under_investigation", "unknown"]
+STATE_TYPE_VALUES = ["final", "non_final"]
+CONFIDENCE_VALUES = ["high", "medium", "low"]
+
+
+def published_column_tests(tables: dict[str, DataFrame]) -> list[tuple[str, str, str, list[str] | None]]:
+    """The declared tests of the published tables: ids unique and present, enums accepted."""
+    spec = []
+    for name in tables:
+        spec += [
+            (name, "advisory_id", "unique", None),
+            (name, "advisory_id", "not_null", None),
+            (name, "cve_id", "not_null", None),
+            (name, "state", "accepted_values", STATE_VALUES),
+            (name, "state_type", "accepted_values", STATE_TYPE_VALUES),
+            (name, "confidence", "accepted_values", CONFIDENCE_VALUES),
+        ]
+    return spec

@@ -198,3 +198,21 @@ def trace_rules(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
         .withColumn("rules_evaluated", F.lit(len(chain)))
         .drop("_trace", "_winner", "idx", "rule_state")
     )
+
+
+def flatten_decision(df: DataFrame, col: str = "decision") -> DataFrame:
+    """Replace the decision struct by its fields; the rule's version replaces the input's."""
+    fields = [F.col(f"{col}.{f}").alias(f) for f in DECISION_FIELDS]
+    keep = [c for c in df.columns if c != col and c not in DECISION_FIELDS]
+    return df.select(*keep, *fields)
+
+
+def compare_chains(df: DataFrame, baseline: list[Rule], proposed: list[Rule]) -> DataFrame:
+    """Cross-tabulate two rule chains on the same rows: advisories per (states, rules) combination."""
+    both = apply_rules(apply_rules(df, baseline, out="_base"), proposed, out="_prop")
+    return both.groupBy(
+        F.col("_base.state").alias("baseline_state"),
+        F.col("_prop.state").alias("proposed_state"),
+        F.col("_base.applied_rule").alias("baseline_rule"),
+        F.col("_prop.applied_rule").alias("proposed_rule"),
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("advisories"))

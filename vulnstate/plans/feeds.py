@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from vulnstate.operators import decide as decide_ops
 from vulnstate.operators import enrich as enrich_ops
-from vulnstate.operators import staging
-from vulnstate.schemas import DEFAULT_TEAM, SOURCE_CORPUS, SOURCE_NVD, SOURCE_OVERRIDES
+from vulnstate.operators import metrics, staging
+from vulnstate.schemas import DEFAULT_TEAM, SOURCE_CORPUS, SOURCE_NVD, SOURCE_OSV, SOURCE_OVERRIDES
 from vulnstate.sources import corpus, nvd, osv, overrides
 from vulnstate.sources.landing import fetches, last_good_landings
 from vulnstate.sources.tables import FeedTables, RunInfo
@@ -26,10 +26,25 @@ from vulnstate.sources.tables import FeedTables, RunInfo
 class AdvisoryPlan:
     """Feeds as of each run in ``runs`` and everything derived from them."""
 
-    def __init__(self, tables: FeedTables, runs: list[RunInfo], team: str = DEFAULT_TEAM, normalize_case: bool = False):
+    def __init__(
+        self,
+        tables: FeedTables,
+        runs: list[RunInfo],
+        team: str = DEFAULT_TEAM,
+        normalize_case: bool = False,
+        landed: dict[str, DataFrame] | None = None,
+        given: dict[str, DataFrame] | None = None,
+    ):
         if not runs:
             raise ValueError("no runs to plan")
         self.tables = tables
+        # Raw tables already written for these runs (keyed 'corpus', 'overrides', 'nvd',
+        # 'osv'); when given, staging reads them instead of re-deriving them from the feeds.
+        for source, df in (landed or {}).items():
+            self.__dict__[f"landed_{source}"] = df
+        # Any other intermediate (for example 'observations') supplied by the caller.
+        for name, df in (given or {}).items():
+            self.__dict__[name] = df
         self.run_infos = sorted(runs, key=lambda r: r.run_no)
         self.last_run = self.run_infos[-1].run_no
         self.team = team
@@ -155,3 +170,49 @@ class AdvisoryPlan:
         for p in parts[1:]:
             out = out.unionByName(p.select(*cols))
         return out
+
+    # Source health of each planned run.
+    @cached_property
+    def unparseable_corpus(self) -> DataFrame:
+        """``(asof_run, fetch_id)`` of each run's own corpus bodies that do not parse."""
+        own = self.own_fetches(SOURCE_CORPUS).select("asof_run", "fetch_id")
+        bad = self.tables.corpus_docs.where(~corpus.body_is_object(F.col("body"))).select("fetch_id")
+        return own.join(bad, "fetch_id")
+
+    @cached_property
+    def records_loaded(self) -> DataFrame:
+        """``(asof_run, source_id, records_loaded)`` from each run's own fetches.
+
+        Corpus: the observations derived from the run's own usable bodies; overrides:
+        lines of the run's file; NVD and OSV: records of the run's pages and batches.
+        """
+        runs = F.broadcast(self.runs.select("asof_run", "run_id"))
+        own_corpus = self.own_fetches(SOURCE_CORPUS).select("asof_run", "fetch_id", "shard_no")
+        corpus_count = (
+            corpus.land_corpus(self.tables.corpus_docs, own_corpus, self.runs)
+            .groupBy("asof_run")
+            .agg(F.count(F.lit(1)).alias("records_loaded"))
+            .withColumn("source_id", F.lit(SOURCE_CORPUS))
+        )
+        parts = [corpus_count]
+        for source, table in (
+            (SOURCE_OVERRIDES, self.tables.override_lines),
+            (SOURCE_NVD, self.tables.nvd_records),
+            (SOURCE_OSV, self.tables.osv_records),
+        ):
+            own = self.own_fetches(source).select("asof_run", "fetch_id")
+            parts.append(
+                table.select("fetch_id")
+                .join(own, "fetch_id")
+                .groupBy("asof_run")
+                .agg(F.count(F.lit(1)).alias("records_loaded"))
+                .withColumn("source_id", F.lit(source))
+            )
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.join(runs, "asof_run").select("asof_run", "source_id", "records_loaded")
+
+    @cached_property
+    def source_health(self) -> DataFrame:
+        return metrics.source_health(self.tables.fetch_log, self.runs, self.records_loaded, self.unparseable_corpus)

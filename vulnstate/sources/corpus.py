@@ -17,6 +17,11 @@ from vulnstate.schemas import SOURCE_CORPUS
 MAP_OF_TEXT = "map<string,string>"
 
 
+def body_is_object(body) -> "F.Column":
+    """True when a corpus body parses as one JSON object."""
+    return F.from_json(body, MAP_OF_TEXT).isNotNull()
+
+
 def flatten_bodies(bodies: DataFrame) -> DataFrame:
     """One row per (package entry, CVE entry) of each body, in document order.
 

@@ -38,22 +38,21 @@ def latest_as_of(
     """
     order_struct = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
     w_sorted = Window.partitionBy(*keys).orderBy(F.col(arrival), *order)
+    last = F.lit(last_run)
+    # Rows that rank at least as high as everything that arrived before them. Of several
+    # such rows arriving in the same run only the last (the best) is in force after it.
     leaders = (
-        df.withColumn("_ord", order_struct)
+        df.where(F.col(arrival) <= last)
+        .withColumn("_ord", order_struct)
         .withColumn("_prev_best", F.max("_ord").over(w_sorted.rowsBetween(Window.unboundedPreceding, -1)))
         .where(F.col("_prev_best").isNull() | (F.col("_ord") >= F.col("_prev_best")))
         .withColumn("_next_arrival", F.lead(arrival).over(w_sorted))
+        .where(F.col("_next_arrival").isNull() | (F.col("_next_arrival") > F.col(arrival)))
+        .withColumn("_next_arrival", F.lead(arrival).over(w_sorted))
         .drop("_ord", "_prev_best")
     )
-    last = F.lit(last_run)
-    expanded = (
-        leaders.where(F.col(arrival) <= last)
-        .withColumn(
-            "asof_run",
-            F.explode(F.sequence(F.col(arrival), F.least(F.coalesce(F.col("_next_arrival") - 1, last), last))),
-        )
-        .drop("_next_arrival")
-    )
+    until = F.least(F.coalesce(F.col("_next_arrival") - 1, last), last)
+    expanded = leaders.withColumn("asof_run", F.explode(F.sequence(F.col(arrival), until))).drop("_next_arrival")
     return expanded.join(F.broadcast(runs.select("asof_run")), "asof_run")
 
 
@@ -115,3 +114,66 @@ def last_good_landings(fetch_log: DataFrame, corpus_docs: DataFrame, runs: DataF
         F.col("fetch_run_no").alias("run_no"),
         (F.col("fetch_run_no") < F.col("asof_run")).alias("stale"),
     )
+
+
+OVERRIDE_LINE_FIELDS = ["cve_id", "package", "status", "fixed_version", "internal_status"]
+
+
+def unit_contents(fetch_log: DataFrame, corpus_docs: DataFrame, override_lines: DataFrame, run_nos: list[int]) -> DataFrame:
+    """``(run_no, source, shard_no, content_hash)`` of each unit fetched ok in the given runs.
+
+    A corpus shard's content is the MD5 of its body. An override file's content is the MD5
+    of its lines in line order, fields joined by commas (NULL as empty text) and lines by
+    newlines; an ok file with no lines hashes the empty text. The hash of one file needs
+    that file's lines in one place, which is bounded by the size of one analyst file.
+    """
+    f = fetch_log.where(F.col("run_no").isin(*run_nos) & (F.col("status") == "ok")).select(
+        "fetch_id", "run_no", "source", "shard_no"
+    )
+    corpus_hash = (
+        f.where(F.col("source") == SOURCE_CORPUS)
+        .join(corpus_docs.select("fetch_id", F.md5("body").alias("content_hash")), "fetch_id", "left")
+    )
+    line = F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in OVERRIDE_LINE_FIELDS])
+    files = (
+        override_lines.dropDuplicates(["fetch_id", "line_no"])
+        .groupBy("fetch_id")
+        .agg(F.array_sort(F.collect_list(F.struct("line_no", line.alias("text")))).alias("_lines"))
+        .select("fetch_id", F.array_join(F.transform("_lines", lambda x: x.getField("text")), "\n").alias("_text"))
+    )
+    override_hash = (
+        f.where(F.col("source") == SOURCE_OVERRIDES)
+        .join(files, "fetch_id", "left")
+        .select("fetch_id", "run_no", "source", "shard_no", F.md5(F.coalesce("_text", F.lit(""))).alias("content_hash"))
+    )
+    cols = ["run_no", "source", "shard_no", "fetch_id", "content_hash"]
+    return corpus_hash.select(*cols).unionByName(override_hash.select(*cols))
+
+
+def changed_units(
+    fetch_log: DataFrame, corpus_docs: DataFrame, override_lines: DataFrame, previous_run: int, run: int
+) -> DataFrame:
+    """Corpus shards and override files whose content changed between two runs.
+
+    Units are those with a fetch_log row in either run; a unit without an ok landing in
+    a run has NULL content there. ``changed`` is false only when both hashes are equal
+    and non-NULL, or both are NULL.
+    """
+    units = (
+        fetch_log.where(F.col("run_no").isin(previous_run, run) & F.col("source").isin(SOURCE_CORPUS, SOURCE_OVERRIDES))
+        .select("source", "shard_no")
+        .distinct()
+    )
+    contents = unit_contents(fetch_log, corpus_docs, override_lines, [previous_run, run])
+
+    def hash_in(r: int, name: str) -> DataFrame:
+        # One ok fetch per unit and run is expected; the latest wins if there are several.
+        w = Window.partitionBy("source", "shard_no").orderBy(F.col("fetch_id").desc())
+        c = contents.where(F.col("run_no") == r).withColumn("_rank", F.row_number().over(w)).where("_rank = 1")
+        return c.select("source", "shard_no", F.col("content_hash").alias(name))
+
+    out = units.join(hash_in(previous_run, "previous_hash"), ["source", "shard_no"], "left").join(
+        hash_in(run, "current_hash"), ["source", "shard_no"], "left"
+    )
+    same = F.col("previous_hash").eqNullSafe(F.col("current_hash"))
+    return out.select("source", "shard_no", "previous_hash", "current_hash", (~same).alias("changed"))

@@ -139,3 +139,19 @@ def nvd_rejects(nvd_records: DataFrame, own_fetches: DataFrame) -> DataFrame:
         F.concat_ws("/", F.col("fetch_id").cast("string"), F.col("item_no").cast("string")).alias("locator"),
         F.to_json("cve").alias("record"),
     )
+
+
+def cap_records(nvd_records: DataFrame, fetch_log: DataFrame, run_no: int, n: int = 0) -> DataFrame:
+    """The first ``n`` valid NVD observations landed in ``run_no``, in arrival order.
+
+    Valid means a non-NULL, non-blank ``cve.id``; arrival order is page, item, then fetch.
+    Identical re-sent rows count as separate arrivals. ``n`` of 0 (or None) means no cap.
+    """
+    landed = nvd_with_runs(nvd_records, fetch_log).where(F.col("fetch_run_no") == run_no)
+    valid = landed.where(nvd_key().isNotNull()).select(
+        nvd_key().alias("cve_id"), "page_no", "item_no", "fetch_id"
+    )
+    ordered = valid.orderBy("page_no", "item_no", "fetch_id")
+    if n:
+        ordered = ordered.limit(int(n))
+    return ordered.select("cve_id", "page_no", "item_no")

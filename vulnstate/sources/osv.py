@@ -90,7 +90,7 @@ def first_cve_alias(aliases: Column) -> Column:
 
 def osv_candidates(latest: DataFrame) -> DataFrame:
     """One candidate per (record, package, ecosystem), before dropping unusable ones."""
-    keep = [c for c in ("asof_run", "fetch_id", "fetch_run_no") if c in latest.columns]
+    keep = [c for c in ("asof_run", "fetch_id", "fetch_run_no", "modified_ts") if c in latest.columns]
     merged = latest.withColumn("entries", F.expr(_ENTRIES)).withColumn("merged", F.expr(_MERGED))
     return merged.select(
         *keep,
