@@ -42,14 +42,9 @@ def apply_arrivals(wh: Warehouse, batch: DataFrame) -> list[int]:
 def start_stream(wh: Warehouse, landing_log: str | None = None, checkpoint: str | None = None):
     """Start the stream over the landing log; returns the ``StreamingQuery``."""
     spark = wh.spark
-    source = landing_log or f"{wh.tables.root}/fetch_log.parquet"
-    base = source.rstrip("/").rsplit("/", 1)[0]
-    arrivals = (
-        spark.readStream.schema(TABLE_SCHEMAS["fetch_log"])
-        .option("maxFilesPerTrigger", 1)
-        .option("basePath", base)
-        .parquet(source)
-    )
+    # A brace pattern lets the file source take a single landed file as well as a folder.
+    source = landing_log or f"{wh.tables.root}/{{fetch_log.parquet}}"
+    arrivals = spark.readStream.schema(TABLE_SCHEMAS["fetch_log"]).option("maxFilesPerTrigger", 1).parquet(source)
     return (
         arrivals.writeStream.foreachBatch(lambda batch, _id: apply_arrivals(wh, batch))
         .option("checkpointLocation", checkpoint or wh.path("stream", "_checkpoint"))
