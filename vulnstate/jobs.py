@@ -427,8 +427,8 @@ def check_final_evidence(spark: SparkSession, sf_dir: str, run_no: int | None =
 
 
 def check_columns(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
-    """Declared column tests on the published current and per-CVE tables."""
-    current = _current(spark, sf_dir, run_no)
+    """Declared column tests on the published current and per-CVE tables of the run."""
+    current = current_advisories(spark, sf_dir, run_no)
     tables = {"current_advisories": current, "rollup_by_cve": rollup.rollup_by_cve(current)}
     return quality.check_columns(tables, quality.published_column_tests(tables))
 

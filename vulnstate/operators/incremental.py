@@ -47,7 +47,9 @@ def redecide(tables: FeedTables, prev: RunInfo, run: RunInfo, prev_current: Data
     of ``run``, because an advisory's decision depends only on those observations.
     """
     plan = AdvisoryPlan(tables, [prev, run])
-    obs = plan.observations
+    # Both runs' observations feed three comparisons; checkpointing them to the shared
+    # folder computes them once and keeps the later plans short.
+    obs = plan.observations.checkpoint()
     pkg_rows = obs.where(F.col("package_name").isNotNull() & F.col("cve_id").isNotNull())
     cve_rows = obs.where(
         F.col("cve_id").isNotNull() & ((F.col("source_id") == SOURCE_NVD) | F.col("package_name").isNull())

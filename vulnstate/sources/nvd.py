@@ -30,11 +30,21 @@ def merge_nvd_latest(nvd_records: DataFrame, fetch_log: DataFrame, runs: DataFra
     lowest), then the latest run, fetch, page and item. A late re-send of an older version
     never replaces a newer one. Records without an id cannot be merged and are left out.
     """
+    # The nested fields the observation needs are lifted to top-level columns before the
+    # window, so later projections never reach into the struct above it.
     recs = (
         nvd_with_runs(nvd_records, fetch_log)
         .withColumn("cve_key", nvd_key())
         .where(F.col("cve_key").isNotNull())
-        .withColumn("last_modified", parse_iso_timestamp(F.col("cve.lastModified")))
+        .withColumns(
+            {
+                "last_modified": parse_iso_timestamp(F.col("cve.lastModified")),
+                "vuln_status": F.col("cve.vulnStatus"),
+                "descriptions": F.col("cve.descriptions"),
+                "metrics": F.col("cve.metrics"),
+                "reference_urls": F.transform(F.col("cve.references"), lambda r: r.getField("url")),
+            }
+        )
     )
     return latest_as_of(
         recs,
@@ -67,14 +77,11 @@ def nvd_observations(latest: DataFrame) -> DataFrame:
     NULL when there are none.
     """
     cve = F.col("cve")
-    status = cve.getField("vulnStatus")
-    descriptions = cve.getField("descriptions")
+    status = F.col("vuln_status")
+    descriptions = F.col("descriptions")
     english = first_element(F.filter(descriptions, lambda d: d.getField("lang") == "en")).getField("value")
-    urls = F.filter(
-        F.transform(cve.getField("references"), lambda r: r.getField("url")),
-        lambda u: u.isNotNull() & (u != ""),
-    )
-    cvss = nvd_cvss(cve.getField("metrics"))
+    urls = F.filter(F.col("reference_urls"), lambda u: u.isNotNull() & (u != ""))
+    cvss = nvd_cvss(F.col("metrics"))
     return latest.select(
         *[c for c in ("asof_run",) if c in latest.columns],
         short_md5(F.lit(SOURCE_NVD), "cve_key").alias("observation_id"),
