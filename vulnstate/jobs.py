@@ -699,7 +699,8 @@ def export_current_json(spark: SparkSession, sf_dir: str, run_no: int | None = N
     run = t.run(run_no)
     plan = AdvisoryPlan(t, [run])
     current = wh.write(_one(plan.current), f"current/run_no={run.run_no}")
-    return wh.export(current, run)
+    wh.export(current.select(F.lit(run.run_no).alias("asof_run"), "*"), run.run_no)
+    return wh.exported(run.run_no)[0]
 
 
 def staleness_score(spark: SparkSession, sf_dir: str, run_no: int | None = None, expected_days=None) -> DataFrame:

@@ -158,38 +158,51 @@ def as_map(df: DataFrame, keys: list[str], key: Column, value: Column, name: str
 SOURCE_IDS = {"corpus": SOURCE_CORPUS, "overrides": SOURCE_OVERRIDES, "nvd": SOURCE_NVD, "osv": SOURCE_OSV}
 
 
-def run_record(run_id: str, run_ts: Column, current: DataFrame, history: DataFrame, health: DataFrame) -> DataFrame:
-    """The run record: one row with totals, errors and maps of states, transitions, rules, health.
-
-    ``current`` holds the run's advisories, ``history`` the versions right after the run
-    and ``health`` the run's source health. ``completed_at`` is the run's own instant, so
-    re-running a run writes an identical record. The small per-kind counts are stacked
-    and folded by one global aggregation.
+def run_records(current: DataFrame, history: DataFrame, health: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One run record per calendar run: totals, errors and maps of states, transitions, rules, health.
+
+    ``current`` and ``health`` carry ``asof_run``; ``history`` is the full history after
+    the last calendar run (snapshot columns); ``calendar`` has ``asof_run, run_id,
+    run_ts``. A run's transitions are the version changes that start at its instant and
+    its state changes the versions that end at it. ``completed_at`` is the run's own
+    instant, so re-running a run writes an identical record. The small per-kind counts
+    are stacked and folded by one aggregation per run.
     """
-    from vulnstate.operators.transitions import transition_counts
+    from vulnstate.operators.transitions import version_pairs
+
+    cal = F.broadcast(calendar.select("asof_run", "run_id", "run_ts"))
 
     def part(df: DataFrame, kind: str, key: Column, n: Column, flag: Column | None = None) -> DataFrame:
         return df.select(
+            "asof_run",
             F.lit(kind).alias("kind"),
             key.cast("string").alias("key"),
             n.cast("bigint").alias("n"),
             (flag if flag is not None else F.lit(None)).cast("boolean").alias("flag"),
         )
 
+    pairs = (
+        version_pairs(history)
+        .withColumn("from_state", F.coalesce("from_state", F.lit("unknown")))
+        .where(~F.col("from_state").eqNullSafe(F.col("to_state")))
+        .join(cal.select("asof_run", F.col("run_ts").alias("effective_from")), "effective_from")
+        .groupBy("asof_run", F.concat_ws("->", "from_state", "to_state").alias("pair"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    changes = (
+        history.where(F.col("effective_to").isNotNull())
+        .join(cal.select("asof_run", F.col("run_ts").alias("effective_to")), "effective_to")
+        .select("asof_run", KEY)
+        .distinct()
+    )
     parts = [
-        part(current.groupBy("state").agg(F.count(F.lit(1)).alias("n")), "state", F.col("state"), F.col("n")),
+        part(current.groupBy("asof_run", "state").agg(F.count(F.lit(1)).alias("n")), "state", F.col("state"), F.col("n")),
         part(
-            current.groupBy("decision_rule").agg(F.count(F.lit(1)).alias("n")),
+            current.groupBy("asof_run", "decision_rule").agg(F.count(F.lit(1)).alias("n")),
             "rule", F.col("decision_rule"), F.col("n"),
         ),
-        part(
-            transition_counts(history, run_ts), "transition",
-            F.concat_ws("->", "from_state", "to_state"), F.col("transitions"),
-        ),
-        part(
-            history.where(F.col("effective_to") == run_ts).select(KEY).distinct(),
-            "change", F.lit(None), F.lit(1),
-        ),
+        part(pairs, "transition", F.col("pair"), F.col("n")),
+        part(changes, "change", F.lit(None), F.lit(1)),
         part(health, "health", F.col("source_id"), F.lit(None), F.col("healthy")),
     ]
     stacked = parts[0]
@@ -197,11 +210,9 @@ def run_record(run_id: str, run_ts: Column, current: DataFrame, history: DataFra
         stacked = stacked.unionByName(p)
 
     def entries(kind: str, value: Column) -> Column:
-        return F.map_from_entries(
-            F.collect_list(F.when(F.col("kind") == kind, F.struct(F.col("key"), value)))
-        )
+        return F.map_from_entries(F.collect_list(F.when(F.col("kind") == kind, F.struct(F.col("key"), value))))
 
-    folded = stacked.agg(
+    folded = stacked.groupBy("asof_run").agg(
         F.coalesce(F.sum(F.when(F.col("kind") == "state", F.col("n"))), F.lit(0)).alias("advisories_processed"),
         F.coalesce(F.sum(F.when(F.col("kind") == "change", F.col("n"))), F.lit(0)).alias("state_changes"),
         F.count_if((F.col("kind") == "health") & ~F.col("flag")).alias("errors"),
@@ -210,10 +221,11 @@ def run_record(run_id: str, run_ts: Column, current: DataFrame, history: DataFra
         entries("rule", F.col("n")).alias("rules"),
         entries("health", F.col("flag")).alias("health"),
     )
-    return folded.select(
-        F.lit(run_id).alias("run_id"),
-        run_ts.alias("started_at"),
-        run_ts.alias("completed_at"),
+    return folded.join(cal, "asof_run").select(
+        "asof_run",
+        "run_id",
+        F.col("run_ts").alias("started_at"),
+        F.col("run_ts").alias("completed_at"),
         F.when(F.col("errors") > 0, F.lit("completed_with_errors")).otherwise(F.lit("completed")).alias("status"),
         F.col("advisories_processed").cast("bigint").alias("advisories_processed"),
         F.col("state_changes").cast("bigint").alias("state_changes"),

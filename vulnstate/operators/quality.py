@@ -12,15 +12,24 @@ STALL_DAYS = 90
 STALL_TOLERANCE = 10
 
 
-def current_checks(history: DataFrame, as_of: Column, stall_days: int = STALL_DAYS, stall_tolerance: int = STALL_TOLERANCE) -> DataFrame:
+def current_checks(
+    history: DataFrame,
+    as_of: Column,
+    stall_days: int = STALL_DAYS,
+    stall_tolerance: int = STALL_TOLERANCE,
+    by: list[str] | None = None,
+) -> DataFrame:
     """The five checks on current history versions, computed in one aggregation.
 
-    Rows: ``check_name, passed, violations, message``. Every check passes with no
-    violations, except ``stalled_cves``, which tolerates fewer than ``stall_tolerance``.
+    Rows: ``check_name, passed, violations, message`` (plus the ``by`` columns, which
+    lets one pass check the history after every run of a back-fill: ``as_of`` is then a
+    column of the rows). Every check passes with no violations, except ``stalled_cves``,
+    which tolerates fewer than ``stall_tolerance``.
     """
+    keys = by or []
     cur = history.where(F.col("effective_to").isNull())
     stalled_since = as_of - F.make_dt_interval(days=F.lit(stall_days))
-    counts = cur.agg(
+    counts = cur.groupBy(*keys).agg(
         F.count_if(F.col("state").isNull()).alias("no_null_states"),
         F.count_if(F.col("explanation").isNull() | (F.trim("explanation") == "")).alias("explanation_completeness"),
         F.count_if(
@@ -50,7 +59,7 @@ def current_checks(history: DataFrame, as_of: Column, stall_days: int = STALL_DA
                 F.concat(v.cast("string"), F.lit(" " + text)).alias("message"),
             )
         )
-    return counts.select(F.inline(F.array(*rows)))
+    return counts.select(*keys, F.inline(F.array(*rows)))
 
 
 def check_columns(tables: dict[str, DataFrame], spec: list[tuple[str, str, str, list[str] | None]]) -> DataFrame:

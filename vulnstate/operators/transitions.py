@@ -19,7 +19,7 @@ def version_pairs(history: DataFrame) -> DataFrame:
         "effective_from",
         F.lag("state").over(w).alias("from_state"),
         F.col("state").alias("to_state"),
-        "reason_code",
+        *[c for c in ("reason_code",) if c in history.columns],
     )
 
 

@@ -256,48 +256,60 @@ class Warehouse:
         if stop_after == "checks":
             raise RunInterrupted(stop_after)
 
-        # 5. Source health, export and the run record.
-        health = self.write(
-            plan.source_health.drop("asof_run"), f"health/run_no={run_no}"
+        # 5. Source health, export and the run record (last: it marks the run as applied).
+        health = self.write(plan.source_health.drop("asof_run"), f"health/run_no={run_no}")
+        by_run = F.lit(run_no).alias("asof_run")
+        self.export(current.select(by_run, "*"), run_no)
+        calendar = self.spark.createDataFrame([(run_no, run.run_id)], "asof_run int, run_id string").withColumn(
+            "run_ts", run.ts
         )
-        self.export(current, run)
-        self.write(self.run_record(run, current, health), f"runs/run_no={run_no}")
+        record = metrics.run_records(
+            current.select(by_run, "*"), self.history_after(run_no), health.select(by_run, "*"), calendar
+        )
+        self.write(record.drop("asof_run"), f"runs/run_no={run_no}")
         return current
 
-    def export(self, current: DataFrame, run: RunInfo) -> DataFrame:
-        """Write the run's current advisories as JSON records (nulls kept) and a manifest."""
+    def export(self, current: DataFrame, run_no: int | None = None) -> None:
+        """Write current advisories as JSON records (nulls kept) and a manifest, per run.
+
+        ``current`` carries ``asof_run``; with ``run_no`` only that run's folders are
+        written, otherwise every run present (one partitioned write each). The manifest's
+        count is taken from the records as written, so the two always agree.
+        """
         records = current.select(
+            F.col("asof_run").alias("run_no"),
             *[
                 F.date_format("decided_at", ISO_FORMAT).alias(c) if c == "decided_at" else F.col(c)
                 for c in EXPORT_COLUMNS
-            ]
+            ],
         )
-        base = f"export/run_no={run.run_no}"
-        self.write(records, f"{base}/records", fmt="json")
-        written = self.spark.read.schema(EXPORT_SCHEMA).json(self.path(base, "records"))
-        manifest = written.agg(F.count(F.lit(1)).alias("advisory_count")).select(
-            F.date_format(run.ts, ISO_FORMAT).alias("generated_at"), "advisory_count"
+        if run_no is not None:
+            self.write(records.drop("run_no"), f"export/records/run_no={run_no}", fmt="json")
+            written = self.spark.read.schema(EXPORT_SCHEMA).json(self.path("export", "records", f"run_no={run_no}"))
+            written = written.select(F.lit(run_no).alias("run_no"), "*")
+        else:
+            records.write.option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", "false").mode(
+                "overwrite"
+            ).partitionBy("run_no").json(self.path("export", "records"))
+            schema = T.StructType([*EXPORT_SCHEMA.fields, T.StructField("run_no", T.IntegerType())])
+            written = self.spark.read.schema(schema).json(self.path("export", "records"))
+        ts = current.groupBy(F.col("asof_run").alias("run_no")).agg(F.max("decided_at").alias("_ts"))
+        counts = written.groupBy("run_no").agg(F.count(F.lit(1)).alias("advisory_count"))
+        manifest = counts.join(F.broadcast(ts), "run_no").select(
+            "run_no", F.date_format("_ts", ISO_FORMAT).alias("generated_at"), "advisory_count"
         )
-        self.write(manifest.coalesce(1), f"{base}/manifest", fmt="json")
-        return written
+        if run_no is not None:
+            self.write(manifest.drop("run_no").coalesce(1), f"export/manifest/run_no={run_no}", fmt="json")
+        else:
+            manifest.repartition("run_no").write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(
+                "run_no"
+            ).json(self.path("export", "manifest"))
 
     def exported(self, run_no: int) -> tuple[DataFrame, DataFrame]:
-        base = f"export/run_no={run_no}"
-        records = self.spark.read.schema(EXPORT_SCHEMA).json(self.path(base, "records"))
-        manifest = self.spark.read.schema(MANIFEST_SCHEMA).json(self.path(base, "manifest"))
+        records = self.spark.read.schema(EXPORT_SCHEMA).json(self.path("export", "records", f"run_no={run_no}"))
+        manifest = self.spark.read.schema(MANIFEST_SCHEMA).json(self.path("export", "manifest", f"run_no={run_no}"))
         return records, manifest
 
-    def run_record(self, run: RunInfo, current: DataFrame, health: DataFrame) -> DataFrame:
-        """One row describing the run: totals, errors and maps of states, transitions, rules, health."""
-        history = self.history_after(run.run_no)
-        return metrics.run_record(
-            run_id=run.run_id,
-            run_ts=run.ts,
-            current=current,
-            history=history,
-            health=health,
-        )
-
     def run_records(self, run_no: int) -> DataFrame:
         runs = [r.run_no for r in self.calendar(run_no)]
         return self.read_runs("runs", runs)
@@ -332,11 +344,17 @@ class Warehouse:
         versions = hist.history_from_runs(current, calendar)
         write_by_run(hist.snapshots_by_run(versions, calendar, nos[-1]), "history")
 
-        health_all = write_by_run(plan.source_health, "health")
-        for run in cal:
-            n = run.run_no
-            cur = self.current(n)
-            self.write(quality.current_checks(self.history_after(n), run.ts), f"checks/run_no={n}")
-            self.export(cur, run)
-            health = health_all.where(F.col("asof_run") == n).drop("asof_run")
-            self.write(self.run_record(run, cur, health), f"runs/run_no={n}")
+        health = write_by_run(plan.source_health, "health")
+        snapshots = self.read_runs("history", nos).withColumnRenamed("run_no", "asof_run")
+        with_ts = snapshots.join(F.broadcast(calendar.select("asof_run", "run_ts")), "asof_run")
+        write_by_run(quality.current_checks(with_ts, F.col("run_ts"), by=["asof_run"]), "checks")
+        self.export(current)
+        cal_ids = self.spark.createDataFrame([(r.run_no, r.run_id) for r in cal], "asof_run int, run_id string")
+        cal_ids = cal_ids.join(F.broadcast(calendar.select("asof_run", "run_ts")), "asof_run")
+        records = metrics.run_records(current, self.history_after(nos[-1]), health, cal_ids)
+        write_by_run(records, "runs")
+        # A partitioned write marks only its root folder complete; mark each run's folder,
+        # which is what applied_runs() looks for.
+        for n in nos:
+            fs, jpath = self._fs(self.path("runs", f"run_no={n}", "_SUCCESS"))
+            fs.create(jpath, True).close()

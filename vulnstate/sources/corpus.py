@@ -31,7 +31,10 @@ def flatten_bodies(bodies: DataFrame) -> DataFrame:
     an object with no entries, gives one row with NULL CVE columns. Unparseable bodies
     give no rows.
     """
-    packages = bodies.select(
+    # Bodies are few and large and parsing them is CPU-bound, so they are spread over all
+    # cores first; a file split can otherwise hand many bodies to one task.
+    spread = bodies.repartition(max(bodies.sparkSession.sparkContext.defaultParallelism, 1))
+    packages = spread.select(
         "fetch_id",
         "shard_no",
         "fetched_at",
