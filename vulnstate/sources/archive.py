@@ -1,0 +1,107 @@
+"""The OSV archive: one zip file of JSON members, ``<Ecosystem>/<id>.json``.
+
+Spark has no zip reader, so this is a Python data source. The driver reads only the
+archive's central directory (member names, no data) and cuts the member list into
+ranges; each task opens the archive itself (the path must be visible to every executor,
+as on a shared file system) and yields its members' text. Parsing then happens in
+Spark with ``from_json`` against the declared record schema, so a malformed member is a
+NULL record that is dropped, and the rest of the pipeline is unchanged.
+
+Usage::
+
+    register_archive_source(spark)
+    raw = spark.read.format("osv_archive").option("path", "/shared/osv/all.zip").load()
+    records = archive_records(raw)
+"""
+
+from __future__ import annotations
+
+import zipfile
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+from vulnstate.sources.files import OSV_FILE_SCHEMA
+from vulnstate.schemas import TABLE_SCHEMAS
+
+MEMBERS_PER_TASK = 500
+
+
+@dataclass
+class MemberRange(InputPartition):
+    """Members ``names`` of one archive, read by one task."""
+
+    path: str
+    names: list
+
+
+def wanted_member(name: str, ecosystems: set[str]) -> bool:
+    """A ``.json`` member, not a folder; with ``ecosystems``, only members in those folders.
+
+    Members at the top level have no ecosystem folder and are always kept.
+    """
+    if name.endswith("/") or not name.endswith(".json"):
+        return False
+    if not ecosystems or "/" not in name:
+        return True
+    return name.split("/", 1)[0] in ecosystems
+
+
+class ArchiveReader(DataSourceReader):
+    def __init__(self, options):
+        self.path = options["path"]
+        raw = options.get("ecosystems", "")
+        self.ecosystems = {e.strip() for e in raw.split(",") if e.strip()}
+        self.per_task = int(options.get("membersPerTask", MEMBERS_PER_TASK))
+
+    def partitions(self):
+        with zipfile.ZipFile(self.path) as archive:
+            names = [n for n in archive.namelist() if wanted_member(n, self.ecosystems)]
+        return [MemberRange(self.path, names[i : i + self.per_task]) for i in range(0, len(names), self.per_task)] or [
+            MemberRange(self.path, [])
+        ]
+
+    def read(self, partition: MemberRange):
+        with zipfile.ZipFile(partition.path) as archive:
+            for name in partition.names:
+                data = archive.read(name)
+                yield (name, data.decode("utf-8", errors="replace"))
+
+
+class OsvArchiveSource(DataSource):
+    """``spark.read.format("osv_archive")``: rows ``(member_path, text)`` of an OSV zip archive."""
+
+    @classmethod
+    def name(cls):
+        return "osv_archive"
+
+    def schema(self):
+        return "member_path string, text string"
+
+    def reader(self, schema):
+        return ArchiveReader(self.options)
+
+
+def register_archive_source(spark: SparkSession) -> None:
+    spark.dataSource.register(OsvArchiveSource)
+
+
+def archive_records(raw: DataFrame, fetch_id: int = 0) -> DataFrame:
+    """Parse archive members into the ``osv_records`` layout; malformed members are dropped."""
+    parsed = raw.select("member_path", F.from_json("text", OSV_FILE_SCHEMA).alias("r")).where(
+        F.col("r").isNotNull() & F.col("r.id").isNotNull()
+    )
+    schema = TABLE_SCHEMAS["osv_records"]
+    return parsed.select(
+        F.lit(fetch_id).cast("bigint").alias("fetch_id"),
+        "member_path",
+        F.col("r.id").alias("id"),
+        F.coalesce(F.col("r.aliases"), F.array().cast("array<string>")).alias("aliases"),
+        F.col("r.summary").alias("summary"),
+        F.col("r.details").alias("details"),
+        F.col("r.modified").alias("modified"),
+        F.col("r.affected").alias("affected"),
+        F.coalesce(F.col("r.references"), F.array().cast(schema["references"].dataType)).alias("references"),
+    )
