@@ -99,6 +99,33 @@ _SELECTS = {
         "ORDER BY published_at DESC, notice_id DESC) = 1"
     ),
 }
+_SELECTS.update(
+    {
+        "trace_rules": (
+            "SELECT advisory_id, rule_id, priority, matched, CASE WHEN matched THEN state END AS result_state, "
+            "is_winner, rules_evaluated FROM trace_rules"
+        ),
+        "render_explanations": "SELECT advisory_id, reason_code, explanation FROM render_explanations",
+        "explanation_context": (
+            "SELECT advisory_id, explanation, reason_code, coalesce(confidence, 'unknown') AS confidence, "
+            "coalesce(applied_rule, 'unknown') AS applied_rule, coalesce(source_count, 0)::BIGINT AS source_count, "
+            "list_sort(coalesce(contributing_sources, []::VARCHAR[])) AS contributing_sources FROM render_explanations"
+        ),
+        "distro_rule_decisions": "SELECT * FROM distro_rule_decisions",
+        "rule_change_impact": (
+            "SELECT b.state AS baseline_state, p.state AS proposed_state, "
+            "CASE b.decision_rule WHEN 'R0:csv_override' THEN 'R0' WHEN 'R1:nvd_rejected' THEN 'R1' "
+            "WHEN 'R2:upstream_fix' THEN 'R2' WHEN 'R5:under_investigation' THEN 'R5' ELSE 'R6' END AS baseline_rule, "
+            "p.applied_rule AS proposed_rule, count(*)::BIGINT AS advisories "
+            "FROM decide_advisories b JOIN distro_rule_decisions p USING (advisory_id) GROUP BY ALL"
+        ),
+        "filter_nvd_records": "SELECT * FROM filter_nvd_records",
+        "filter_osv_records": "SELECT * FROM filter_osv_records",
+        "cap_records": "SELECT * FROM cap_records",
+        "observation_ids": "SELECT source_id, id_text, left(md5(id_text), 16) AS observation_id FROM observation_ids",
+        "changed_shards": "SELECT * FROM changed_shards",
+    }
+)
 _SELECTS["apply_rules_with_fallback"] = _SELECTS["apply_rule_chain"]
 
 REFERENCE_SQL = {

@@ -388,3 +388,147 @@ rollup_by_cve AS (
                 ELSE p.explanation END AS explanation_with_context
     FROM primary_advisory p JOIN packages_by_cve k USING (cve_id)
 )
+,
+-- Library rule chain (each rule's own outputs), its trace and rendered explanations.
+library_inputs AS (
+    SELECT e.*, d.confidence AS signal_confidence, d.has_signal, d.source_count
+    FROM enrich_advisories e JOIN decision_inputs d USING (advisory_id)
+),
+library_matches AS (
+    SELECT *,
+           coalesce(override_status = 'not_applicable', false) AS m0,
+           coalesce(is_rejected, false) AS m1,
+           coalesce(fix_available AND fixed_version IS NOT NULL AND fixed_version <> '', false) AS m2,
+           NOT coalesce(has_signal, false) AS m5
+    FROM library_inputs
+),
+library_decisions AS (
+    SELECT *,
+           CASE WHEN m0 THEN 'R0' WHEN m1 THEN 'R1' WHEN m2 THEN 'R2' WHEN m5 THEN 'R5' ELSE 'R6' END AS applied_rule
+    FROM library_matches
+),
+library_decided AS (
+    SELECT advisory_id, cve_id, package_name, override_reason, contributing_sources, source_count,
+           CASE applied_rule WHEN 'R0' THEN 'not_applicable' WHEN 'R1' THEN 'not_applicable' WHEN 'R2' THEN 'fixed'
+                             WHEN 'R5' THEN 'under_investigation' ELSE 'pending_upstream' END AS state,
+           CASE WHEN applied_rule IN ('R0', 'R1', 'R2') THEN 'final' ELSE 'non_final' END AS state_type,
+           CASE WHEN applied_rule IN ('R0', 'R1', 'R2') THEN 'high' WHEN applied_rule = 'R5' THEN 'low'
+                ELSE 'medium' END AS confidence,
+           CASE applied_rule WHEN 'R0' THEN 'CSV_OVERRIDE' WHEN 'R1' THEN 'NVD_REJECTED' WHEN 'R2' THEN 'UPSTREAM_FIX'
+                             WHEN 'R5' THEN 'NEW_CVE' ELSE 'AWAITING_FIX' END AS reason_code,
+           applied_rule,
+           CASE WHEN applied_rule = 'R2' THEN fixed_version END AS fixed_version
+    FROM library_decisions
+),
+trace_rules AS (
+    SELECT d.advisory_id, r.rule_id, r.priority,
+           CASE r.rule_id WHEN 'R0' THEN d.m0 WHEN 'R1' THEN d.m1 WHEN 'R2' THEN d.m2 WHEN 'R5' THEN d.m5 ELSE true END
+               AS matched,
+           r.state,
+           r.rule_id = d.applied_rule AS is_winner,
+           5 AS rules_evaluated
+    FROM library_decisions d,
+         (VALUES ('R0', 0, 'not_applicable'), ('R1', 1, 'not_applicable'), ('R2', 2, 'fixed'),
+                 ('R5', 5, 'under_investigation'), ('R6', 6, 'pending_upstream')) r(rule_id, priority, state)
+),
+render_explanations AS (
+    SELECT advisory_id, reason_code,
+           trim(CASE reason_code
+               WHEN 'CSV_OVERRIDE' THEN 'Marked as not applicable by the security team. Reason: '
+                                        || coalesce(override_reason, 'unknown') || '. Updated: unknown date.'
+               WHEN 'NVD_REJECTED' THEN 'This CVE has been rejected by the National Vulnerability Database.'
+               WHEN 'UPSTREAM_FIX' THEN 'Fixed in version ' || coalesce(fixed_version, 'unknown')
+                                        || '. Fix available from upstream.'
+               WHEN 'NEW_CVE' THEN 'Recently published CVE under analysis. Awaiting upstream signals.'
+               WHEN 'AWAITING_FIX' THEN 'No fix currently available upstream. Sources consulted: '
+                                        || CASE WHEN len(contributing_sources) > 0
+                                                THEN array_to_string(contributing_sources, ', ') ELSE 'none' END || '.'
+               ELSE 'Status determined by enrichment pipeline.' END) AS explanation,
+           confidence, applied_rule, source_count, contributing_sources
+    FROM library_decided
+),
+-- Distro statements: the latest notice per advisory across distros, then the chain with R3 and R4.
+distro_latest AS (
+    SELECT upper(trim(cve_id)) AS cve_id, lower(trim(package)) AS package_name, distro,
+           CASE WHEN replace(lower(trim(distro_status)), '-', '_') = 'won''t fix' THEN 'wont_fix'
+                ELSE replace(lower(trim(distro_status)), '-', '_') END AS distro_status
+    FROM distro_notices
+    QUALIFY row_number() OVER (PARTITION BY upper(trim(cve_id)), lower(trim(package))
+                               ORDER BY published_at DESC, notice_id DESC) = 1
+),
+distro_rule_decisions AS (
+    SELECT d.advisory_id,
+           CASE rule WHEN 'R0' THEN 'not_applicable' WHEN 'R1' THEN 'not_applicable' WHEN 'R2' THEN 'fixed'
+                     WHEN 'R3' THEN 'not_applicable' WHEN 'R4' THEN 'wont_fix'
+                     WHEN 'R5' THEN 'under_investigation' ELSE 'pending_upstream' END AS state,
+           CASE WHEN rule IN ('R0', 'R1', 'R2', 'R3', 'R4') THEN 'final' ELSE 'non_final' END AS state_type,
+           CASE WHEN rule IN ('R0', 'R1', 'R2', 'R3', 'R4') THEN 'high' WHEN rule = 'R5' THEN 'low'
+                ELSE 'medium' END AS confidence,
+           CASE rule WHEN 'R0' THEN 'CSV_OVERRIDE' WHEN 'R1' THEN 'NVD_REJECTED' WHEN 'R2' THEN 'UPSTREAM_FIX'
+                     WHEN 'R3' THEN 'DISTRO_NOT_AFFECTED' WHEN 'R4' THEN 'DISTRO_WONT_FIX'
+                     WHEN 'R5' THEN 'NEW_CVE' ELSE 'AWAITING_FIX' END AS reason_code,
+           rule AS applied_rule, distro, distro_status
+    FROM (
+        SELECT m.advisory_id, n.distro, n.distro_status,
+               CASE WHEN m.m0 THEN 'R0' WHEN m.m1 THEN 'R1' WHEN m.m2 THEN 'R2'
+                    WHEN n.distro_status = 'not_affected' THEN 'R3' WHEN n.distro_status = 'wont_fix' THEN 'R4'
+                    WHEN m.m5 THEN 'R5' ELSE 'R6' END AS rule
+        FROM library_matches m
+        LEFT JOIN distro_latest n ON n.cve_id = m.cve_id AND n.package_name = m.package_name
+    ) d
+),
+-- Feed selections of the run.
+filter_nvd_records AS (
+    SELECT cve_key AS cve_id, last_modified FROM nvd_latest
+    WHERE last_modified >= (SELECT run_ts FROM the_run)::TIMESTAMP - INTERVAL 30 DAY
+),
+filter_osv_records AS (
+    SELECT id, modified FROM merge_osv_latest
+    WHERE modified_ts IS NULL OR modified_ts >= (SELECT run_ts FROM the_run)::TIMESTAMP - INTERVAL 30 DAY
+),
+cap_records AS (
+    SELECT upper(trim(r.cve.id)) AS cve_id, r.page_no, r.item_no
+    FROM nvd_records r JOIN fetch_log f ON f.fetch_id = r.fetch_id AND f.source = 'nvd'
+    WHERE f.run_no = (SELECT n FROM params) AND trim(r.cve.id) <> ''
+),
+observation_ids AS (
+    SELECT 'corpus' AS source_id, 'corpus:' || package || ':' || cve_key AS id_text FROM corpus_entries
+    UNION ALL
+    SELECT 'overrides', CASE WHEN pkg IS NULL THEN 'overrides:' || cve ELSE 'overrides:' || pkg || ':' || cve END
+    FROM override_stripped WHERE starts_with(cve, 'CVE-')
+    UNION ALL
+    SELECT 'nvd', 'nvd:' || cve_key FROM nvd_latest
+    UNION ALL
+    SELECT 'osv', 'osv:' || id || ':' || coalesce(ecosystem, 'none') || ':' || coalesce(name, 'none')
+    FROM osv_merged
+    WHERE list_filter(aliases, lambda a: starts_with(a, 'CVE-'))[1] IS NOT NULL OR name IS NOT NULL
+),
+-- Units whose content changed since the run before: corpus bodies and the override file.
+unit_fetches AS (
+    SELECT f.run_no, f.source, f.shard_no, f.fetch_id FROM fetch_log f
+    WHERE f.status = 'ok' AND f.source IN ('corpus', 'overrides')
+      AND f.run_no IN ((SELECT n FROM params) - 1, (SELECT n FROM params))
+),
+override_files AS (
+    SELECT fetch_id,
+           string_agg(coalesce(cve_id, '') || ',' || coalesce(package, '') || ',' || coalesce(status, '') || ','
+                      || coalesce(fixed_version, '') || ',' || coalesce(internal_status, ''), chr(10)
+                      ORDER BY line_no) AS content
+    FROM (SELECT DISTINCT * FROM override_lines) GROUP BY fetch_id
+),
+unit_hashes AS (
+    SELECT u.run_no, u.source, u.shard_no,
+           CASE u.source WHEN 'corpus' THEN md5(d.body) ELSE md5(coalesce(o.content, '')) END AS content_hash
+    FROM unit_fetches u
+    LEFT JOIN corpus_docs d ON d.fetch_id = u.fetch_id AND u.source = 'corpus'
+    LEFT JOIN override_files o ON o.fetch_id = u.fetch_id AND u.source = 'overrides'
+),
+changed_shards AS (
+    SELECT k.source, k.shard_no, p.content_hash AS previous_hash, c.content_hash AS current_hash,
+           p.content_hash IS DISTINCT FROM c.content_hash AS changed
+    FROM (SELECT DISTINCT source, shard_no FROM fetch_log
+          WHERE source IN ('corpus', 'overrides')
+            AND run_no IN ((SELECT n FROM params) - 1, (SELECT n FROM params))) k
+    LEFT JOIN unit_hashes p ON p.source = k.source AND p.shard_no = k.shard_no AND p.run_no = (SELECT n FROM params) - 1
+    LEFT JOIN unit_hashes c ON c.source = k.source AND c.shard_no = k.shard_no AND c.run_no = (SELECT n FROM params)
+)
