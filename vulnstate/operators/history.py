@@ -180,11 +180,12 @@ def history_after_run(history: DataFrame, run_ts: Column) -> DataFrame:
 
 
 def snapshots_by_run(versions: DataFrame, calendar: DataFrame, last_run: int) -> DataFrame:
-    """Split a history into what each calendar run wrote: ``asof_run`` plus snapshot columns.
+    """The history as it stood after each calendar run: ``asof_run`` plus snapshot columns.
 
     Run k's part holds the versions closed at k's instant and the versions open right
     after k (their end, if any, lies in the future of run k and reads as NULL). Versions
     start and end at run instants, so each is expanded over the run numbers it spans.
+    Used to check every run of a back-fill in one aggregation; it is computed, not stored.
     """
     cal = F.broadcast(calendar.select("asof_run", "run_ts"))
     starts = cal.select(F.col("asof_run").alias("_from_run"), F.col("run_ts").alias("effective_from"))
@@ -196,3 +197,34 @@ def snapshots_by_run(versions: DataFrame, calendar: DataFrame, last_run: int) ->
         "effective_to", F.when(F.col("asof_run") == F.col("_to_run"), F.col("effective_to"))
     )
     return expanded.select("asof_run", *SNAPSHOT_COLUMNS)
+
+
+def changes_at(folded: DataFrame, run_ts: Column) -> DataFrame:
+    """What the run at ``run_ts`` changed in a folded history: versions it opened or closed."""
+    return folded.where((F.col("effective_from") == run_ts) | (F.col("effective_to") == run_ts)).select(
+        *SNAPSHOT_COLUMNS
+    )
+
+
+def changes_by_run(versions: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each version's opening row (end open) at its start run and closing row at its end run.
+
+    ``asof_run`` names the run that made the change, so every run's part is exactly what
+    applying that run on its own writes.
+    """
+    cal = F.broadcast(calendar.select("asof_run", "run_ts"))
+    opened = versions.join(cal.withColumnRenamed("run_ts", "effective_from"), "effective_from").withColumn(
+        "effective_to", F.lit(None).cast("timestamp")
+    )
+    closed = versions.where(F.col("effective_to").isNotNull()).join(
+        cal.withColumnRenamed("run_ts", "effective_to"), "effective_to"
+    )
+    return opened.select("asof_run", *SNAPSHOT_COLUMNS).unionByName(closed.select("asof_run", *SNAPSHOT_COLUMNS))
+
+
+def fold_changes(changes: DataFrame) -> DataFrame:
+    """The history from stored changes: closing rows, plus opening rows that were not closed."""
+    closed = changes.where(F.col("effective_to").isNotNull())
+    opened = changes.where(F.col("effective_to").isNull())
+    still_open = opened.join(closed.select(KEY, "effective_from"), [KEY, "effective_from"], "left_anti")
+    return closed.unionByName(still_open.select(*closed.columns))

@@ -7,15 +7,19 @@ run N's files and never touches what earlier runs wrote::
     <root>/quarantine/run_no=N     feed records that failed parsing or validation
     <root>/current/run_no=N        current advisories
     <root>/rollup/run_no=N         one row per CVE
-    <root>/history/run_no=N        versions closed by run N and versions open after it
+    <root>/history/run_no=N        the history changes of run N: versions it opened
+                                   and versions it closed
     <root>/checks/run_no=N         data-quality results
     <root>/health/run_no=N         source health
     <root>/export/run_no=N/...     JSON records and manifest
     <root>/runs/run_no=N           the run record, written last
 
-The history after run N is every version closed by runs up to N plus the versions open
-after N, so nothing is ever rewritten in place (plain Parquet has no MERGE, and
-overwriting a path that a plan still reads would delete its input). Each step reads the
+A run writes only what it changes: a row for each version it opens (end still open) and
+a closing row for each version it closes (with its end). The history after run N is the
+closing rows of runs up to N plus the opening rows of runs up to N that no such run
+closed, so storage grows with changes, not with runs times advisories, and nothing is
+ever rewritten in place (plain Parquet has no MERGE, and overwriting a path that a plan
+still reads would delete its input). Each step reads the
 previous step's written table, which also cuts lineage: a lost executor recomputes from
 the last written table, not from the raw feeds.
 
@@ -178,8 +182,8 @@ class Warehouse:
     def history_after(self, run_no: int) -> DataFrame:
         """Snapshot rows of the history right after ``run_no``: closed versions and the open ones."""
         runs = [r.run_no for r in self.calendar(run_no)]
-        parts = self.read_runs("history", runs)
-        return parts.where(F.col("effective_to").isNotNull() | (F.col("run_no") == run_no)).select(*SNAPSHOT_COLUMNS)
+        changes = self.read_runs("history", runs).select(*SNAPSHOT_COLUMNS)
+        return hist.fold_changes(changes)
 
     def history_view(self, run_no: int) -> DataFrame:
         return hist.history_view(self.history_after(run_no))
@@ -245,9 +249,9 @@ class Warehouse:
             no_time = F.lit(None).cast("timestamp")
             open_before = current.withColumns({"effective_from": no_time, "effective_to": no_time}).where(F.lit(False))
         else:
-            open_before = self.read(f"history/run_no={prev.run_no}").where(F.col("effective_to").isNull())
+            open_before = self.history_after(prev.run_no).where(F.col("effective_to").isNull())
         folded = hist.scd2_snapshot(open_before.select(*SNAPSHOT_COLUMNS), current, run.ts)
-        self.write(folded, f"history/run_no={run_no}")
+        self.write(hist.changes_at(folded, run.ts), f"history/run_no={run_no}")
         if stop_after == "history":
             raise RunInterrupted(stop_after)
 
@@ -342,16 +346,17 @@ class Warehouse:
 
         calendar = hist.run_calendar(self.spark, cal)
         versions = hist.history_from_runs(current, calendar)
-        write_by_run(hist.snapshots_by_run(versions, calendar, nos[-1]), "history")
+        write_by_run(hist.changes_by_run(versions, calendar), "history")
 
         health = write_by_run(plan.source_health, "health")
-        snapshots = self.read_runs("history", nos).withColumnRenamed("run_no", "asof_run")
+        final = self.history_after(nos[-1])
+        snapshots = hist.snapshots_by_run(final, calendar, nos[-1])
         with_ts = snapshots.join(F.broadcast(calendar.select("asof_run", "run_ts")), "asof_run")
         write_by_run(quality.current_checks(with_ts, F.col("run_ts"), by=["asof_run"]), "checks")
         self.export(current)
         cal_ids = self.spark.createDataFrame([(r.run_no, r.run_id) for r in cal], "asof_run int, run_id string")
         cal_ids = cal_ids.join(F.broadcast(calendar.select("asof_run", "run_ts")), "asof_run")
-        records = metrics.run_records(current, self.history_after(nos[-1]), health, cal_ids)
+        records = metrics.run_records(current, final, health, cal_ids)
         write_by_run(records, "runs")
         # A partitioned write marks only its root folder complete; mark each run's folder,
         # which is what applied_runs() looks for.
