@@ -184,7 +184,8 @@ class AdvisoryPlan:
         """``(asof_run, source_id, records_loaded)`` from each run's own fetches.
 
         Corpus: the observations derived from the run's own usable bodies; overrides:
-        lines of the run's file; NVD and OSV: records of the run's pages and batches.
+        distinct lines of the run's file; NVD and OSV: records of the run's pages and
+        batches as landed.
         """
         runs = F.broadcast(self.runs.select("asof_run", "run_id"))
         own_corpus = self.own_fetches(SOURCE_CORPUS).select("asof_run", "fetch_id", "shard_no")
@@ -195,8 +196,10 @@ class AdvisoryPlan:
             .withColumn("source_id", F.lit(SOURCE_CORPUS))
         )
         parts = [corpus_count]
+        # Override lines repeated verbatim under one line number are one line; feed
+        # records count as landed, re-sent copies included.
         for source, table in (
-            (SOURCE_OVERRIDES, self.tables.override_lines),
+            (SOURCE_OVERRIDES, self.tables.override_lines.select("fetch_id", "line_no").distinct()),
             (SOURCE_NVD, self.tables.nvd_records),
             (SOURCE_OSV, self.tables.osv_records),
         ):

@@ -124,6 +124,7 @@ _SELECTS.update(
         "cap_records": "SELECT * FROM cap_records",
         "observation_ids": "SELECT source_id, id_text, left(md5(id_text), 16) AS observation_id FROM observation_ids",
         "changed_shards": "SELECT * FROM changed_shards",
+        "source_health": "SELECT * FROM source_health",
     }
 )
 _SELECTS["apply_rules_with_fallback"] = _SELECTS["apply_rule_chain"]

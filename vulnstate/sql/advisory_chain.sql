@@ -532,3 +532,43 @@ changed_shards AS (
     LEFT JOIN unit_hashes p ON p.source = k.source AND p.shard_no = k.shard_no AND p.run_no = (SELECT n FROM params) - 1
     LEFT JOIN unit_hashes c ON c.source = k.source AND c.shard_no = k.shard_no AND c.run_no = (SELECT n FROM params)
 )
+,
+-- Source health of the run: its own fetches only.
+own_fetches AS (
+    SELECT * FROM fetch_log WHERE run_no = (SELECT n FROM params)
+),
+own_corrupt AS (
+    SELECT f.fetch_id FROM own_fetches f JOIN corpus_docs d USING (fetch_id)
+    WHERE f.source = 'corpus' AND f.status = 'ok'
+      AND NOT CASE WHEN json_valid(d.body) THEN json_type(d.body) = 'OBJECT' ELSE false END
+),
+own_corpus_observations AS (
+    SELECT DISTINCT left(md5('corpus:' || p.key || ':' || e.key), 16) AS observation_id
+    FROM own_fetches f JOIN corpus_docs d USING (fetch_id), json_each(d.body) p, json_each(p.value) e
+    WHERE f.source = 'corpus' AND f.status = 'ok' AND f.fetch_id NOT IN (SELECT fetch_id FROM own_corrupt)
+      AND p.type = 'OBJECT' AND starts_with(e.key, 'CVE-')
+),
+own_records AS (
+    SELECT 'corpus' AS source_id, count(*) AS n FROM own_corpus_observations
+    UNION ALL
+    SELECT 'overrides', count(*) FROM (SELECT DISTINCT l.fetch_id, l.line_no FROM override_lines l
+                                       JOIN own_fetches f ON f.fetch_id = l.fetch_id AND f.source = 'overrides')
+    UNION ALL
+    SELECT 'nvd', count(*) FROM nvd_records r JOIN own_fetches f ON f.fetch_id = r.fetch_id AND f.source = 'nvd'
+    UNION ALL
+    SELECT 'osv', count(*) FROM osv_records r JOIN own_fetches f ON f.fetch_id = r.fetch_id AND f.source = 'osv'
+),
+source_health AS (
+    SELECT s.source_id,
+           coalesce(count(f.fetch_id) > 0 AND bool_and(f.status IN ('ok', 'not_found'))
+                    AND NOT bool_or(f.fetch_id IN (SELECT fetch_id FROM own_corrupt)), false) AS healthy,
+           coalesce(any_value(r.n), 0)::BIGINT AS records_loaded,
+           max(f.started_at) FILTER (WHERE f.status IN ('ok', 'not_found')) AS last_fetch,
+           coalesce(arg_min(f.error_text, f.fetch_id) FILTER (WHERE f.status NOT IN ('ok', 'not_found')),
+                    CASE WHEN bool_or(f.fetch_id IN (SELECT fetch_id FROM own_corrupt)) THEN 'unparseable body' END)
+               AS error
+    FROM (VALUES ('corpus'), ('overrides'), ('nvd'), ('osv')) s(source_id)
+    LEFT JOIN own_fetches f ON f.source = s.source_id
+    LEFT JOIN own_records r ON r.source_id = s.source_id
+    GROUP BY s.source_id
+)
