@@ -125,13 +125,35 @@ _SELECTS.update(
         "observation_ids": "SELECT source_id, id_text, left(md5(id_text), 16) AS observation_id FROM observation_ids",
         "changed_shards": "SELECT * FROM changed_shards",
         "source_health": "SELECT * FROM source_health",
+        "normalize_package_case": (
+            "SELECT DISTINCT p || ':' || cve_id AS advisory_id, cve_id, p AS package_name FROM ("
+            "SELECT cve_id, CASE WHEN source_id = 'corpus' THEN lower(package_name) ELSE package_name END AS p "
+            "FROM union_observations WHERE package_name IS NOT NULL AND cve_id IS NOT NULL)"
+        ),
+        "merge_nvd_latest": (
+            "SELECT cve_key AS cve_id, cve, last_modified, fetch_id, page_no, item_no, landed_run AS run_no "
+            "FROM nvd_latest"
+        ),
+        "export_current_json": (
+            "SELECT advisory_id, cve_id, package_name, state, state_type, fixed_version, confidence, explanation, "
+            "reason_code, contributing_sources, dissenting_sources, "
+            "strftime(decided_at, '%Y-%m-%dT%H:%M:%S') || '+00:00' AS decided_at, run_id FROM current_advisories"
+        ),
     }
 )
 _SELECTS["apply_rules_with_fallback"] = _SELECTS["apply_rule_chain"]
 
+# Statements that read the feed tables directly, without the chain.
+_STANDALONE = {
+    "conform_landed_schema": (
+        "SELECT id, modified, NULL::VARCHAR AS withdrawn, NULL::VARCHAR[] AS severity FROM osv_records"
+    ),
+}
+
 REFERENCE_SQL = {
     name: (select if name == "latest_distro_notices" else _over_chain(select)) for name, select in _SELECTS.items()
 }
+REFERENCE_SQL.update(_STANDALONE)
 
 
 def reference_sql() -> dict[str, str]:
