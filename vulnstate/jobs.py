@@ -92,7 +92,7 @@ def land_corpus(spark: SparkSession, sf_dir: str, run_no: int | None = None) ->
     plan = _plan(spark, sf_dir, run_no)
     wh = _warehouse(spark, sf_dir)
     n = plan.single.run_no
-    wh.write(_one(plan.rejects), f"quarantine/run_no={n}")
+    wh.write(_one(plan.quarantine), f"quarantine/run_no={n}")
     return wh.write(_one(plan.landed_corpus), f"raw/corpus/run_no={n}").select(
         "observation_id", "source_id", "cve_id", "package_name", "status", "fix_available",
         "fixed_version", "observed_at", "raw_payload", "run_id",
@@ -125,7 +125,7 @@ def land_osv(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> Dat
     plan = _plan(spark, sf_dir, run_no)
     wh = _warehouse(spark, sf_dir)
     n = plan.single.run_no
-    wh.write(_one(plan.rejects), f"quarantine/run_no={n}")
+    wh.write(_one(plan.quarantine), f"quarantine/run_no={n}")
     return wh.write(_one(plan.landed_osv), f"raw/osv/run_no={n}").select(
         "observation_id", "osv_id", "cve_id", "package_name", "ecosystem", "fix_available",
         "fixed_version", "status", "notes", "references", "run_id",
@@ -266,9 +266,7 @@ def rejected_feed_records(spark: SparkSession, sf_dir: str, run_no: int | None =
 def quarantine_bad_records(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
     """Every failing feed record of the run with its reason, written as the run's quarantine table."""
     plan = _plan(spark, sf_dir, run_no)
-    staged = quality.staging_drops(plan.staged_corpus, plan.landed_osv)
-    out = _one(plan.rejects).unionByName(_one(staged))
-    return _warehouse(spark, sf_dir).write(out, f"quarantine/run_no={plan.single.run_no}")
+    return _warehouse(spark, sf_dir).write(_one(plan.quarantine), f"quarantine/run_no={plan.single.run_no}")
 
 
 # ---------------------------------------------------------------------------

@@ -171,6 +171,14 @@ class AdvisoryPlan:
             out = out.unionByName(p.select(*cols))
         return out
 
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        """Every failing record of each run: feed rejects plus rows dropped by staging."""
+        from vulnstate.operators.quality import staging_drops
+
+        dropped = staging_drops(self.staged_corpus, self.landed_osv)
+        return self.rejects.unionByName(dropped.select(*self.rejects.columns))
+
     # Source health of each planned run.
     @cached_property
     def unparseable_corpus(self) -> DataFrame:

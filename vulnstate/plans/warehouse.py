@@ -233,7 +233,7 @@ class Warehouse:
             landed[source] = self.write(df, f"raw/{source}/run_no={run_no}").withColumn(
                 "asof_run", F.lit(run_no)
             )
-        self.write(plan.rejects.drop("asof_run"), f"quarantine/run_no={run_no}")
+        self.write(plan.quarantine.drop("asof_run"), f"quarantine/run_no={run_no}")
         if stop_after == "landing":
             raise RunInterrupted(stop_after)
 
@@ -339,7 +339,7 @@ class Warehouse:
             return self.read_runs(rel, nos, schema).withColumnRenamed("run_no", "asof_run")
 
         landed = {s: write_by_run(getattr(plan, f"landed_{s}"), f"raw/{s}") for s in SOURCES}
-        write_by_run(plan.rejects, "quarantine")
+        write_by_run(plan.quarantine, "quarantine")
         decided = AdvisoryPlan(self.tables, cal, landed=landed, **kw)
         current = write_by_run(decided.current, "current")
         write_by_run(rollup.rollup_by_cve(current), "rollup")
