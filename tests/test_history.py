@@ -86,9 +86,16 @@ def test_run_records_and_checks(spark, small_dir, history, calendar):
 
 
 def test_resume_after_any_step(spark, small_dir, history, calendar):
-    for step in ("landing", "current", "history", "checks"):
-        got = jobs.resume_interrupted_run(spark, small_dir, stop_after=step)
-        assert rows(got) == rows(history), step
+    # The job: stop after the history step, then run again twice; an older run is refused.
+    assert rows(jobs.resume_interrupted_run(spark, small_dir)) == rows(history)
+    wh = Warehouse.for_feeds(spark, small_dir, "resume")
+    last = calendar[-1].run_no
+    for step in ("landing", "current", "checks"):
+        with pytest.raises(RunInterrupted):
+            wh.apply_run(last, stop_after=step)
+        wh.apply_run(last)
+        assert rows(wh.history_view(last)) == rows(history), step
+        assert rows(wh.current(last)) == rows(Warehouse.for_feeds(spark, small_dir).current(last)), step
 
 
 def test_incremental_equals_full(spark, small_dir, calendar):

@@ -34,21 +34,27 @@ class AdvisoryPlan:
         normalize_case: bool = False,
         landed: dict[str, DataFrame] | None = None,
         given: dict[str, DataFrame] | None = None,
+        feed_states: dict[str, DataFrame] | None = None,
     ):
         if not runs:
             raise ValueError("no runs to plan")
         self.tables = tables
+        self.run_infos = sorted(runs, key=lambda r: r.run_no)
+        self.last_run = self.run_infos[-1].run_no
+        self.team = team
+        self.normalize_case = normalize_case
         # Raw tables already written for these runs (keyed 'corpus', 'overrides', 'nvd',
         # 'osv'); when given, staging reads them instead of re-deriving them from the feeds.
         for source, df in (landed or {}).items():
             self.__dict__[f"landed_{source}"] = df
+        # Merged NVD/OSV records as of the run before ('nvd', 'osv'): with them a single-run
+        # plan reads only the run's own landings instead of every landing ever made.
+        self.feed_states = feed_states or {}
+        if self.feed_states and len(self.run_infos) != 1:
+            raise ValueError("feed states apply to a single-run plan")
         # Any other intermediate (for example 'observations') supplied by the caller.
         for name, df in (given or {}).items():
             self.__dict__[name] = df
-        self.run_infos = sorted(runs, key=lambda r: r.run_no)
-        self.last_run = self.run_infos[-1].run_no
-        self.team = team
-        self.normalize_case = normalize_case
 
     @classmethod
     def for_run(cls, tables: FeedTables, run_no: int | None = None, **kw) -> "AdvisoryPlan":
@@ -93,13 +99,32 @@ class AdvisoryPlan:
             F.broadcast(self.runs.select("asof_run")), "asof_run"
         )
 
+    def _landings(self, source: str, records: DataFrame, with_runs) -> DataFrame:
+        """Landed records of ``source`` with their run: all of them, or state plus the run's own."""
+        if source not in self.feed_states:
+            return with_runs(records, self.tables.fetch_log)
+        # The run's fetch ids come from the fetch log (a control table, bounded by the
+        # units of one run); as literals they reach the Parquet scan as a pushed filter.
+        ids = self.tables.fetch_ids(source, self.last_run)
+        own = with_runs(records.where(F.col("fetch_id").isin(ids)), self.tables.fetch_log)
+        state = self.feed_states[source]
+        return state.unionByName(own.select(*state.columns))
+
     @cached_property
     def nvd_latest(self) -> DataFrame:
-        return nvd.merge_nvd_latest(self.tables.nvd_records, self.tables.fetch_log, self.runs, self.last_run)
+        landings = self._landings(SOURCE_NVD, self.tables.nvd_records, nvd.nvd_with_runs)
+        return nvd.merge_nvd_landings(landings, self.runs, self.last_run)
 
     @cached_property
     def osv_latest(self) -> DataFrame:
-        return osv.merge_osv_latest(self.tables.osv_records, self.tables.fetch_log, self.runs, self.last_run)
+        landings = self._landings(SOURCE_OSV, self.tables.osv_records, osv.osv_with_runs)
+        return osv.merge_osv_landings(landings, self.runs, self.last_run)
+
+    def feed_state(self, source: str) -> DataFrame:
+        """The merged NVD or OSV records of each planned run, as stored for the next run."""
+        if source == SOURCE_NVD:
+            return self.nvd_latest.select("asof_run", *nvd.NVD_STATE_COLUMNS)
+        return self.osv_latest.select("asof_run", *osv.OSV_STATE_COLUMNS)
 
     # Landed raw tables.
     @cached_property

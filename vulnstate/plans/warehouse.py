@@ -4,6 +4,7 @@ Every output of a run lives in a folder of its own, so a retry of run N overwrit
 run N's files and never touches what earlier runs wrote::
 
     <root>/raw/<source>/run_no=N   landed observations, stamped with the run id
+    <root>/feed_state/<nvd|osv>/run_no=N   merged NVD / OSV records as of run N
     <root>/quarantine/run_no=N     feed records that failed parsing or validation
     <root>/current/run_no=N        current advisories
     <root>/rollup/run_no=N         one row per CVE
@@ -225,8 +226,24 @@ class Warehouse:
             self.ensure_through(prev.run_no)
         kw = {"team": team} if team else {}
 
-        # 1. Landing.
-        plan = AdvisoryPlan(self.tables, [run], **kw)
+        # 1. Landing. NVD and OSV merge the run's own landings into the state of the run
+        # before, when it is stored, instead of re-reading every landing ever made.
+        states = {}
+        if prev is not None:
+            for source in ("nvd", "osv"):
+                rel = f"feed_state/{source}/run_no={prev.run_no}"
+                if self.committed(rel):
+                    states[source] = self.read(rel)
+        plan = AdvisoryPlan(self.tables, [run], feed_states=states, **kw)
+        for source in ("nvd", "osv"):
+            self.write(plan.feed_state(source).drop("asof_run"), f"feed_state/{source}/run_no={run_no}")
+            # Later steps read the state just written, which also cuts the lineage.
+        plan = AdvisoryPlan(
+            self.tables,
+            [run],
+            given={"nvd_latest": self._stored_latest("nvd", run), "osv_latest": self._stored_latest("osv", run)},
+            **kw,
+        )
         landed = {}
         for source in SOURCES:
             df = getattr(plan, f"landed_{source}").drop("asof_run")
@@ -273,6 +290,16 @@ class Warehouse:
         self.write(record.drop("asof_run"), f"runs/run_no={run_no}")
         return current
 
+    def _stored_latest(self, source: str, run: RunInfo) -> DataFrame:
+        """The run's merged NVD or OSV records read back, with the derived merge columns."""
+        from vulnstate.sources import nvd, osv
+
+        stored = self.read(f"feed_state/{source}/run_no={run.run_no}")
+        runs = self.spark.createDataFrame([(run.run_no,)], "asof_run int")
+        if source == "nvd":
+            return nvd.merge_nvd_landings(stored, runs, run.run_no)
+        return osv.merge_osv_landings(stored, runs, run.run_no)
+
     def export(self, current: DataFrame, run_no: int | None = None) -> None:
         """Write current advisories as JSON records (nulls kept) and a manifest, per run.
 
@@ -338,6 +365,12 @@ class Warehouse:
             schema = T.StructType([f for f in by_run.schema.fields if f.name != "run_no"])
             return self.read_runs(rel, nos, schema).withColumnRenamed("run_no", "asof_run")
 
+        for source in ("nvd", "osv"):
+            write_by_run(plan.feed_state(source), f"feed_state/{source}")
+        for n in nos:
+            for source in ("nvd", "osv"):
+                fs, jpath = self._fs(self.path("feed_state", source, f"run_no={n}", "_SUCCESS"))
+                fs.create(jpath, True).close()
         landed = {s: write_by_run(getattr(plan, f"landed_{s}"), f"raw/{s}") for s in SOURCES}
         write_by_run(plan.quarantine, "quarantine")
         decided = AdvisoryPlan(self.tables, cal, landed=landed, **kw)

@@ -23,6 +23,9 @@ def nvd_with_runs(nvd_records: DataFrame, fetch_log: DataFrame) -> DataFrame:
     return nvd_records.join(runs_of_fetch, "fetch_id")
 
 
+NVD_STATE_COLUMNS = ["fetch_id", "page_no", "item_no", "total_results", "cve", "fetch_run_no"]
+
+
 def merge_nvd_latest(nvd_records: DataFrame, fetch_log: DataFrame, runs: DataFrame, last_run: int) -> DataFrame:
     """The NVD state as of every run: one record per CVE key.
 
@@ -30,10 +33,20 @@ def merge_nvd_latest(nvd_records: DataFrame, fetch_log: DataFrame, runs: DataFra
     lowest), then the latest run, fetch, page and item. A late re-send of an older version
     never replaces a newer one. Records without an id cannot be merged and are left out.
     """
+    return merge_nvd_landings(nvd_with_runs(nvd_records, fetch_log), runs, last_run)
+
+
+def merge_nvd_landings(landings: DataFrame, runs: DataFrame, last_run: int) -> DataFrame:
+    """``merge_nvd_latest`` over landed records that already carry ``fetch_run_no``.
+
+    The landings may be a previous run's merged state (``NVD_STATE_COLUMNS``) plus the new
+    run's pages: the latest record is a maximum over a total order, so merging the state
+    with the delta gives the same result as merging every landing ever made.
+    """
     # The nested fields the observation needs are lifted to top-level columns before the
     # window, so later projections never reach into the struct above it.
     recs = (
-        nvd_with_runs(nvd_records, fetch_log)
+        landings
         .withColumn("cve_key", nvd_key())
         .where(F.col("cve_key").isNotNull())
         .withColumns(

@@ -26,7 +26,15 @@ def merge_osv_latest(osv_records: DataFrame, fetch_log: DataFrame, runs: DataFra
     then the greatest fetch id. A re-sent older version never replaces a newer one, and a
     record with an unparseable time gives way to any later landing with a parseable one.
     """
-    recs = osv_with_runs(osv_records, fetch_log).withColumn("modified_ts", parse_iso_timestamp(F.col("modified")))
+    return merge_osv_landings(osv_with_runs(osv_records, fetch_log), runs, last_run)
+
+
+OSV_STATE_COLUMNS = [*RECORD_COLUMNS, "fetch_id", "fetch_run_no"]
+
+
+def merge_osv_landings(landings: DataFrame, runs: DataFrame, last_run: int) -> DataFrame:
+    """``merge_osv_latest`` over landed records carrying ``fetch_run_no`` (state plus delta works too)."""
+    recs = landings.withColumn("modified_ts", parse_iso_timestamp(F.col("modified")))
     return latest_as_of(
         recs,
         keys=["id"],

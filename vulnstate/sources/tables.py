@@ -103,3 +103,12 @@ class FeedTables:
             cal = cal.where(F.col("run_no") <= upto)
         rows = cal.select("run_no", "run_id", F.unix_micros("run_ts").alias("micros")).orderBy("run_no").collect()
         return [RunInfo(int(r["run_no"]), r["run_id"], int(r["micros"])) for r in rows]
+
+    def fetch_ids(self, source: str, run_no: int) -> list[int]:
+        """Fetch ids of one source in one run (one per shard, page or member batch)."""
+        rows = (
+            self.fetch_log.where((F.col("source") == source) & (F.col("run_no") == run_no))
+            .select("fetch_id")
+            .collect()
+        )
+        return sorted(int(r["fetch_id"]) for r in rows)
