@@ -11,15 +11,14 @@ through :class:`vulnstate.plans.warehouse.Warehouse` into the session's shared f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vulnstate.functions import observation_key, parse_iso_timestamp, short_md5
+from vulnstate.functions import observation_key
 from vulnstate.operators import (
     agreement,
     aliases,
-    decide,
     distro,
     enrich,
     explain,
@@ -44,7 +43,7 @@ from vulnstate.schemas import (
     SOURCE_OVERRIDES,
 )
 from vulnstate.sources import corpus, nvd, osv, overrides
-from vulnstate.sources.landing import changed_units, usable_landings
+from vulnstate.sources.landing import changed_units
 from vulnstate.sources.tables import FeedTables
 
 

@@ -35,14 +35,14 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vulnstate.operators import history as hist
-from vulnstate.operators import metrics, quality, rollup, transitions
+from vulnstate.operators import metrics, quality, rollup
 from vulnstate.plans.feeds import AdvisoryPlan
-from vulnstate.schemas import ALL_SOURCES, SNAPSHOT_COLUMNS
+from vulnstate.schemas import SNAPSHOT_COLUMNS
 from vulnstate.session import checkpoint_dir
 from vulnstate.sources.tables import FeedTables, RunInfo
 

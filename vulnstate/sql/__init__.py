@@ -125,6 +125,7 @@ _SELECTS.update(
         "observation_ids": "SELECT source_id, id_text, left(md5(id_text), 16) AS observation_id FROM observation_ids",
         "changed_shards": "SELECT * FROM changed_shards",
         "source_health": "SELECT * FROM source_health",
+        "staleness_score": "SELECT * FROM staleness_score",
         "normalize_package_case": (
             "SELECT DISTINCT p || ':' || cve_id AS advisory_id, cve_id, p AS package_name FROM ("
             "SELECT cve_id, CASE WHEN source_id = 'corpus' THEN lower(package_name) ELSE package_name END AS p "

@@ -572,3 +572,42 @@ source_health AS (
     LEFT JOIN own_records r ON r.source_id = s.source_id
     GROUP BY s.source_id
 )
+,
+-- Staleness: per advisory and source, the freshest update time (own time if known, else
+-- fetch time), aged to the run instant, scored 1 - exp(-age / expected days), averaged.
+source_times_pkg AS (
+    SELECT s.cve_id, s.package_name, 'corpus' AS source_id, l.observed_at AS t
+    FROM stage_corpus s JOIN land_corpus l USING (observation_id)
+    WHERE NOT s.has_invalid_cve
+    UNION ALL
+    SELECT s.cve_id, s.package_name, 'osv',
+           coalesce(m.modified_ts, f.started_at::TIMESTAMP)
+    FROM stage_osv s JOIN land_osv l USING (observation_id)
+    JOIN merge_osv_latest m ON m.id = l.osv_id
+    JOIN fetch_log f ON f.fetch_id = m.fetch_id
+    UNION ALL
+    SELECT s.cve_id, s.package_name, 'overrides', f.started_at::TIMESTAMP
+    FROM stage_overrides s, override_chosen c JOIN fetch_log f ON f.fetch_id = c.fetch_id
+    WHERE s.status IS NOT NULL AND s.package_name IS NOT NULL
+),
+source_times_cve AS (
+    SELECT s.cve_id, 'nvd' AS source_id, coalesce(n.last_modified, f.started_at::TIMESTAMP) AS t
+    FROM stage_nvd s JOIN nvd_latest n ON n.cve_key = s.cve_id JOIN fetch_log f ON f.fetch_id = n.fetch_id
+    UNION ALL
+    SELECT s.cve_id, 'overrides', f.started_at::TIMESTAMP
+    FROM stage_overrides s, override_chosen c JOIN fetch_log f ON f.fetch_id = c.fetch_id
+    WHERE s.status IS NOT NULL AND s.package_name IS NULL
+),
+advisory_source_times AS (
+    SELECT k.advisory_id, p.source_id, p.t FROM advisory_keys k
+    JOIN source_times_pkg p ON p.cve_id = k.cve_id AND p.package_name = k.package_name
+    UNION ALL
+    SELECT k.advisory_id, c.source_id, c.t FROM advisory_keys k JOIN source_times_cve c ON c.cve_id = k.cve_id
+),
+staleness_score AS (
+    SELECT advisory_id,
+           avg(1 - exp(-greatest((epoch_us((SELECT run_ts FROM the_run)) - epoch_us(t)) / 86400000000.0, 0.0)
+                       / CASE source_id WHEN 'overrides' THEN 30.0 ELSE 7.0 END)) AS staleness_score
+    FROM (SELECT advisory_id, source_id, max(t) AS t FROM advisory_source_times GROUP BY advisory_id, source_id)
+    GROUP BY advisory_id
+)

@@ -15,7 +15,6 @@ are resolved by the as-of merges when the run is applied, not by event time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vulnstate.plans.warehouse import Warehouse
 from vulnstate.schemas import TABLE_SCHEMAS
