@@ -169,16 +169,6 @@ def advisory_timeline(history: DataFrame, ids: DataFrame) -> DataFrame:
     ).orderBy(KEY, "effective_from")
 
 
-def history_after_run(history: DataFrame, run_ts: Column) -> DataFrame:
-    """The history as it stood right after the run at ``run_ts``.
-
-    Versions that started later are dropped and versions closed later are open again.
-    """
-    return history.where(F.col("effective_from") <= run_ts).withColumn(
-        "effective_to", F.when(F.col("effective_to") <= run_ts, F.col("effective_to"))
-    )
-
-
 def snapshots_by_run(versions: DataFrame, calendar: DataFrame, last_run: int) -> DataFrame:
     """The history as it stood after each calendar run: ``asof_run`` plus snapshot columns.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnstate.schemas import ALL_SOURCES, SOURCE_CORPUS, SOURCE_NVD, SOURCE_OSV, SOURCE_OVERRIDES
+from vulnstate.schemas import ALL_SOURCES
 
 KEY = "advisory_id"
 
@@ -27,24 +27,6 @@ def rules_fired(current: DataFrame) -> DataFrame:
     return current.groupBy(*_run_cols(current), "decision_rule").agg(F.count(F.lit(1)).alias("advisories"))
 
 
-def state_changes(history: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per calendar run, advisories with a version closed at that run's instant.
-
-    A version closes when its advisory changes or disappears; first appearances open a
-    version without closing one, so they do not count. A run with no changes gives 0.
-    """
-    closed = (
-        history.where(F.col("effective_to").isNotNull())
-        .groupBy(F.col("effective_to").alias("run_ts"))
-        .agg(F.count_distinct(KEY).alias("state_changes"))
-    )
-    return (
-        calendar.select("asof_run", "run_ts")
-        .join(closed, "run_ts", "left")
-        .select("asof_run", F.coalesce("state_changes", F.lit(0)).cast("bigint").alias("state_changes"))
-    )
-
-
 def source_health(fetch_log: DataFrame, runs: DataFrame, records: DataFrame, unparseable: DataFrame) -> DataFrame:
     """Per run and source: healthy, records loaded, last successful fetch and first error.
 
@@ -150,14 +132,6 @@ def source_volume_anomaly(health: DataFrame) -> DataFrame:
     )
 
 
-def as_map(df: DataFrame, keys: list[str], key: Column, value: Column, name: str) -> DataFrame:
-    """Collapse rows into one map per ``keys`` group."""
-    return df.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(key, value))).alias(name))
-
-
-SOURCE_IDS = {"corpus": SOURCE_CORPUS, "overrides": SOURCE_OVERRIDES, "nvd": SOURCE_NVD, "osv": SOURCE_OSV}
-
-
 def run_records(current: DataFrame, history: DataFrame, health: DataFrame, calendar: DataFrame) -> DataFrame:
     """One run record per calendar run: totals, errors and maps of states, transitions, rules, health.
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vulnstate.functions import first_element, parse_iso_timestamp, short_md5
 from vulnstate.schemas import SOURCE_OSV
@@ -175,14 +174,3 @@ def osv_rejects(latest: DataFrame) -> DataFrame:
         "asof_run", F.lit("no cve alias").alias("reason"), locator.alias("locator"), record.alias("record")
     )
     return missing_both.unionByName(no_alias).withColumn("source", F.lit(SOURCE_OSV))
-
-
-def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Every declared column in declared order; those missing from ``df`` become typed NULLs.
-
-    Columns already present keep their values unchanged.
-    """
-    present = set(df.columns)
-    return df.select(
-        *[F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
