@@ -5,6 +5,7 @@ run N's files and never touches what earlier runs wrote::
 
     <root>/raw/<source>/run_no=N   landed observations, stamped with the run id
     <root>/feed_state/<nvd|osv>/run_no=N   merged NVD / OSV records as of run N
+    <root>/landings/run_no=N       corpus shards and override file in force at run N
     <root>/quarantine/run_no=N     feed records that failed parsing or validation
     <root>/current/run_no=N        current advisories
     <root>/rollup/run_no=N         one row per CVE
@@ -44,6 +45,7 @@ from vulnstate.operators import metrics, quality, rollup
 from vulnstate.plans.feeds import AdvisoryPlan
 from vulnstate.schemas import SNAPSHOT_COLUMNS
 from vulnstate.session import checkpoint_dir
+from vulnstate.sources.landing import landings_after
 from vulnstate.sources.tables import FeedTables, RunInfo
 
 SOURCES = ("corpus", "overrides", "nvd", "osv")
@@ -229,19 +231,39 @@ class Warehouse:
         # 1. Landing. NVD and OSV merge the run's own landings into the state of the run
         # before, when it is stored, instead of re-reading every landing ever made.
         states = {}
+        given = {}
         if prev is not None:
             for source in ("nvd", "osv"):
                 rel = f"feed_state/{source}/run_no={prev.run_no}"
                 if self.committed(rel):
                     states[source] = self.read(rel)
-        plan = AdvisoryPlan(self.tables, [run], feed_states=states, **kw)
+            # Corpus shards and the override file: the previous choice plus the run's own
+            # usable fetches, so only this run's bodies are parsed to be validated.
+            if self.committed(f"landings/run_no={prev.run_no}"):
+                corpus_ids = self.tables.fetch_ids("corpus", run_no)
+                given["landings"] = landings_after(
+                    self.read(f"landings/run_no={prev.run_no}").withColumnRenamed("fetch_run_no", "run_no"),
+                    self.tables.fetch_log,
+                    self.tables.corpus_docs,
+                    run_no,
+                    corpus_ids,
+                )
+        plan = AdvisoryPlan(self.tables, [run], feed_states=states, given=given, **kw)
+        # Stored with the chosen fetch's run as ``fetch_run_no``: ``run_no`` names the folders.
+        chosen = self.write(
+            plan.landings.drop("asof_run").withColumnRenamed("run_no", "fetch_run_no"), f"landings/run_no={run_no}"
+        ).withColumnRenamed("fetch_run_no", "run_no")
         for source in ("nvd", "osv"):
             self.write(plan.feed_state(source).drop("asof_run"), f"feed_state/{source}/run_no={run_no}")
             # Later steps read the state just written, which also cuts the lineage.
         plan = AdvisoryPlan(
             self.tables,
             [run],
-            given={"nvd_latest": self._stored_latest("nvd", run), "osv_latest": self._stored_latest("osv", run)},
+            given={
+                "nvd_latest": self._stored_latest("nvd", run),
+                "osv_latest": self._stored_latest("osv", run),
+                "landings": chosen.select(F.lit(run_no).alias("asof_run"), "*"),
+            },
             **kw,
         )
         landed = {}
@@ -367,9 +389,10 @@ class Warehouse:
 
         for source in ("nvd", "osv"):
             write_by_run(plan.feed_state(source), f"feed_state/{source}")
+        write_by_run(plan.landings.withColumnRenamed("run_no", "fetch_run_no"), "landings")
         for n in nos:
-            for source in ("nvd", "osv"):
-                fs, jpath = self._fs(self.path("feed_state", source, f"run_no={n}", "_SUCCESS"))
+            for rel in ("feed_state/nvd", "feed_state/osv", "landings"):
+                fs, jpath = self._fs(self.path(rel, f"run_no={n}", "_SUCCESS"))
                 fs.create(jpath, True).close()
         landed = {s: write_by_run(getattr(plan, f"landed_{s}"), f"raw/{s}") for s in SOURCES}
         write_by_run(plan.quarantine, "quarantine")

@@ -177,3 +177,35 @@ def changed_units(
     )
     same = F.col("previous_hash").eqNullSafe(F.col("current_hash"))
     return out.select("source", "shard_no", "previous_hash", "current_hash", (~same).alias("changed"))
+
+
+def landings_after(
+    previous: DataFrame, fetch_log: DataFrame, corpus_docs: DataFrame, run_no: int, own_fetch_ids: list[int]
+) -> DataFrame:
+    """The units in force after ``run_no`` from those in force after the run before.
+
+    ``previous`` has ``source, shard_no, fetch_id, run_no``. A unit takes the run's own
+    usable fetch when there is one and keeps its previous landing otherwise, so only the
+    run's own bodies are parsed. The result equals the full choice over every landing.
+    Output: ``asof_run, source, shard_no, fetch_id, run_no, stale``.
+    """
+    own_log = fetch_log.where(F.col("run_no") == run_no)
+    own_docs = corpus_docs.where(F.col("fetch_id").isin(own_fetch_ids))
+    w = Window.partitionBy("source", "shard_no").orderBy(F.col("fetch_id").desc())
+    own = (
+        usable_landings(own_log, own_docs)
+        .withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") == 1)
+        .select("source", "shard_no", "fetch_id", F.col("fetch_run_no").alias("run_no"))
+    )
+    kept = previous.select("source", "shard_no", "fetch_id", "run_no").join(
+        own.select("source", "shard_no"), ["source", "shard_no"], "left_anti"
+    )
+    return own.unionByName(kept).select(
+        F.lit(run_no).alias("asof_run"),
+        "source",
+        "shard_no",
+        "fetch_id",
+        "run_no",
+        (F.col("run_no") < F.lit(run_no)).alias("stale"),
+    )
