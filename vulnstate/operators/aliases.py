@@ -6,35 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulnstate.functions import CVE_PATTERN
-
-MAX_ROUNDS = 64
-
-
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(node, component)`` for an undirected graph given as ``(src, dst)`` string pairs.
-
-    Label propagation: every node starts labelled by itself and repeatedly takes the
-    smallest label among itself and its neighbours, until no label changes. Each round
-    is one join and one aggregation by node; the labels are checkpointed to the shared
-    checkpoint folder every round, so lineage stays one round long and a lost executor
-    recomputes at most one round. Rounds needed grow with the graph's diameter, which
-    is small for alias graphs (records linked through shared aliases).
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        moved = updated.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if moved == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"alias graph did not converge in {max_rounds} rounds")
+from vulnstate.operators.components import connected_components
 
 
 def resolve_vulnerability_aliases(osv_latest: DataFrame) -> DataFrame:

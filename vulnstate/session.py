@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -26,3 +29,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if d:
         return d
     return spark.conf.get("spark.checkpoint.dir", None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """A folder that the driver and all executors share, for intermediate tables.
+
+    It is the one the cluster names for checkpoints. A local session without one gets a
+    new temporary folder, since there all threads share the machine's disk; on a cluster
+    such a folder would be local to each executor, so a missing setting is an error.
+    """
+    folder = checkpoint_dir(spark)
+    if not folder and re.match(r"local(\[|$)", spark.sparkContext.master):
+        folder = tempfile.mkdtemp(prefix="run-")
+    if not folder:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir()
