@@ -201,7 +201,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", min_words: int
         return F.array_join(F.flatten(F.transform(kept, lambda r: F.slice(lines, r["first"], r["count"]))), "\n")
 
     shortened = F.when(F.col(kept).isNull(), F.col(text)).otherwise(let(F.split(text, "\n"), join_ranges))
-    return keyed.join(changed, [did, version], "left").select(
+    # The table of changes grows with the corpus, so it is merged, never broadcast.
+    return keyed.join(changed.hint("merge"), [did, version], "left").select(
         *(shortened.alias(c) if c == text else F.col(c) for c in docs.columns),
         F.coalesce(removed, F.lit(0)).cast("long").alias("lines_removed"),
     )
