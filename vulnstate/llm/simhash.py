@@ -122,6 +122,7 @@ def keep_one_of_each_group(docs: DataFrame, text: str = "text", shingle_words: i
     from copies and all stay. Columns are unchanged.
     """
     groups = near_duplicate_groups(docs, text, shingle_words, max_distance)
-    spare = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    # The list of spare copies grows with the corpus, so it is merged, never broadcast.
+    spare = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct().hint("merge")
     named = docs.where(F.col("doc_id").isNotNull()).join(spare, "doc_id", "left_anti").dropDuplicates(["doc_id"])
     return named.select(docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
