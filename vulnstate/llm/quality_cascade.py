@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnstate.llm.columns import let
-from vulnstate.llm.staging import stage
 
 SPACE = " \t\n\x0b\f\r"
 SPACES = r"[ \t-\r]+"
@@ -107,12 +106,14 @@ def measures(text: Column, tokens: Column | None = None) -> dict[str, Column]:
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", sample_rows: int = 1000) -> list[Rule]:
     """The rules by rejections per second of work, best first, as measured on a sample.
 
-    The sample is bounded (``sample_rows`` documents) and only decides the order; a
+    The sample is the first ``sample_rows`` documents, which Spark takes from as few files as
+    it can; it only decides the order. A
     document is kept if no rule rejects it, which no order changes. Each rule is timed on
     the sample alone, less the time of reading it. Rules that reject nothing come last,
     cheapest first.
     """
-    sample = stage(docs.select(F.col(text).alias("text")).limit(sample_rows), "rule-sample")
+    texts = docs.select(F.col(text).cast("string").alias("text"))
+    sample = docs.sparkSession.createDataFrame(texts.take(sample_rows), texts.schema)
     found = measures(F.col("text"))
 
     def timed(column: Column) -> tuple[float, int]:
