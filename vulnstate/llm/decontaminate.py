@@ -204,7 +204,8 @@ def _hits_of(items: DataFrame, window: int):
                 rows.append((len(words), spans, sorted(i for i in found if i is not None)))
             yield pd.DataFrame(rows, columns=["n_words", "spans", "items"])
 
-    return find
+    # Else a filter on the hits would have them found twice.
+    return find.asNondeterministic()
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
