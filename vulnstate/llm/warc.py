@@ -240,13 +240,12 @@ def captured_payloads(pages: DataFrame, index: CaptureIndex) -> DataFrame:
         "page_id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("bytes"), F.sha1("payload").alias("digest")
     )
     read = stage(read, "captures-read")
-    originals = read.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.col("bytes").alias("_bytes"), F.col("digest").alias("_digest")
-    )
-    return read.join(originals.dropDuplicates(["refers_to"]), "refers_to", "left").select(
-        "page_id",
-        F.coalesce("bytes", "_bytes").alias("payload_bytes"),
-        F.coalesce("digest", "_digest").alias("payload_digest"),
-        "record_type",
-        "refers_to",
+    responses, revisits = read.where("refers_to IS NULL"), read.where("refers_to IS NOT NULL")
+    referred = responses.join(revisits.select(F.col("refers_to").alias("page_id")).distinct(), "page_id", "left_semi")
+    originals = stage(
+        referred.dropDuplicates(["page_id"]).select(F.col("page_id").alias("refers_to"), F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest")),
+        "originals",
     )
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    followed = revisits.drop("bytes", "digest").join(originals, "refers_to", "left").select(columns)
+    return responses.withColumnsRenamed({"bytes": "payload_bytes", "digest": "payload_digest"}).select(columns).unionByName(followed)
