@@ -2,15 +2,17 @@
 
 Each job takes ``(spark, sf_dir)`` plus keyword parameters and returns a DataFrame; the
 folder holds the Parquet tables ``feed_runs``, ``fetch_log``, ``corpus_docs``,
-``override_lines``, ``nvd_records``, ``osv_records``, ``distro_notices`` and
-``audit_probes``. ``run_no`` defaults to the latest run of the calendar. Jobs that publish
+``override_lines``, ``nvd_records``, ``osv_records``, ``distro_notices``, ``audit_probes``
+and ``package_aliases``. ``run_no`` defaults to the latest run of the calendar. Jobs that publish
 (landing, current advisories, roll-up, history, checks, health, export, run records) write
-through :class:`vulnstate.plans.warehouse.Warehouse` into the session's shared folder
-(``spark.checkpoint.dir``) and return what they wrote.
+through :class:`vulnstate.plans.warehouse.Warehouse` and return what they wrote: runs into
+the published tables, single questions into folders of their own.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +37,7 @@ from vulnstate.operators import (
 from vulnstate.plans.feeds import AdvisoryPlan
 from vulnstate.plans.warehouse import RunInterrupted, RunOrderError, Warehouse
 from vulnstate.schemas import (
+    CURRENT_COLUMNS,
     FINAL_STATES,
     NON_FINAL_STATES,
     SOURCE_CORPUS,
@@ -69,6 +72,11 @@ def _warehouse(spark: SparkSession, sf_dir: str, name: str = "main") -> Warehous
     return Warehouse.for_feeds(spark, sf_dir, name)
 
 
+def _answers(spark: SparkSession, sf_dir: str) -> Warehouse:
+    """A new folder for one question's tables, so that it never replaces what a run published."""
+    return Warehouse.for_feeds(spark, sf_dir, f"answers/{uuid.uuid4().hex}")
+
+
 def _probe_cves(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Default CVE set of the audit queries: the distinct normalized CVE ids of the probes."""
     return _tables(spark, sf_dir).audit_probes.select(F.upper(F.trim("cve_id")).alias("cve_id")).distinct()
@@ -89,7 +97,7 @@ def land_corpus(spark: SparkSession, sf_dir: str, run_no: int | None = None) ->
     skipped package values and keys with their reason).
     """
     plan = _plan(spark, sf_dir, run_no)
-    wh = _warehouse(spark, sf_dir)
+    wh = _answers(spark, sf_dir)
     n = plan.single.run_no
     wh.write(_one(plan.quarantine), f"quarantine/run_no={n}")
     return wh.write(_one(plan.landed_corpus), f"raw/corpus/run_no={n}").select(
@@ -101,7 +109,7 @@ def land_corpus(spark: SparkSession, sf_dir: str, run_no: int | None = None) ->
 def land_overrides(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
     """Read the run's override file (last good landing) by header name into observations."""
     plan = _plan(spark, sf_dir, run_no)
-    wh = _warehouse(spark, sf_dir)
+    wh = _answers(spark, sf_dir)
     n = plan.single.run_no
     return wh.write(_one(plan.landed_overrides), f"raw/overrides/run_no={n}").select(
         "observation_id", "source_id", "cve_id", "package_name", "status", "fixed_version", "notes", "run_id"
@@ -111,7 +119,7 @@ def land_overrides(spark: SparkSession, sf_dir: str, run_no: int | None = None)
 def land_nvd(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
     """One CVE-level observation per merged NVD record as of the run."""
     plan = _plan(spark, sf_dir, run_no)
-    wh = _warehouse(spark, sf_dir)
+    wh = _answers(spark, sf_dir)
     n = plan.single.run_no
     return wh.write(_one(plan.landed_nvd), f"raw/nvd/run_no={n}").select(
         "observation_id", "cve_id", "rejection_status", "cvss_score", "cvss_vector", "notes",
@@ -122,7 +130,7 @@ def land_nvd(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> Dat
 def land_osv(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
     """One observation per (OSV record, package, ecosystem) as of the run; drops go to quarantine."""
     plan = _plan(spark, sf_dir, run_no)
-    wh = _warehouse(spark, sf_dir)
+    wh = _answers(spark, sf_dir)
     n = plan.single.run_no
     wh.write(_one(plan.quarantine), f"quarantine/run_no={n}")
     return wh.write(_one(plan.landed_osv), f"raw/osv/run_no={n}").select(
@@ -265,7 +273,7 @@ def rejected_feed_records(spark: SparkSession, sf_dir: str, run_no: int | None =
 def quarantine_bad_records(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
     """Every failing feed record of the run with its reason, written as the run's quarantine table."""
     plan = _plan(spark, sf_dir, run_no)
-    return _warehouse(spark, sf_dir).write(_one(plan.quarantine), f"quarantine/run_no={plan.single.run_no}")
+    return _answers(spark, sf_dir).write(_one(plan.quarantine), f"quarantine/run_no={plan.single.run_no}")
 
 
 # ---------------------------------------------------------------------------
@@ -363,7 +371,7 @@ def current_advisories(spark: SparkSession, sf_dir: str, run_no: int | None = No
     """Decided advisories with their explanation; written as the run's current table."""
     kw = {"team": team} if team else {}
     plan = _plan(spark, sf_dir, run_no, **kw)
-    return _warehouse(spark, sf_dir).write(_one(plan.current), f"current/run_no={plan.single.run_no}")
+    return _answers(spark, sf_dir).write(_one(plan.current), f"current/run_no={plan.single.run_no}")
 
 
 def _current(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
@@ -384,7 +392,7 @@ def rollup_by_cve(spark: SparkSession, sf_dir: str, run_no: int | None = None) -
     """One published row per CVE; written as the run's roll-up table."""
     plan = _plan(spark, sf_dir, run_no)
     out = rollup.rollup_by_cve(_one(plan.current))
-    return _warehouse(spark, sf_dir).write(out, f"rollup/run_no={plan.single.run_no}")
+    return _answers(spark, sf_dir).write(out, f"rollup/run_no={plan.single.run_no}")
 
 
 def lookup_cve(spark: SparkSession, sf_dir: str, run_no: int | None = None, cve_ids=None) -> DataFrame:
@@ -659,7 +667,7 @@ def source_health(spark: SparkSession, sf_dir: str, run_no: int | None = None) -
     """Per source: fetched completely in run N, records loaded, last fetch, error; stored with the run."""
     plan = _plan(spark, sf_dir, run_no)
     out = _one(plan.source_health)
-    return _warehouse(spark, sf_dir).write(out, f"health/run_no={plan.single.run_no}")
+    return _answers(spark, sf_dir).write(out, f"health/run_no={plan.single.run_no}")
 
 
 def run_summary(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
@@ -691,7 +699,7 @@ def source_volume_anomaly(spark: SparkSession, sf_dir: str, run_no: int | None =
 
 def export_current_json(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
     """Run N's current advisories as JSON records (nulls kept) with a manifest; returns the records."""
-    wh = _warehouse(spark, sf_dir)
+    wh = _answers(spark, sf_dir)
     t = wh.tables
     run = t.run(run_no)
     plan = AdvisoryPlan(t, [run])
@@ -738,9 +746,23 @@ def vulnerability_alias_resolution(spark: SparkSession, sf_dir: str, run_no: int
 
 
 def package_alias_resolution(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
-    """Corpus package names mapped to (ecosystem, ecosystem package) via a registry derived from OSV."""
+    """What each corpus package is called in other ecosystems, by the maintained alias registry."""
+    plan = _plan(spark, sf_dir, run_no)
+    return aliases.resolve_package_aliases(_one(plan.staged_corpus), plan.tables.package_aliases)
+
+
+def identity_resolved_advisories(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
+    """The run's advisories after OSV's ids and package names were mapped to those of the other feeds.
+
+    Written to a folder of its own, apart from the published advisories.
+    """
     plan = _plan(spark, sf_dir, run_no)
-    return aliases.resolve_package_aliases(_one(plan.staged_corpus), _one(plan.landed_osv))
+    packages = aliases.resolve_package_aliases(plan.staged_corpus, plan.tables.package_aliases)
+    staged = aliases.resolve_osv_identities(plan.landed_osv, aliases.alias_components(plan.osv_latest), packages)
+    resolved = AdvisoryPlan(plan.tables, [plan.single], given={"staged_osv": staged})
+    columns = [c for c in CURRENT_COLUMNS if c not in ("evidence", "staleness_score")]
+    written = _answers(spark, sf_dir).write(_one(resolved.current), f"resolved/run_no={plan.single.run_no}")
+    return written.select(columns)
 
 
 def stream_advisory_updates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,62 +2,86 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnstate.functions import CVE_PATTERN
 from vulnstate.operators.components import connected_components
+from vulnstate.operators.staging import stage_osv
 
 
-def resolve_vulnerability_aliases(osv_latest: DataFrame) -> DataFrame:
-    """Map every non-CVE id of the OSV alias graph to its component's canonical CVE.
+def alias_components(osv_latest: DataFrame) -> DataFrame:
+    """``(vuln_id, is_cve, canonical_cve, component_size)`` for every id that OSV records name.
 
-    Nodes are record ids and alias strings (trimmed); each record links to its
-    aliases. The canonical CVE of a component is its smallest node that is a well-formed
-    CVE id; components without one map to NULL. One row per non-CVE node with the
-    component's size.
+    Ids are record ids and alias strings (trimmed); each record links to its aliases. The
+    canonical CVE of a component is its smallest well-formed CVE id, NULL without one.
     """
     records = osv_latest.select(F.trim("id").alias("src"), F.explode_outer("aliases").alias("alias"))
     edges = records.select("src", F.trim("alias").alias("dst")).where(F.col("dst").isNotNull() & (F.col("dst") != ""))
-    comps = connected_components(edges)
-    all_nodes = records.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    labelled = all_nodes.join(comps, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    is_cve = F.col("node").rlike(CVE_PATTERN)
-    per = labelled.groupBy("component").agg(
-        F.min(F.when(is_cve, F.col("node"))).alias("canonical_cve"),
+    nodes = records.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
+    labelled = (
+        nodes.join(connected_components(edges), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+        .withColumn("is_cve", F.col("node").rlike(CVE_PATTERN))
+    )
+    per_component = labelled.groupBy("component").agg(
+        F.min(F.when(F.col("is_cve"), F.col("node"))).alias("canonical_cve"),
         F.count(F.lit(1)).cast("bigint").alias("component_size"),
     )
-    return labelled.where(~is_cve).join(per, "component").select(
-        F.col("node").alias("vuln_id"), "canonical_cve", "component_size"
+    return labelled.join(per_component, "component").select(
+        F.col("node").alias("vuln_id"), "is_cve", "canonical_cve", "component_size"
     )
 
 
-def resolve_package_aliases(staged_corpus: DataFrame, landed_osv: DataFrame) -> DataFrame:
-    """Map corpus package names to OSV's (ecosystem, package) through a registry derived from OSV.
+def resolve_vulnerability_aliases(osv_latest: DataFrame) -> DataFrame:
+    """Every id that is no CVE with its component's canonical CVE and size."""
+    return alias_components(osv_latest).where(~F.col("is_cve")).drop("is_cve")
+
+
+def ecosystem_name(ecosystem: str) -> Column:
+    """An ecosystem without its release, such as ``Debian`` for ``Debian:12``."""
+    return F.trim(F.substring_index(ecosystem, ":", 1))
+
+
+def resolve_package_aliases(staged_corpus: DataFrame, registry: DataFrame) -> DataFrame:
+    """What each corpus package is called elsewhere: ``(package_name, ecosystem, ecosystem_package)``.
 
-    The registry pairs a corpus name with each OSV (ecosystem, name) whose trimmed,
-    lower-cased name is the same and which names at least one of the same CVEs.
-    ``shared_cves`` counts that evidence. Corpus names without a match keep NULLs.
+    ``registry`` is the maintained alias table. Names match by their trimmed, lower-cased
+    form, in which ``ecosystem_package`` is given; entries without an ecosystem or a package
+    are left out and repeated ones count once. A corpus package without an entry has NULLs.
     """
-    corpus = (
-        staged_corpus.where(~F.col("has_invalid_cve") & F.col("cve_id").isNotNull())
-        .select("package_name", "cve_id", F.lower(F.trim("package_name")).alias("_norm"))
-        .distinct()
-    )
-    registry = (
-        landed_osv.where(F.col("package_name").isNotNull() & F.col("cve_id").isNotNull())
-        .select(
-            F.upper(F.trim("cve_id")).alias("cve_id"),
-            F.lower(F.trim("package_name")).alias("_norm"),
-            F.col("ecosystem"),
-            F.col("package_name").alias("ecosystem_package"),
+    names = staged_corpus.select("package_name").distinct().withColumn("_name", F.lower(F.trim("package_name")))
+    entries = (
+        registry.select(
+            F.lower(F.trim("package_name")).alias("_name"),
+            ecosystem_name("ecosystem").alias("ecosystem"),
+            F.lower(F.trim("ecosystem_package")).alias("ecosystem_package"),
         )
+        .where((F.col("ecosystem") != "") & (F.col("ecosystem_package") != ""))
         .distinct()
     )
-    matched = corpus.join(registry, ["cve_id", "_norm"]).groupBy("package_name", "ecosystem", "ecosystem_package").agg(
-        F.count_distinct("cve_id").cast("bigint").alias("shared_cves")
+    return names.join(entries, "_name", "left").drop("_name")
+
+
+def resolve_osv_identities(landed_osv: DataFrame, vulnerabilities: DataFrame, packages: DataFrame) -> DataFrame:
+    """Staged OSV observations under the CVE ids and package names that the other feeds use.
+
+    An observation without a CVE takes the canonical CVE of its record's component in
+    ``vulnerabilities`` (see ``alias_components``) and is dropped if there is none. It then
+    goes to every corpus package that ``packages`` maps to its ecosystem and package, and
+    keeps its own name if there is none.
+    """
+    canonical = vulnerabilities.where(F.col("canonical_cve").isNotNull()).select(F.col("vuln_id").alias("_id"), "canonical_cve")
+    without = landed_osv.withColumn("_id", F.when(F.col("cve_id").isNull(), F.trim("osv_id")))
+    named = without.join(canonical, "_id", "left").withColumn("cve_id", F.coalesce("cve_id", "canonical_cve"))
+    ecosystems = landed_osv.select("asof_run", "observation_id", ecosystem_name("ecosystem").alias("ecosystem")).distinct()
+    aliases = packages.where(F.col("ecosystem").isNotNull()).select(
+        F.col("package_name").alias("_corpus_name"), "ecosystem", F.col("ecosystem_package").alias("package_name")
     )
-    names = corpus.select("package_name").distinct()
-    return names.join(matched, "package_name", "left").select(
-        "package_name", "ecosystem", "ecosystem_package", F.coalesce("shared_cves", F.lit(0)).cast("bigint").alias("shared_cves")
+    staged = stage_osv(named)
+    return (
+        staged.join(ecosystems, ["asof_run", "observation_id"], "left")
+        .join(aliases, ["ecosystem", "package_name"], "left")
+        .withColumn("package_name", F.coalesce("_corpus_name", "package_name"))
+        .select(staged.columns)
     )

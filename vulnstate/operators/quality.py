@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnstate.functions import CVE_PATTERN, real_days_between, whole_days_between
+from vulnstate.functions import CVE_PATTERN, is_valid_cve, real_days_between, whole_days_between
 
 KEY = "advisory_id"
 STALL_DAYS = 90
@@ -213,15 +213,16 @@ def summarize_rejects(rejects: DataFrame, examples: int = 3, width: int = 500) -
     return counts.join(sample, ["source", "reason"], "left").select("source", "reason", "failures", "examples")
 
 
-def staging_drops(staged_corpus: DataFrame, landed_osv: DataFrame) -> DataFrame:
+def staging_drops(landed_corpus: DataFrame, landed_osv: DataFrame) -> DataFrame:
     """Records dropped by staging: corpus rows with a malformed CVE id, OSV rows lacking CVE or package."""
-    run = [c for c in ("asof_run",) if c in staged_corpus.columns]
-    bad_cve = staged_corpus.where(F.col("has_invalid_cve")).select(
+    run = [c for c in ("asof_run",) if c in landed_corpus.columns]
+    named = F.trim("package_name") != ""
+    bad_cve = landed_corpus.where(named & F.col("cve_id").isNotNull() & ~is_valid_cve("cve_id")).select(
         *run,
         F.lit("corpus").alias("source"),
         F.lit("invalid cve id").alias("reason"),
-        F.col("observation_id").alias("locator"),
-        F.to_json(F.struct("observation_id", "package_name", "status", "fixed_version")).alias("record"),
+        F.concat_ws("/", F.col("fetch_id").cast("string"), "package_name", "cve_id").alias("locator"),
+        F.to_json(F.struct("package_name", "cve_id", F.col("raw_payload").alias("value"))).alias("record"),
     )
     osv_drop = landed_osv.where(F.col("cve_id").isNull() | F.col("package_name").isNull()).select(
         *run,

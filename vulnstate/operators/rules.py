@@ -8,6 +8,8 @@ deciding millions of advisories is a narrow, code-generated pass with no Python.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -148,10 +150,27 @@ def apply_rules(df: DataFrame, rules: list[Rule] | None = None, fallback: bool =
 
     Without ``fallback`` a row that no rule matches fails the job. With ``fallback`` a rule
     whose expressions cannot be resolved (for example a missing column) is skipped, and an
-    unmatched row gets the 'unknown' / 'ERROR' decision. Row-level failures such as bad
-    casts are avoided by writing predicates with ``try_*`` functions, which give NULL, and a
-    NULL predicate does not match.
+    unmatched row gets the 'unknown' / 'ERROR' decision. Expressions that fail on a row,
+    such as a cast of text that is no number, are then NULL, and a NULL predicate does not
+    match.
     """
+    with _null_on_error(df) if fallback else nullcontext():
+        return _apply_rules(df, rules, fallback, out)
+
+
+@contextmanager
+def _null_on_error(df: DataFrame) -> Iterator[None]:
+    """Expressions resolved inside give NULL where they would fail; Spark fixes this as it resolves them."""
+    conf, name = df.sparkSession.conf, "spark.sql.ansi.enabled"
+    before = conf.get(name)
+    conf.set(name, "false")
+    try:
+        yield
+    finally:
+        conf.set(name, before)
+
+
+def _apply_rules(df: DataFrame, rules: list[Rule] | None, fallback: bool, out: str) -> DataFrame:
     chain = sort_rules(rules if rules else library_rules())
     if fallback:
         chain = [r for r in chain if _usable(df, r)]

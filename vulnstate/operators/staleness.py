@@ -32,7 +32,7 @@ def source_times(plan) -> tuple[DataFrame, DataFrame]:
         "asof_run", "cve_id", "package_name", F.lit(SOURCE_OSV).alias("source_id"), "t"
     )
     override_fetch = plan.chosen(SOURCE_OVERRIDES).join(fetched, "fetch_id").select("asof_run", F.col("_fetched").alias("t"))
-    overrides = plan.staged_overrides.where(F.col("status").isNotNull()).join(F.broadcast(override_fetch), "asof_run").select(
+    overrides = plan.staged_overrides.join(F.broadcast(override_fetch), "asof_run").select(
         "asof_run", "cve_id", "package_name", F.lit(SOURCE_OVERRIDES).alias("source_id"),
         F.coalesce("source_updated_at", "t").alias("t"),
     )

@@ -201,7 +201,7 @@ class AdvisoryPlan:
         """Every failing record of each run: feed rejects plus rows dropped by staging."""
         from vulnstate.operators.quality import staging_drops
 
-        dropped = staging_drops(self.staged_corpus, self.landed_osv)
+        dropped = staging_drops(self.landed_corpus, self.landed_osv)
         return self.rejects.unionByName(dropped.select(*self.rejects.columns))
 
     # Source health of each planned run.

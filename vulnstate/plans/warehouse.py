@@ -34,7 +34,6 @@ applied one is refused.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +43,7 @@ from vulnstate.operators import history as hist
 from vulnstate.operators import metrics, quality, rollup
 from vulnstate.plans.feeds import AdvisoryPlan
 from vulnstate.schemas import SNAPSHOT_COLUMNS
-from vulnstate.session import checkpoint_dir
+from vulnstate.session import shared_folder
 from vulnstate.sources.landing import landings_after
 from vulnstate.sources.tables import FeedTables, RunInfo
 
@@ -88,23 +87,22 @@ class RunInterrupted(RuntimeError):
     """Raised on purpose after a chosen step, to exercise recovery of a half-done run."""
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for published and intermediate tables.
+def published_folder(spark: SparkSession) -> str:
+    """Where published tables live, the same for every session of a deployment.
 
-    That is ``spark.checkpoint.dir`` (or the context's checkpoint folder). Without one,
-    Spark's own table folder (``spark.sql.warehouse.dir``) is used and also made the
-    checkpoint folder, so ``DataFrame.checkpoint`` writes next to the tables.
+    ``spark.vulnstate.output.dir`` names the folder. Without it, published tables stand
+    in the folder that ``spark.checkpoint.dir`` names, beside and not in the folder that
+    Spark makes there for each session's checkpoints.
     """
-    d = checkpoint_dir(spark)
-    if not d:
-        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shared"
-        spark.sparkContext.setCheckpointDir(d + "/_checkpoints")
-    return d.rstrip("/")
+    named = spark.conf.get("spark.vulnstate.output.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return (named or shared_folder(spark).rstrip("/").rpartition("/")[0]).rstrip("/")
 
 
-def feeds_tag(sf_dir: str) -> str:
-    """A short stable name for a folder of feed tables."""
-    return hashlib.md5(os.path.abspath(sf_dir).encode("utf-8")).hexdigest()[:12]
+def feeds_tag(spark: SparkSession, sf_dir: str) -> str:
+    """A short stable name for a folder of feed tables, from wherever it is named."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(sf_dir)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hashlib.md5(system.makeQualified(path).toString().encode("utf-8")).hexdigest()[:12]
 
 
 class Warehouse:
@@ -117,8 +115,9 @@ class Warehouse:
 
     @classmethod
     def for_feeds(cls, spark: SparkSession, sf_dir: str, name: str = "main") -> "Warehouse":
-        """The warehouse of the feeds in ``sf_dir``, inside the shared folder."""
-        root = f"{shared_folder(spark)}/vulnstate/{feeds_tag(sf_dir)}/{name}"
+        """The warehouse of the feeds in ``sf_dir``, inside the folder of published tables."""
+        shared_folder(spark)
+        root = f"{published_folder(spark)}/vulnstate/{feeds_tag(spark, sf_dir)}/{name}"
         return cls(FeedTables(spark, sf_dir), root)
 
     # File-system helpers (driver-side metadata only; no data passes through the driver).
@@ -141,9 +140,9 @@ class Warehouse:
         writer = df.write.mode("overwrite")
         if fmt == "json":
             writer.option("ignoreNullFields", "false").json(target)
-            return self.spark.read.json(target)
+            return self.spark.read.schema(df.schema).json(target)
         writer.parquet(target)
-        return self.spark.read.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
 
     def read(self, rel: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read
@@ -179,8 +178,21 @@ class Warehouse:
         return sorted(done)
 
     # Reading published state.
+    # A source can fail in any run and leave a table without files, so stored tables are
+    # read with the schema that a run's plan declares for them.
     def current(self, run_no: int) -> DataFrame:
-        return self.read(f"current/run_no={run_no}")
+        return self.read(f"current/run_no={run_no}", self._declared(run_no).current.drop("asof_run").schema)
+
+    def _declared(self, run_no: int) -> AdvisoryPlan:
+        return AdvisoryPlan(self.tables, [self.tables.run(run_no)])
+
+    def _feed_state(self, source: str, run_no: int) -> DataFrame:
+        schema = self._declared(run_no).feed_state(source).drop("asof_run").schema
+        return self.read(f"feed_state/{source}/run_no={run_no}", schema)
+
+    def _landings(self, run_no: int) -> DataFrame:
+        declared = self._declared(run_no).landings.drop("asof_run").withColumnRenamed("run_no", "fetch_run_no")
+        return self.read(f"landings/run_no={run_no}", declared.schema).withColumnRenamed("fetch_run_no", "run_no")
 
     def history_after(self, run_no: int) -> DataFrame:
         """Snapshot rows of the history right after ``run_no``: closed versions and the open ones."""
@@ -232,17 +244,17 @@ class Warehouse:
         # before, when it is stored, instead of re-reading every landing ever made.
         states = {}
         given = {}
-        if prev is not None:
+        if prev is not None and self._nothing_late(prev.run_no):
             for source in ("nvd", "osv"):
                 rel = f"feed_state/{source}/run_no={prev.run_no}"
                 if self.committed(rel):
-                    states[source] = self.read(rel)
+                    states[source] = self._feed_state(source, prev.run_no)
             # Corpus shards and the override file: the previous choice plus the run's own
             # usable fetches, so only this run's bodies are parsed to be validated.
             if self.committed(f"landings/run_no={prev.run_no}"):
                 corpus_ids = self.tables.fetch_ids("corpus", run_no)
                 given["landings"] = landings_after(
-                    self.read(f"landings/run_no={prev.run_no}").withColumnRenamed("fetch_run_no", "run_no"),
+                    self._landings(prev.run_no),
                     self.tables.fetch_log,
                     self.tables.corpus_docs,
                     run_no,
@@ -250,6 +262,7 @@ class Warehouse:
                 )
         plan = AdvisoryPlan(self.tables, [run], feed_states=states, given=given, **kw)
         # Stored with the chosen fetch's run as ``fetch_run_no``: ``run_no`` names the folders.
+        self._note_fetches([run_no])
         chosen = self.write(
             plan.landings.drop("asof_run").withColumnRenamed("run_no", "fetch_run_no"), f"landings/run_no={run_no}"
         ).withColumnRenamed("fetch_run_no", "run_no")
@@ -312,11 +325,28 @@ class Warehouse:
         self.write(record.drop("asof_run"), f"runs/run_no={run_no}")
         return current
 
+    def _fetches_until(self, run_no: int) -> int:
+        return self.tables.fetch_log.where(F.col("run_no") <= run_no).count()
+
+    def _note_fetches(self, run_nos: list[int]) -> None:
+        """Remember how many fetches had landed for each run and those before it."""
+        for n in run_nos:
+            self.write(self.spark.createDataFrame([(self._fetches_until(n),)], "fetches long"), f"fetches/run_no={n}")
+
+    def _nothing_late(self, run_no: int) -> bool:
+        """Whether no fetch of a run up to ``run_no`` landed after that run was applied.
+
+        The fetch log only grows, so its length tells. If something came late, the next
+        run merges all landings instead of its own into the stored state.
+        """
+        rel = f"fetches/run_no={run_no}"
+        return self.committed(rel) and self.read(rel).first()["fetches"] == self._fetches_until(run_no)
+
     def _stored_latest(self, source: str, run: RunInfo) -> DataFrame:
         """The run's merged NVD or OSV records read back, with the derived merge columns."""
         from vulnstate.sources import nvd, osv
 
-        stored = self.read(f"feed_state/{source}/run_no={run.run_no}")
+        stored = self._feed_state(source, run.run_no)
         runs = self.spark.createDataFrame([(run.run_no,)], "asof_run int")
         if source == "nvd":
             return nvd.merge_nvd_landings(stored, runs, run.run_no)
@@ -387,6 +417,7 @@ class Warehouse:
             schema = T.StructType([f for f in by_run.schema.fields if f.name != "run_no"])
             return self.read_runs(rel, nos, schema).withColumnRenamed("run_no", "asof_run")
 
+        self._note_fetches(nos[-1:])
         for source in ("nvd", "osv"):
             write_by_run(plan.feed_state(source), f"feed_state/{source}")
         write_by_run(plan.landings.withColumnRenamed("run_no", "fetch_run_no"), "landings")

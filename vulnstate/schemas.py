@@ -139,6 +139,14 @@ NVD_CVE_TYPE = T.StructType(
 # Landed feed tables, as declared. Reading with these schemas never infers types, and a
 # column missing from older files comes back as a typed NULL.
 TABLE_SCHEMAS = {
+    "package_aliases": T.StructType(
+        [
+            T.StructField("alias_id", T.LongType()),
+            T.StructField("package_name", T.StringType()),
+            T.StructField("ecosystem", T.StringType()),
+            T.StructField("ecosystem_package", T.StringType()),
+        ]
+    ),
     "feed_runs": T.StructType(
         [
             T.StructField("run_no", T.IntegerType()),

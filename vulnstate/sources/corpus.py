@@ -17,9 +17,24 @@ from vulnstate.schemas import SOURCE_CORPUS
 MAP_OF_TEXT = "map<string,string>"
 
 
+#: Put before text values that begin like an object, so that they don't read as one.
+TEXT_MARK = "\x02"
+
+
 def body_is_object(body) -> "F.Column":
-    """True when a corpus body parses as one JSON object."""
-    return F.from_json(body, MAP_OF_TEXT).isNotNull()
+    """True when a corpus body is exactly one JSON object, with nothing after it."""
+    inside = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{MAP_OF_TEXT}>")
+    return F.coalesce((F.size(inside) == 1) & F.get(inside, F.lit(0)).isNotNull(), F.lit(False))
+
+
+def mark_text_values(body) -> "F.Column":
+    """``body`` with a mark in text values such as ``"{...}"``, which Spark's reader gives like objects."""
+    return F.regexp_replace(body, r'(:\s*")(\s*\{)', r"$1\\u0002$2")
+
+
+def unmarked(value) -> "F.Column":
+    """A value as it was in the body."""
+    return F.replace(F.replace(value, F.lit(TEXT_MARK), F.lit("")), F.lit(r"\u0002"), F.lit(""))
 
 
 def flatten_bodies(bodies: DataFrame) -> DataFrame:
@@ -38,7 +53,7 @@ def flatten_bodies(bodies: DataFrame) -> DataFrame:
         "fetch_id",
         "shard_no",
         "fetched_at",
-        F.posexplode(F.from_json("body", MAP_OF_TEXT)).alias("pkg_pos", "package", "package_value"),
+        F.posexplode(F.from_json(mark_text_values("body"), MAP_OF_TEXT)).alias("pkg_pos", "package", "package_value"),
     ).withColumn("package_map", F.from_json("package_value", MAP_OF_TEXT))
     return packages.select(
         "fetch_id",
@@ -76,7 +91,7 @@ def corpus_observations(flat: DataFrame) -> DataFrame:
             F.when(has_version, F.lit(True)).alias("fix_available"),
             "fixed_version",
             F.col("fetched_at").alias("observed_at"),
-            F.col("cve_value").alias("raw_payload"),
+            unmarked("cve_value").alias("raw_payload"),
             "fetch_id",
             "shard_no",
             "pkg_pos",
@@ -86,7 +101,7 @@ def corpus_observations(flat: DataFrame) -> DataFrame:
 
 
 def land_corpus(corpus_docs: DataFrame, chosen: DataFrame, runs: DataFrame) -> DataFrame:
-    """The corpus raw table of every run in ``runs``.
+    """The corpus raw table of every run in ``runs``, with the fetch each row came from.
 
     ``chosen`` maps ``(asof_run, fetch_id)`` to the shards in force (last good landing).
     Each chosen body is parsed once, even when several runs use it. A repeated
@@ -112,6 +127,7 @@ def land_corpus(corpus_docs: DataFrame, chosen: DataFrame, runs: DataFrame) -> D
             "observed_at",
             "raw_payload",
             "run_id",
+            "fetch_id",
         )
     )
 
@@ -125,7 +141,7 @@ def corpus_rejects(corpus_docs: DataFrame, own_fetches: DataFrame, chosen: DataF
     ``CVE-`` are reported.
     """
     own = corpus_docs.join(own_fetches.select("asof_run", "fetch_id"), "fetch_id")
-    unparseable = own.where(F.from_json("body", MAP_OF_TEXT).isNull()).select(
+    unparseable = own.where(~body_is_object(F.col("body"))).select(
         "asof_run",
         F.lit("unparseable body").alias("reason"),
         F.col("fetch_id").cast("string").alias("locator"),
@@ -140,7 +156,7 @@ def corpus_rejects(corpus_docs: DataFrame, own_fetches: DataFrame, chosen: DataF
             "fetch_id",
             F.lit("package value not object").alias("reason"),
             F.concat_ws("/", F.col("fetch_id").cast("string"), "package").alias("locator"),
-            F.to_json(F.struct("package", F.col("package_value").alias("value"))).alias("record"),
+            F.to_json(F.struct("package", unmarked("package_value").alias("value"))).alias("record"),
         )
     )
     bad_key = (
@@ -149,7 +165,7 @@ def corpus_rejects(corpus_docs: DataFrame, own_fetches: DataFrame, chosen: DataF
             "fetch_id",
             F.lit("cve key not CVE-").alias("reason"),
             F.concat_ws("/", F.col("fetch_id").cast("string"), "package", "cve_key").alias("locator"),
-            F.to_json(F.struct("package", "cve_key", F.col("cve_value").alias("value"))).alias("record"),
+            F.to_json(F.struct("package", "cve_key", unmarked("cve_value").alias("value"))).alias("record"),
         )
     )
     in_force = not_object.unionByName(bad_key).join(chosen, "fetch_id").drop("fetch_id")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnstate.schemas import SOURCE_CORPUS, SOURCE_OVERRIDES
+from vulnstate.sources.corpus import body_is_object
 
 
 def latest_as_of(
@@ -63,11 +64,6 @@ def fetches(fetch_log: DataFrame, source: str) -> DataFrame:
     )
 
 
-def corpus_body_is_object(body: Column) -> Column:
-    """True when a corpus body parses as one JSON object."""
-    return F.from_json(body, "map<string,string>").isNotNull()
-
-
 def usable_landings(fetch_log: DataFrame, corpus_docs: DataFrame) -> DataFrame:
     """Fetches whose payload can be used: ``(source, shard_no, fetch_id, fetch_run_no)``.
 
@@ -79,7 +75,7 @@ def usable_landings(fetch_log: DataFrame, corpus_docs: DataFrame) -> DataFrame:
         fetches(fetch_log, SOURCE_CORPUS)
         .where(F.col("status") == "ok")
         .join(
-            corpus_docs.where(corpus_body_is_object(F.col("body"))).select("fetch_id"),
+            corpus_docs.where(body_is_object(F.col("body"))).select("fetch_id"),
             "fetch_id",
             "left_semi",
         )

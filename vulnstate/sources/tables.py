@@ -67,6 +67,10 @@ class FeedTables:
     def distro_notices(self) -> DataFrame:
         return self.table("distro_notices")
 
+    @property
+    def package_aliases(self) -> DataFrame:
+        return self.table("package_aliases")
+
     @property
     def audit_probes(self) -> DataFrame:
         return self.table("audit_probes")

@@ -588,7 +588,7 @@ source_times_pkg AS (
     UNION ALL
     SELECT s.cve_id, s.package_name, 'overrides', f.started_at::TIMESTAMP
     FROM stage_overrides s, override_chosen c JOIN fetch_log f ON f.fetch_id = c.fetch_id
-    WHERE s.status IS NOT NULL AND s.package_name IS NOT NULL
+    WHERE s.package_name IS NOT NULL
 ),
 source_times_cve AS (
     SELECT s.cve_id, 'nvd' AS source_id, coalesce(n.last_modified, f.started_at::TIMESTAMP) AS t
@@ -596,7 +596,7 @@ source_times_cve AS (
     UNION ALL
     SELECT s.cve_id, 'overrides', f.started_at::TIMESTAMP
     FROM stage_overrides s, override_chosen c JOIN fetch_log f ON f.fetch_id = c.fetch_id
-    WHERE s.status IS NOT NULL AND s.package_name IS NULL
+    WHERE s.package_name IS NULL
 ),
 advisory_source_times AS (
     SELECT k.advisory_id, p.source_id, p.t FROM advisory_keys k

@@ -2,11 +2,10 @@
 
 The landing log (``fetch_log``) is read as a stream: every fetch attempt of a source unit
 arrives as a row, tagged with the run it belongs to. Each micro-batch applies, in run
-order, every run that has arrivals in it and is not yet applied, exactly as the batch
-run does, so the history stays current. Progress lives in two places that agree: the
+order, every run that has arrivals in it, exactly as the batch run does, so the history stays current. Progress lives in two places that agree: the
 stream's checkpoint (which landing files were consumed) and the warehouse's run records
 (which runs were applied). A restart therefore neither skips a run (its arrivals are
-re-read until the run record is written) nor repeats one (applied runs are skipped).
+re-read until the run record is written) nor repeats one (consumed arrivals don't return).
 
 No watermark is used: any advisory may change at any time, and late NVD or OSV versions
 are resolved by the as-of merges when the run is applied, not by event time.
@@ -21,7 +20,10 @@ from vulnstate.schemas import TABLE_SCHEMAS
 
 
 def apply_arrivals(wh: Warehouse, batch: DataFrame) -> list[int]:
-    """Apply the runs that have arrivals in ``batch`` and are newer than the applied ones.
+    """Apply the runs that have arrivals in ``batch``, in order.
+
+    What arrives for a run already applied is not lost: the newest run is applied again,
+    which merges it and replaces only that run's own outputs.
 
     The distinct run numbers of a batch are bounded by the run calendar, so reading
     them on the driver is cheap; the runs themselves are applied by Spark jobs.
@@ -29,13 +31,10 @@ def apply_arrivals(wh: Warehouse, batch: DataFrame) -> list[int]:
     arrived = sorted(r["run_no"] for r in batch.select("run_no").distinct().collect())
     applied = wh.applied_runs()
     newest = max(applied) if applied else 0
-    done = []
-    for run_no in arrived:
-        if run_no > newest:
-            wh.apply_run(run_no)
-            newest = run_no
-            done.append(run_no)
-    return done
+    due = sorted({max(run_no, newest) for run_no in arrived})
+    for run_no in due:
+        wh.apply_run(run_no)
+    return due
 
 
 def start_stream(wh: Warehouse, landing_log: str | None = None, checkpoint: str | None = None):
