@@ -145,5 +145,5 @@ def test_rendered_explanations(spark):
     assert got["e"].endswith("Reason: r. Updated: unknown date.")
     custom = render_explanations(df, {"AWAITING_FIX": "  Waiting on {nobody}  "}).collect()
     text = {r["advisory_id"]: r["explanation"] for r in custom}
-    assert text["b"] == "Advisory classified as pending_upstream. Reason: AWAITING_FIX."
+    assert text["b"] == "State pending_upstream by reason code AWAITING_FIX."
     assert text["a"] == ""
