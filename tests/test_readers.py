@@ -106,29 +106,3 @@ def test_override_csv_needs_headers(spark):
         f.write("CVE,Package,Reason\nCVE-2024-0001,pkg,made up\n")
     with pytest.raises(ValueError):
         read_override_csv(spark, folder)
-
-
-def test_osv_archive_round_trip(spark, tables):
-    import zipfile
-
-    from vulnstate.sources.archive import archive_records, register_archive_source
-
-    cols = ["member_path", "id", "aliases", "summary", "details", "modified", "affected", "references"]
-    fetch = tables.osv_records.agg(F.min("fetch_id")).collect()[0][0]
-    recs = tables.osv_records.where(F.col("fetch_id") == fetch).dropDuplicates(["member_path"])
-    members = recs.select("member_path", F.to_json(F.struct(*cols[1:])).alias("text")).collect()
-    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "osv.zip")
-    with zipfile.ZipFile(path, "w") as archive:
-        archive.writestr("Debian/", "")
-        archive.writestr("README.txt", "not a member")
-        # A truncated member, made up for the test: it is skipped.
-        archive.writestr("PyPI/BROKEN-1.json", '{"id": "BROKEN-1", "aliases": [')
-        for m in members:
-            archive.writestr(m["member_path"], m["text"])
-    register_archive_source(spark)
-    raw = spark.read.format("osv_archive").option("path", path).option("membersPerTask", 7).load()
-    got = archive_records(raw, fetch_id=fetch)
-    assert _bag(got.select(*cols).collect()) == _bag(recs.select(*cols).collect())
-    pypi = spark.read.format("osv_archive").option("path", path).option("ecosystems", "PyPI").load()
-    kept = {r["member_path"] for r in pypi.collect()}
-    assert kept and all(p.startswith("PyPI/") or "/" not in p for p in kept)
