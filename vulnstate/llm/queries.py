@@ -17,10 +17,11 @@ from vulnstate.llm import (
     url_rules,
     warc,
 )
-from vulnstate.llm.staging import new_folder
+from vulnstate.llm.staging import limit_batches, new_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

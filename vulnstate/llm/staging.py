@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from vulnstate.session import shared_folder
 
@@ -23,3 +23,14 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     path = new_folder(df, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand Python workers at most ``rows`` rows at once, or fewer if the session says so.
+
+    Spark's default of 10,000 suits short rows; that many whole documents fill a worker's
+    memory. The setting holds for the session and changes no result.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
