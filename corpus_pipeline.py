@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnstate.llm import decontaminate, line_dedup, packing, quality_cascade, simhash
-from vulnstate.llm.staging import stage
+from vulnstate.llm.staging import limit_batches, stage
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,6 +21,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one holds; those left without words go."""
+    limit_batches(spark)
     cut = line_dedup.remove_repeated_passages(docs)
     emptied = (F.col("lines_removed") > 0) & ~F.col("text").rlike(r"[^ \t-\r]")
     return cut.where(~F.coalesce(emptied, F.lit(False))).drop("lines_removed")
@@ -28,16 +29,19 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group."""
+    limit_batches(spark)
     return simhash.keep_one_of_each_group(docs)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the benchmark's items."""
+    limit_batches(spark)
     return decontaminate.remove_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' pieces and their places in training sequences."""
+    limit_batches(spark)
     return packing.pack(docs)
 
 
