@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -256,8 +255,3 @@ def remove_benchmark_passages(
     )
     kept = hit.where(F.col("_share") <= max_coverage)
     return kept.select(*(cut(F.col(text), "hits.spans").alias(c) if c == text else F.col(c) for c in docs.columns))
-
-
-def items_digest(items: Sequence[int]) -> str:
-    """The digest that ``contamination_report`` gives for these item ids."""
-    return hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest()
