@@ -548,7 +548,7 @@ def resume_interrupted_run(
     """Stop run N after a step, run it again (twice), and return the history after it.
 
     Uses its own warehouse so the main one is untouched. Re-applying an older run is
-    refused; re-applying the newest run overwrites only its own outputs.
+    refused; re-applying the newest run renews only its own outputs.
     """
     wh = _warehouse(spark, sf_dir, "resume")
     cal = wh.calendar(wh.tables.run(run_no).run_no)
@@ -704,7 +704,7 @@ def export_current_json(spark: SparkSession, sf_dir: str, run_no: int | None = N
     run = t.run(run_no)
     plan = AdvisoryPlan(t, [run])
     current = wh.write(_one(plan.current), f"current/run_no={run.run_no}")
-    wh.export(current.select(F.lit(run.run_no).alias("asof_run"), "*"), run.run_no)
+    wh.export(current.select(F.lit(run.run_no).alias("asof_run"), "*"), [run.run_no])
     return wh.exported(run.run_no)[0]
 
 
@@ -725,7 +725,7 @@ def incremental_redecide(spark: SparkSession, sf_dir: str, run_no: int | None =
     applied = wh.applied_runs()
     if not applied or max(applied) < prev.run_no:
         wh.ensure_through(prev.run_no)
-    return incremental.redecide(t, prev, run, wh.current(prev.run_no))
+    return incremental.redecide(wh.plan_as_landed(prev), wh.plan_after(prev, run), wh.current(prev.run_no))
 
 
 def agreement_confidence(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
@@ -766,7 +766,7 @@ def identity_resolved_advisories(spark: SparkSession, sf_dir: str, run_no: int |
 
 
 def stream_advisory_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Consume the landing log as a stream, apply each arriving run once, return the history."""
+    """Consume the landed feeds as streams, apply each arriving run once, return the history."""
     from vulnstate.streaming.updates import run_stream
 
     wh = _warehouse(spark, sf_dir, "stream")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from vulnstate.plans.feeds import AdvisoryPlan
 from vulnstate.schemas import CURRENT_COLUMNS, SOURCE_NVD
-from vulnstate.sources.tables import FeedTables, RunInfo
 
 FINGERPRINT_COLUMNS = [
     "source_id",
@@ -24,7 +23,7 @@ FINGERPRINT_COLUMNS = [
 
 
 def _fingerprints(obs: DataFrame, keys: list[str], rows: DataFrame) -> DataFrame:
-    """One sorted list of an key's observation values per run (a key has only a few)."""
+    """One sorted list of a key's observation values per run (a key has only a few)."""
     return rows.groupBy("asof_run", *keys).agg(
         F.sort_array(F.collect_list(F.struct(*FINGERPRINT_COLUMNS))).alias("fp")
     )
@@ -37,19 +36,19 @@ def _changed(fp: DataFrame, keys: list[str], prev: int, run: int) -> DataFrame:
     return a.join(b, keys, "full_outer").where(~F.col("_a").eqNullSafe(F.col("_b"))).select(*keys)
 
 
-def redecide(tables: FeedTables, prev: RunInfo, run: RunInfo, prev_current: DataFrame) -> DataFrame:
-    """Run ``run``'s current advisories, deciding only candidates afresh.
+def redecide(before: AdvisoryPlan, after: AdvisoryPlan, prev_current: DataFrame) -> DataFrame:
+    """The current advisories of the run that ``after`` plans, deciding only candidates afresh.
 
     Candidates are advisories whose package-level observations changed, whose CVE's NVD
-    record or CVE-wide override changed, that were non-final in ``prev``, or that are new.
+    record or CVE-wide override changed, that were non-final in the run before, or that are new.
     Everything else is carried over from ``prev_current`` with the new run's time and id;
     advisories gone from the feeds are simply absent. The result equals a full decision
-    of ``run``, because an advisory's decision depends only on those observations.
+    of the run, because an advisory's decision depends only on those observations.
     """
-    plan = AdvisoryPlan(tables, [prev, run])
-    # Both runs' observations feed three comparisons; checkpointing them to the shared
-    # folder computes them once and keeps the later plans short.
-    obs = plan.observations.checkpoint()
+    prev, run = before.single, after.single
+    # The observations feed three comparisons; checkpointing them to the shared folder
+    # computes them once and keeps the later plans short.
+    obs = before.observations.unionByName(after.observations).checkpoint()
     pkg_rows = obs.where(F.col("package_name").isNotNull() & F.col("cve_id").isNotNull())
     cve_rows = obs.where(
         F.col("cve_id").isNotNull() & ((F.col("source_id") == SOURCE_NVD) | F.col("package_name").isNull())
@@ -70,7 +69,7 @@ def redecide(tables: FeedTables, prev: RunInfo, run: RunInfo, prev_current: Data
     cand_obs = run_obs.join(candidates, ["cve_id", "package_name"], "left_semi").unionByName(
         run_obs.where(F.col("package_name").isNull()).join(candidates.select("cve_id").distinct(), "cve_id", "left_semi")
     )
-    fresh = AdvisoryPlan(tables, [run], given={"observations": cand_obs}).current.drop("asof_run")
+    fresh = AdvisoryPlan(after.tables, [run], given={"observations": cand_obs}).current.drop("asof_run")
 
     carried = (
         prev_current.join(now_keys, ["cve_id", "package_name"], "left_semi")

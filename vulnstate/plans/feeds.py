@@ -41,6 +41,7 @@ class AdvisoryPlan:
         self.tables = tables
         self.run_infos = sorted(runs, key=lambda r: r.run_no)
         self.last_run = self.run_infos[-1].run_no
+        self.span = (self.run_infos[0].run_no, self.last_run)
         self.team = team
         self.normalize_case = normalize_case
         # Raw tables already written for these runs (keyed 'corpus', 'overrides', 'nvd',
@@ -87,7 +88,7 @@ class AdvisoryPlan:
     # Which landed data is in force.
     @cached_property
     def landings(self) -> DataFrame:
-        return last_good_landings(self.tables.fetch_log, self.tables.corpus_docs, self.runs, self.last_run)
+        return last_good_landings(self.tables.fetch_log, self.tables.corpus_docs, self.runs, self.span)
 
     def chosen(self, source: str) -> DataFrame:
         return self.landings.where(F.col("source") == source).select("asof_run", "fetch_id", "shard_no")
@@ -113,12 +114,12 @@ class AdvisoryPlan:
     @cached_property
     def nvd_latest(self) -> DataFrame:
         landings = self._landings(SOURCE_NVD, self.tables.nvd_records, nvd.nvd_with_runs)
-        return nvd.merge_nvd_landings(landings, self.runs, self.last_run)
+        return nvd.merge_nvd_landings(landings, self.runs, self.span)
 
     @cached_property
     def osv_latest(self) -> DataFrame:
         landings = self._landings(SOURCE_OSV, self.tables.osv_records, osv.osv_with_runs)
-        return osv.merge_osv_landings(landings, self.runs, self.last_run)
+        return osv.merge_osv_landings(landings, self.runs, self.span)
 
     def feed_state(self, source: str) -> DataFrame:
         """The merged NVD or OSV records of each planned run, as stored for the next run."""

@@ -1,7 +1,6 @@
 """Applying scheduled runs to a folder of published tables, and reading them back.
 
-Every output of a run lives in a folder of its own, so a retry of run N overwrites only
-run N's files and never touches what earlier runs wrote::
+Every output of a run lives in a folder of its own::
 
     <root>/raw/<source>/run_no=N   landed observations, stamped with the run id
     <root>/feed_state/<nvd|osv>/run_no=N   merged NVD / OSV records as of run N
@@ -19,14 +18,16 @@ run N's files and never touches what earlier runs wrote::
 A run writes only what it changes: a row for each version it opens (end still open) and
 a closing row for each version it closes (with its end). The history after run N is the
 closing rows of runs up to N plus the opening rows of runs up to N that no such run
-closed, so storage grows with changes, not with runs times advisories, and nothing is
-ever rewritten in place (plain Parquet has no MERGE, and overwriting a path that a plan
-still reads would delete its input). Each step reads the
+closed, so storage grows with changes, not with runs times advisories.
+
+Nothing is ever replaced or deleted: each write of such a folder adds ``attempt=1``,
+``attempt=2`` and so on, and readers take the newest complete one. A table that someone
+still reads stays whole, and a write that was cut off is never seen. Each step reads the
 previous step's written table, which also cuts lineage: a lost executor recomputes from
 the last written table, not from the raw feeds.
 
 Runs must be applied in calendar order. Re-applying the newest run recomputes it from
-the history after the run before and overwrites only its own folders, so a run that
+the history after the run before and adds attempts to its own folders only, so a run that
 stopped part-way is finished by simply running it again; a run older than the newest
 applied one is refused.
 """
@@ -129,37 +130,66 @@ class Warehouse:
         jpath = jvm.org.apache.hadoop.fs.Path(p)
         return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
+    def _attempts(self, rel: str, complete: bool = True) -> dict[str, int]:
+        """The newest attempt in each folder that the pattern ``rel`` matches, by the folder's name.
+
+        A complete one holds ``_SUCCESS``, which is written last.
+        """
+        fs, pattern = self._fs(self.path(rel, "attempt=*", *(["_SUCCESS"] if complete else [])))
+        newest: dict[str, int] = {}
+        for status in fs.globStatus(pattern) or []:
+            attempt = status.getPath().getParent() if complete else status.getPath()
+            folder = attempt.getParent().getName()
+            newest[folder] = max(newest.get(folder, 0), int(attempt.getName().split("=", 1)[1]))
+        return newest
+
+    def _next_attempt(self, rel: str) -> int:
+        return max(self._attempts(rel, complete=False).values(), default=0) + 1
+
     def committed(self, rel: str) -> bool:
-        """Whether a table was completely written (Spark leaves ``_SUCCESS`` last)."""
-        fs, jpath = self._fs(self.path(rel, "_SUCCESS"))
-        return fs.exists(jpath)
+        """Whether a table was completely written."""
+        return bool(self._attempts(rel))
+
+    def newest(self, rel: str) -> str:
+        """The folder of the newest complete attempt to write the table at ``rel``."""
+        attempts = self._attempts(rel)
+        if not attempts:
+            raise ValueError(f"{self.path(rel)} was never written")
+        return self.path(rel, f"attempt={max(attempts.values())}")
 
     def write(self, df: DataFrame, rel: str, fmt: str = "parquet") -> DataFrame:
-        """Overwrite the table at ``rel`` with ``df`` and return it read back."""
-        target = self.path(rel)
-        writer = df.write.mode("overwrite")
-        if fmt == "json":
-            writer.option("ignoreNullFields", "false").json(target)
-            return self.spark.read.schema(df.schema).json(target)
-        writer.parquet(target)
-        return self.spark.read.schema(df.schema).parquet(target)
+        """Write ``df`` as the newest attempt of the table at ``rel`` and return it read back."""
+        target = self.path(rel, f"attempt={self._next_attempt(rel)}")
+        df.write.format(fmt).option("ignoreNullFields", "false").save(target)
+        return self.spark.read.schema(df.schema).format(fmt).load(target)
+
+    def write_runs(self, df: DataFrame, rel: str, run_nos: list[int], fmt: str = "parquet") -> None:
+        """Write the per-run table ``rel`` of several runs at once; ``df`` has a ``run_no`` column.
+
+        Spark marks only the root folder of a partitioned write as complete, so each run's
+        folder is marked here, also where a run has no rows.
+        """
+        attempt = self._next_attempt(f"{rel}/run_no=*")
+        writer = df.withColumn("attempt", F.lit(attempt)).write.format(fmt).option("ignoreNullFields", "false")
+        writer.mode("append").partitionBy("run_no", "attempt").save(self.path(rel))
+        for n in run_nos:
+            fs, jpath = self._fs(self.path(rel, f"run_no={n}", f"attempt={attempt}", "_SUCCESS"))
+            fs.create(jpath, False).close()
 
     def read(self, rel: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(rel))
+        return reader.parquet(self.newest(rel))
 
-    def read_runs(self, rel: str, run_nos: list[int], schema: T.StructType | None = None) -> DataFrame:
-        """Rows of the per-run table ``rel`` for the given runs, with a ``run_no`` column.
-
-        The folder is read whole and pruned by the ``run_no`` partition filter, so a run
-        that wrote no rows (and so no partition folder) simply contributes nothing.
-        """
-        reader = self.spark.read
+    def read_runs(self, rel: str, run_nos: list[int], schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
+        """Rows of the per-run table ``rel`` for the given runs, with a ``run_no`` column."""
+        written = self._attempts(f"{rel}/run_no=*")
+        folders = [self.path(rel, f"run_no={n}", f"attempt={written[f'run_no={n}']}") for n in run_nos if f"run_no={n}" in written]
+        reader = self.spark.read.format(fmt).option("basePath", self.path(rel))
         if schema is not None:
             reader = reader.schema(T.StructType([*schema.fields, T.StructField("run_no", T.IntegerType())]))
-        return reader.parquet(self.path(rel)).where(F.col("run_no").isin(*run_nos))
+        return reader.load(folders).drop("attempt")
 
     # Calendar and progress.
     def calendar(self, upto: int | None = None) -> list[RunInfo]:
@@ -167,15 +197,7 @@ class Warehouse:
 
     def applied_runs(self) -> list[int]:
         """Runs whose run record was written (the last step of a run)."""
-        fs, jpath = self._fs(self.path("runs"))
-        if not fs.exists(jpath):
-            return []
-        done = []
-        for status in fs.listStatus(jpath):
-            name = status.getPath().getName()
-            if name.startswith("run_no=") and self.committed(f"runs/{name}"):
-                done.append(int(name.split("=", 1)[1]))
-        return sorted(done)
+        return sorted(int(folder.split("=", 1)[1]) for folder in self._attempts("runs/run_no=*"))
 
     # Reading published state.
     # A source can fail in any run and leave a table without files, so stored tables are
@@ -219,13 +241,17 @@ class Warehouse:
                 self.apply_run(r.run_no)
         return last
 
-    def apply_run(self, run_no: int, stop_after: str | None = None, team: str | None = None) -> DataFrame:
+    def apply_run(
+        self, run_no: int, stop_after: str | None = None, team: str | None = None, merge_all: bool = False
+    ) -> DataFrame:
         """Apply one scheduled run and return its current advisories.
 
         Steps, each writing its own folder: land the four feeds and the quarantine; decide
         and write the current advisories and the per-CVE roll-up; fold them into the
         history; run the checks; write source health, the JSON export and, last, the run
         record. ``stop_after`` names a step after which to stop (to exercise recovery).
+        With ``merge_all`` the feeds are merged from all landings, not from what the run
+        before stored, which takes in records that reached an earlier run late.
         """
         cal = self.calendar()
         pos = [i for i, r in enumerate(cal) if r.run_no == run_no]
@@ -240,27 +266,8 @@ class Warehouse:
             self.ensure_through(prev.run_no)
         kw = {"team": team} if team else {}
 
-        # 1. Landing. NVD and OSV merge the run's own landings into the state of the run
-        # before, when it is stored, instead of re-reading every landing ever made.
-        states = {}
-        given = {}
-        if prev is not None and self._nothing_late(prev.run_no):
-            for source in ("nvd", "osv"):
-                rel = f"feed_state/{source}/run_no={prev.run_no}"
-                if self.committed(rel):
-                    states[source] = self._feed_state(source, prev.run_no)
-            # Corpus shards and the override file: the previous choice plus the run's own
-            # usable fetches, so only this run's bodies are parsed to be validated.
-            if self.committed(f"landings/run_no={prev.run_no}"):
-                corpus_ids = self.tables.fetch_ids("corpus", run_no)
-                given["landings"] = landings_after(
-                    self._landings(prev.run_no),
-                    self.tables.fetch_log,
-                    self.tables.corpus_docs,
-                    run_no,
-                    corpus_ids,
-                )
-        plan = AdvisoryPlan(self.tables, [run], feed_states=states, given=given, **kw)
+        # 1. Landing.
+        plan = AdvisoryPlan(self.tables, [run], **kw) if prev is None or merge_all else self.plan_after(prev, run, **kw)
         # Stored with the chosen fetch's run as ``fetch_run_no``: ``run_no`` names the folders.
         self._note_fetches([run_no])
         chosen = self.write(
@@ -315,7 +322,7 @@ class Warehouse:
         # 5. Source health, export and the run record (last: it marks the run as applied).
         health = self.write(plan.source_health.drop("asof_run"), f"health/run_no={run_no}")
         by_run = F.lit(run_no).alias("asof_run")
-        self.export(current.select(by_run, "*"), run_no)
+        self.export(current.select(by_run, "*"), [run_no])
         calendar = self.spark.createDataFrame([(run_no, run.run_id)], "asof_run int, run_id string").withColumn(
             "run_ts", run.ts
         )
@@ -325,6 +332,40 @@ class Warehouse:
         self.write(record.drop("asof_run"), f"runs/run_no={run_no}")
         return current
 
+    def plan_after(self, prev: RunInfo, run: RunInfo, **kw) -> AdvisoryPlan:
+        """The plan of ``run`` that starts from what the run before it stored.
+
+        NVD and OSV merge the run's own landings into the state of the run before, and
+        corpus shards and the override file come from its choice plus the run's own usable
+        fetches, so that only what landed in ``run`` is read and parsed. If a fetch of an
+        earlier run came late, all landings are merged.
+        """
+        states = {}
+        given = {}
+        if self._nothing_late(prev.run_no):
+            for source in ("nvd", "osv"):
+                if self.committed(f"feed_state/{source}/run_no={prev.run_no}"):
+                    states[source] = self._feed_state(source, prev.run_no)
+            if self.committed(f"landings/run_no={prev.run_no}"):
+                given["landings"] = landings_after(
+                    self._landings(prev.run_no),
+                    self.tables.fetch_log,
+                    self.tables.corpus_docs,
+                    run.run_no,
+                    self.tables.fetch_ids("corpus", run.run_no),
+                )
+        return AdvisoryPlan(self.tables, [run], feed_states=states, given=given, **kw)
+
+    def plan_as_landed(self, run: RunInfo) -> AdvisoryPlan:
+        """The plan of an applied run over the observations that it landed, without the feeds."""
+        declared = self._declared(run.run_no)
+        landed = {}
+        for source in SOURCES:
+            schema = getattr(declared, f"landed_{source}").drop("asof_run").schema
+            stored = self.read(f"raw/{source}/run_no={run.run_no}", schema)
+            landed[source] = stored.withColumn("asof_run", F.lit(run.run_no))
+        return AdvisoryPlan(self.tables, [run], landed=landed)
+
     def _fetches_until(self, run_no: int) -> int:
         return self.tables.fetch_log.where(F.col("run_no") <= run_no).count()
 
@@ -349,16 +390,16 @@ class Warehouse:
         stored = self._feed_state(source, run.run_no)
         runs = self.spark.createDataFrame([(run.run_no,)], "asof_run int")
         if source == "nvd":
-            return nvd.merge_nvd_landings(stored, runs, run.run_no)
-        return osv.merge_osv_landings(stored, runs, run.run_no)
+            return nvd.merge_nvd_landings(stored, runs, (run.run_no, run.run_no))
+        return osv.merge_osv_landings(stored, runs, (run.run_no, run.run_no))
 
-    def export(self, current: DataFrame, run_no: int | None = None) -> None:
+    def export(self, current: DataFrame, run_nos: list[int]) -> None:
         """Write current advisories as JSON records (nulls kept) and a manifest, per run.
 
-        ``current`` carries ``asof_run``; with ``run_no`` only that run's folders are
-        written, otherwise every run present (one partitioned write each). The manifest's
-        count is taken from the records as written, so the two always agree.
+        ``current`` carries ``asof_run``. The manifest's count is taken from the records as
+        written, so the two always agree.
         """
+        run_no = run_nos[0] if len(run_nos) == 1 else None
         records = current.select(
             F.col("asof_run").alias("run_no"),
             *[
@@ -367,15 +408,11 @@ class Warehouse:
             ],
         )
         if run_no is not None:
-            self.write(records.drop("run_no"), f"export/records/run_no={run_no}", fmt="json")
-            written = self.spark.read.schema(EXPORT_SCHEMA).json(self.path("export", "records", f"run_no={run_no}"))
+            written = self.write(records.drop("run_no"), f"export/records/run_no={run_no}", fmt="json")
             written = written.select(F.lit(run_no).alias("run_no"), "*")
         else:
-            records.write.option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", "false").mode(
-                "overwrite"
-            ).partitionBy("run_no").json(self.path("export", "records"))
-            schema = T.StructType([*EXPORT_SCHEMA.fields, T.StructField("run_no", T.IntegerType())])
-            written = self.spark.read.schema(schema).json(self.path("export", "records"))
+            self.write_runs(records, "export/records", run_nos, fmt="json")
+            written = self.read_runs("export/records", run_nos, EXPORT_SCHEMA, fmt="json")
         ts = current.groupBy(F.col("asof_run").alias("run_no")).agg(F.max("decided_at").alias("_ts"))
         counts = written.groupBy("run_no").agg(F.count(F.lit(1)).alias("advisory_count"))
         manifest = counts.join(F.broadcast(ts), "run_no").select(
@@ -384,13 +421,11 @@ class Warehouse:
         if run_no is not None:
             self.write(manifest.drop("run_no").coalesce(1), f"export/manifest/run_no={run_no}", fmt="json")
         else:
-            manifest.repartition("run_no").write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(
-                "run_no"
-            ).json(self.path("export", "manifest"))
+            self.write_runs(manifest.repartition("run_no"), "export/manifest", run_nos, fmt="json")
 
     def exported(self, run_no: int) -> tuple[DataFrame, DataFrame]:
-        records = self.spark.read.schema(EXPORT_SCHEMA).json(self.path("export", "records", f"run_no={run_no}"))
-        manifest = self.spark.read.schema(MANIFEST_SCHEMA).json(self.path("export", "manifest", f"run_no={run_no}"))
+        records = self.spark.read.schema(EXPORT_SCHEMA).json(self.newest(f"export/records/run_no={run_no}"))
+        manifest = self.spark.read.schema(MANIFEST_SCHEMA).json(self.newest(f"export/manifest/run_no={run_no}"))
         return records, manifest
 
     def run_records(self, run_no: int) -> DataFrame:
@@ -409,11 +444,10 @@ class Warehouse:
         kw = {"team": team} if team else {}
         plan = AdvisoryPlan(self.tables, cal, **kw)
         nos = [r.run_no for r in cal]
-        dyn = {"partitionOverwriteMode": "dynamic"}
 
         def write_by_run(df: DataFrame, rel: str) -> DataFrame:
             by_run = df.withColumnRenamed("asof_run", "run_no")
-            by_run.write.options(**dyn).mode("overwrite").partitionBy("run_no").parquet(self.path(rel))
+            self.write_runs(by_run, rel, nos)
             schema = T.StructType([f for f in by_run.schema.fields if f.name != "run_no"])
             return self.read_runs(rel, nos, schema).withColumnRenamed("run_no", "asof_run")
 
@@ -421,10 +455,6 @@ class Warehouse:
         for source in ("nvd", "osv"):
             write_by_run(plan.feed_state(source), f"feed_state/{source}")
         write_by_run(plan.landings.withColumnRenamed("run_no", "fetch_run_no"), "landings")
-        for n in nos:
-            for rel in ("feed_state/nvd", "feed_state/osv", "landings"):
-                fs, jpath = self._fs(self.path(rel, f"run_no={n}", "_SUCCESS"))
-                fs.create(jpath, True).close()
         landed = {s: write_by_run(getattr(plan, f"landed_{s}"), f"raw/{s}") for s in SOURCES}
         write_by_run(plan.quarantine, "quarantine")
         decided = AdvisoryPlan(self.tables, cal, landed=landed, **kw)
@@ -440,13 +470,8 @@ class Warehouse:
         snapshots = hist.snapshots_by_run(final, calendar, nos[-1])
         with_ts = snapshots.join(F.broadcast(calendar.select("asof_run", "run_ts")), "asof_run")
         write_by_run(quality.current_checks(with_ts, F.col("run_ts"), by=["asof_run"]), "checks")
-        self.export(current)
+        self.export(current, nos)
         cal_ids = self.spark.createDataFrame([(r.run_no, r.run_id) for r in cal], "asof_run int, run_id string")
         cal_ids = cal_ids.join(F.broadcast(calendar.select("asof_run", "run_ts")), "asof_run")
         records = metrics.run_records(current, final, health, cal_ids)
         write_by_run(records, "runs")
-        # A partitioned write marks only its root folder complete; mark each run's folder,
-        # which is what applied_runs() looks for.
-        for n in nos:
-            fs, jpath = self._fs(self.path("runs", f"run_no={n}", "_SUCCESS"))
-            fs.create(jpath, True).close()

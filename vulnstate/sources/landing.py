@@ -22,29 +22,35 @@ def latest_as_of(
     arrival: str,
     order: list[Column],
     runs: DataFrame,
-    last_run: int,
+    span: tuple[int, int],
 ) -> DataFrame:
     """For every run in ``runs``, the best row per key among rows that arrived by then.
 
     ``arrival`` names the run number at which a row became available and ``order`` ranks
-    rows (greatest wins; NULLs rank lowest). ``last_run`` is the greatest run number in
-    ``runs``. The result has every input column plus
-    ``asof_run`` and, with ``runs`` holding one run, equals a plain "top row per key among
-    rows with arrival <= N".
-
-    Rows are sorted once per key by (arrival, rank). A row can win at some run only if it
-    ranks at least as high as every row before it; such "leader" rows are kept, each
-    valid from its arrival up to the next leader's arrival. Expanding a leader to its runs
-    joins the run calendar, which has one row per scheduled run and is broadcast.
+    rows (greatest wins; NULLs rank lowest). ``span`` holds the least and the greatest run
+    number in ``runs``. The result has every input column plus ``asof_run``.
+
+    For a single run this is the top row per key among those that arrived by then, which
+    Spark limits per task before it shuffles.
+
+    For several runs, rows are sorted once per key by (arrival, rank). A row can win at
+    some run only if it ranks at least as high as every row before it; such "leader" rows
+    are kept, each valid from its arrival up to the next leader's arrival. Expanding a
+    leader to its runs joins the run calendar, which has one row per scheduled run and is
+    broadcast.
     """
+    first, last = F.lit(span[0]), F.lit(span[1])
+    arrived = df.where(F.col(arrival) <= last)
+    if span[0] == span[1]:
+        best_first = Window.partitionBy(*keys).orderBy(*[o.desc() for o in order], F.col(arrival).desc())
+        top = arrived.withColumn("_rank", F.row_number().over(best_first)).where(F.col("_rank") == 1).drop("_rank")
+        return top.withColumn("asof_run", F.explode(F.array(last)))
     order_struct = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
     w_sorted = Window.partitionBy(*keys).orderBy(F.col(arrival), *order)
-    last = F.lit(last_run)
     # Rows that rank at least as high as everything that arrived before them. Of several
     # such rows arriving in the same run only the last (the best) is in force after it.
     leaders = (
-        df.where(F.col(arrival) <= last)
-        .withColumn("_ord", order_struct)
+        arrived.withColumn("_ord", order_struct)
         .withColumn("_prev_best", F.max("_ord").over(w_sorted.rowsBetween(Window.unboundedPreceding, -1)))
         .where(F.col("_prev_best").isNull() | (F.col("_ord") >= F.col("_prev_best")))
         .withColumn("_next_arrival", F.lead(arrival).over(w_sorted))
@@ -53,7 +59,8 @@ def latest_as_of(
         .drop("_ord", "_prev_best")
     )
     until = F.least(F.coalesce(F.col("_next_arrival") - 1, last), last)
-    expanded = leaders.withColumn("asof_run", F.explode(F.sequence(F.col(arrival), until))).drop("_next_arrival")
+    in_force = F.sequence(F.greatest(F.col(arrival), first), until)
+    expanded = leaders.where(until >= first).withColumn("asof_run", F.explode(in_force)).drop("_next_arrival")
     return expanded.join(F.broadcast(runs.select("asof_run")), "asof_run")
 
 
@@ -87,7 +94,7 @@ def usable_landings(fetch_log: DataFrame, corpus_docs: DataFrame) -> DataFrame:
     )
 
 
-def last_good_landings(fetch_log: DataFrame, corpus_docs: DataFrame, runs: DataFrame, last_run: int) -> DataFrame:
+def last_good_landings(fetch_log: DataFrame, corpus_docs: DataFrame, runs: DataFrame, span: tuple[int, int]) -> DataFrame:
     """Per run and unit, the latest usable landing at or before that run.
 
     Output: ``asof_run, source, shard_no, fetch_id, run_no`` (the chosen fetch's run) and
@@ -100,7 +107,7 @@ def last_good_landings(fetch_log: DataFrame, corpus_docs: DataFrame, runs: DataF
         arrival="fetch_run_no",
         order=[F.col("fetch_run_no"), F.col("fetch_id")],
         runs=runs,
-        last_run=last_run,
+        span=span,
     )
     return chosen.select(
         "asof_run",

@@ -26,20 +26,14 @@ def nvd_with_runs(nvd_records: DataFrame, fetch_log: DataFrame) -> DataFrame:
 NVD_STATE_COLUMNS = ["fetch_id", "page_no", "item_no", "total_results", "cve", "fetch_run_no"]
 
 
-def merge_nvd_latest(nvd_records: DataFrame, fetch_log: DataFrame, runs: DataFrame, last_run: int) -> DataFrame:
+def merge_nvd_landings(landings: DataFrame, runs: DataFrame, span: tuple[int, int]) -> DataFrame:
     """The NVD state as of every run: one record per CVE key.
 
     Per key the record with the greatest ``lastModified`` wins (unparseable ranks
     lowest), then the latest run, fetch, page and item. A late re-send of an older version
     never replaces a newer one. Records without an id cannot be merged and are left out.
-    """
-    return merge_nvd_landings(nvd_with_runs(nvd_records, fetch_log), runs, last_run)
-
-
-def merge_nvd_landings(landings: DataFrame, runs: DataFrame, last_run: int) -> DataFrame:
-    """``merge_nvd_latest`` over landed records that already carry ``fetch_run_no``.
 
-    The landings may be a previous run's merged state (``NVD_STATE_COLUMNS``) plus the new
+    ``landings`` carry ``fetch_run_no``. They may be a previous run's merged state (``NVD_STATE_COLUMNS``) plus the new
     run's pages: the latest record is a maximum over a total order, so merging the state
     with the delta gives the same result as merging every landing ever made.
     """
@@ -65,7 +59,7 @@ def merge_nvd_landings(landings: DataFrame, runs: DataFrame, last_run: int) -> D
         arrival="fetch_run_no",
         order=[F.col("last_modified"), F.col("fetch_run_no"), F.col("fetch_id"), F.col("page_no"), F.col("item_no")],
         runs=runs,
-        last_run=last_run,
+        span=span,
     )
 
 

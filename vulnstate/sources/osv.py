@@ -18,21 +18,20 @@ def osv_with_runs(osv_records: DataFrame, fetch_log: DataFrame) -> DataFrame:
     return osv_records.join(runs_of_fetch, "fetch_id")
 
 
-def merge_osv_latest(osv_records: DataFrame, fetch_log: DataFrame, runs: DataFrame, last_run: int) -> DataFrame:
+OSV_STATE_COLUMNS = [*RECORD_COLUMNS, "fetch_id", "fetch_run_no"]
+
+
+def merge_osv_landings(landings: DataFrame, runs: DataFrame, span: tuple[int, int]) -> DataFrame:
     """The OSV state as of every run: one record per OSV id (case-sensitive).
 
     The greatest ``modified`` wins (NULL or unparseable ranks lowest), then the latest run,
     then the greatest fetch id. A re-sent older version never replaces a newer one, and a
     record with an unparseable time gives way to any later landing with a parseable one.
-    """
-    return merge_osv_landings(osv_with_runs(osv_records, fetch_log), runs, last_run)
-
 
-OSV_STATE_COLUMNS = [*RECORD_COLUMNS, "fetch_id", "fetch_run_no"]
-
-
-def merge_osv_landings(landings: DataFrame, runs: DataFrame, last_run: int) -> DataFrame:
-    """``merge_osv_latest`` over landed records carrying ``fetch_run_no`` (state plus delta works too)."""
+    ``landings`` carry ``fetch_run_no``. They may be a previous run's merged state plus the
+    new run's records: the latest record is a maximum over a total order, so that gives the
+    same result as merging every landing ever made.
+    """
     recs = landings.withColumn("modified_ts", parse_iso_timestamp(F.col("modified")))
     return latest_as_of(
         recs,
@@ -40,7 +39,7 @@ def merge_osv_landings(landings: DataFrame, runs: DataFrame, last_run: int) -> D
         arrival="fetch_run_no",
         order=[F.col("modified_ts"), F.col("fetch_run_no"), F.col("fetch_id"), F.col("member_path")],
         runs=runs,
-        last_run=last_run,
+        span=span,
     )
 
 
