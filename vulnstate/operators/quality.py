@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,53 +71,33 @@ def check_columns(tables: dict[str, DataFrame], spec: list[tuple[str, str, str,
     ``not_null`` or ``accepted_values``. ``unique`` counts values occurring more than once
     (each once) and, like ``accepted_values``, ignores NULLs. One aggregation per table.
     """
-    out = None
+    results = []
     for table_name in sorted({s[0] for s in spec}):
         df = tables[table_name]
-        tests = [s for s in spec if s[0] == table_name]
-        aggs = []
-        dup_parts = []
-        for _, col, test, accepted in tests:
-            alias = f"{col}__{test}"
+
+        def result(column: str, test: str, violations: Column, table_name: str = table_name) -> Column:
+            return F.struct(
+                F.lit(table_name).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.lit(test).alias("test"),
+                violations.cast("bigint").alias("violations"),
+            )
+
+        counts = []
+        for _, column, test, accepted in (s for s in spec if s[0] == table_name):
+            value = F.col(column)
             if test == "not_null":
-                aggs.append(F.count_if(F.col(col).isNull()).alias(alias))
+                counts.append(result(column, test, F.count_if(value.isNull())))
             elif test == "accepted_values":
-                aggs.append(F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(*accepted)).alias(alias))
+                counts.append(result(column, test, F.count_if(value.isNotNull() & ~value.isin(*accepted))))
             elif test == "unique":
-                dup_parts.append((col, alias))
+                repeated = df.where(value.isNotNull()).groupBy(column).count().where(F.col("count") > 1)
+                results.append(repeated.agg(F.array(result(column, test, F.count(F.lit(1)))).alias("found")))
             else:
                 raise ValueError(f"unknown column test {test}")
-        results = []
-        if aggs:
-            agg_row = df.agg(*aggs)
-            for _, col, test, _a in tests:
-                if test != "unique":
-                    results.append(
-                        agg_row.select(
-                            F.lit(table_name).alias("table_name"),
-                            F.lit(col).alias("column_name"),
-                            F.lit(test).alias("test"),
-                            F.col(f"{col}__{test}").cast("bigint").alias("violations"),
-                        )
-                    )
-        for col, _alias in dup_parts:
-            dups = (
-                df.where(F.col(col).isNotNull())
-                .groupBy(col)
-                .count()
-                .where(F.col("count") > 1)
-                .agg(F.count(F.lit(1)).alias("v"))
-            )
-            results.append(
-                dups.select(
-                    F.lit(table_name).alias("table_name"),
-                    F.lit(col).alias("column_name"),
-                    F.lit("unique").alias("test"),
-                    F.col("v").cast("bigint").alias("violations"),
-                )
-            )
-        for r in results:
-            out = r if out is None else out.unionByName(r)
+        if counts:
+            results.append(df.agg(F.array(*counts).alias("found")))
+    out = reduce(DataFrame.unionByName, results).select(F.inline("found"))
     return out.withColumn("passed", F.col("violations") == 0)
 
 
