@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from vulnstate.functions import observation_key
 from vulnstate.operators import (
     agreement,
+    alerts,
     aliases,
     distro,
     enrich,
@@ -27,8 +28,11 @@ from vulnstate.operators import (
     history as hist,
     incremental,
     metrics,
+    publishing,
     quality,
+    retention,
     rollup,
+    rule_registry,
     rules,
     staging,
     staleness,
@@ -461,6 +465,18 @@ def apply_rules_with_fallback(spark: SparkSession, sf_dir: str, run_no: int | No
     return rules.flatten_decision(decided).select(*RULE_OUTPUT)
 
 
+def decide_by_rule_registry(
+    spark: SparkSession, sf_dir: str, run_no: int | None = None, registry: DataFrame | None = None
+) -> DataFrame:
+    """Decide and explain with versioned rules kept as data, those in force at the run's time.
+
+    ``registry`` has one row per rule version, as ``rule_registry.default_registry`` gives.
+    """
+    plan = _plan(spark, sf_dir, run_no)
+    registry = rule_registry.default_registry(spark) if registry is None else registry
+    return rule_registry.decide_by_registry(_one(plan.inputs), rule_registry.rules_in_force(registry, plan.single.ts))
+
+
 def latest_distro_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current distro statement per (CVE, package, distro), status normalized."""
     return distro.latest_notices(_tables(spark, sf_dir).distro_notices)
@@ -708,6 +724,44 @@ def export_current_json(spark: SparkSession, sf_dir: str, run_no: int | None = N
     return wh.exported(run.run_no)[0]
 
 
+def export_vex(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
+    """Run N's decisions as VEX documents, one per CVE, written as JSON beside the run's tables."""
+    wh = _warehouse(spark, sf_dir)
+    run = wh.tables.run(run_no)
+    documents = publishing.vex_documents(wh.decided(run), run.ts)
+    return wh.write(documents, f"vex/run_no={run.run_no}", fmt="json").withColumn("released_at", run.ts)
+
+
+def publish_change_feed(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
+    """What changed between the run before N and run N, written beside the run's tables.
+
+    Both sides are the published advisories where the runs were applied, in this session
+    or an earlier one. For the first run everything is new.
+    """
+    wh = _warehouse(spark, sf_dir)
+    *earlier, run = wh.calendar(wh.tables.run(run_no).run_no)
+    current = wh.decided(run)
+    previous = wh.decided(earlier[-1]) if earlier else current.where(F.lit(False))
+    return wh.write(publishing.change_feed(previous, current), f"changes/run_no={run.run_no}")
+
+
+def run_alerts(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
+    """Run N checked for stuck decisions, failing or slow sources, stale evidence and silent rules."""
+    wh = _warehouse(spark, sf_dir)
+    *earlier, run = wh.calendar(wh.ensure_through(run_no))
+    scores = staleness.staleness_scores(wh.plan_as_landed(run))
+    found = alerts.run_alerts(wh.run_records(run.run_no), scores, wh.tables.fetch_log, run.run_no, len(earlier))
+    return wh.write(found, f"alerts/run_no={run.run_no}")
+
+
+def expire_raw_landings(spark: SparkSession, sf_dir: str, run_no: int | None = None, days: int = 90) -> DataFrame:
+    """Landed and kept rows per fetch after dropping raw rows older than ``days`` that no run needs.
+
+    The kept rows go to a new folder, which can take the place of the given one.
+    """
+    return retention.expire_landings(_plan(spark, sf_dir, run_no), _answers(spark, sf_dir).path("feeds"), days)
+
+
 def staleness_score(spark: SparkSession, sf_dir: str, run_no: int | None = None, expected_days=None) -> DataFrame:
     """How stale each advisory's evidence is, from the age of each contributing source's update."""
     plan = _plan(spark, sf_dir, run_no)

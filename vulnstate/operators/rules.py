@@ -171,7 +171,7 @@ def _null_on_error(df: DataFrame) -> Iterator[None]:
 
 
 def _apply_rules(df: DataFrame, rules: list[Rule] | None, fallback: bool, out: str) -> DataFrame:
-    chain = sort_rules(rules if rules else library_rules())
+    chain = sort_rules(library_rules() if rules is None else rules)
     if fallback:
         chain = [r for r in chain if _usable(df, r)]
     expr = None

@@ -205,6 +205,12 @@ class Warehouse:
     def current(self, run_no: int) -> DataFrame:
         return self.read(f"current/run_no={run_no}", self._declared(run_no).current.drop("asof_run").schema)
 
+    def decided(self, run: RunInfo) -> DataFrame:
+        """The run's current advisories as published, or computed from the feeds if it was not applied yet."""
+        if self.committed(f"current/run_no={run.run_no}"):
+            return self.current(run.run_no)
+        return self._declared(run.run_no).current.drop("asof_run")
+
     def _declared(self, run_no: int) -> AdvisoryPlan:
         return AdvisoryPlan(self.tables, [self.tables.run(run_no)])
 
@@ -364,7 +370,8 @@ class Warehouse:
             schema = getattr(declared, f"landed_{source}").drop("asof_run").schema
             stored = self.read(f"raw/{source}/run_no={run.run_no}", schema)
             landed[source] = stored.withColumn("asof_run", F.lit(run.run_no))
-        return AdvisoryPlan(self.tables, [run], landed=landed)
+        in_force = self._landings(run.run_no).select(F.lit(run.run_no).alias("asof_run"), "*")
+        return AdvisoryPlan(self.tables, [run], landed=landed, given={"landings": in_force})
 
     def _fetches_until(self, run_no: int) -> int:
         return self.tables.fetch_log.where(F.col("run_no") <= run_no).count()
