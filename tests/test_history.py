@@ -64,6 +64,8 @@ def test_run_by_run_equals_backfill(spark, small_dir, history, calendar):
     assert rows(wh.history_view(calendar[-1].run_no)) == rows(history)
     for run in calendar:
         assert rows(wh.current(run.run_no)) == rows(Warehouse.for_feeds(spark, small_dir).current(run.run_no))
+    backfilled = Warehouse.for_feeds(spark, small_dir).run_records(calendar[-1].run_no)
+    assert rows(wh.run_records(calendar[-1].run_no), backfilled.columns) == rows(backfilled)
     # Re-applying the newest run changes nothing; an older one is refused.
     wh.apply_run(calendar[-1].run_no)
     assert rows(wh.history_view(calendar[-1].run_no)) == rows(history)

@@ -707,10 +707,12 @@ def state_drift(spark: SparkSession, sf_dir: str, run_no: int | None = None, win
 
 
 def source_volume_anomaly(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
-    """Sources whose landed volume collapses or jumps against the previous run."""
-    t = _tables(spark, sf_dir)
-    plan = AdvisoryPlan.through(t, run_no)
-    return metrics.source_volume_anomaly(plan.source_health.join(F.broadcast(plan.runs), "asof_run"))
+    """Sources whose landed volume collapses or jumps against the previous run, by the runs' stored health."""
+    wh = _warehouse(spark, sf_dir)
+    runs = [r.run_no for r in wh.calendar(wh.ensure_through(run_no))]
+    named = wh.tables.feed_runs.select("run_no", "run_id")
+    health = wh.read_runs("health", runs).join(named, "run_no").withColumnRenamed("run_no", "asof_run")
+    return metrics.source_volume_anomaly(health)
 
 
 def export_current_json(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:

@@ -135,8 +135,8 @@ def source_volume_anomaly(health: DataFrame) -> DataFrame:
 def run_records(current: DataFrame, history: DataFrame, health: DataFrame, calendar: DataFrame) -> DataFrame:
     """One run record per calendar run: totals, errors and maps of states, transitions, rules, health.
 
-    ``current`` and ``health`` carry ``asof_run``; ``history`` is the full history after
-    the last calendar run (snapshot columns); ``calendar`` has ``asof_run, run_id,
+    ``current`` and ``health`` carry ``asof_run``; ``history`` is the history after the
+    last calendar run (snapshot columns), at least of the advisories that these runs changed; ``calendar`` has ``asof_run, run_id,
     run_ts``. A run's transitions are the version changes that start at its instant and
     its state changes the versions that end at it. ``completed_at`` is the run's own
     instant, so re-running a run writes an identical record. The small per-kind counts

@@ -10,6 +10,8 @@ Every output of a run lives in a folder of its own::
     <root>/rollup/run_no=N         one row per CVE
     <root>/history/run_no=N        the history changes of run N: versions it opened
                                    and versions it closed
+    <root>/versions/run_no=N       versions open before or after run N, where the next run
+                                   goes on
     <root>/checks/run_no=N         data-quality results
     <root>/health/run_no=N         source health
     <root>/export/run_no=N/...     JSON records and manifest
@@ -222,11 +224,20 @@ class Warehouse:
         declared = self._declared(run_no).landings.drop("asof_run").withColumnRenamed("run_no", "fetch_run_no")
         return self.read(f"landings/run_no={run_no}", declared.schema).withColumnRenamed("fetch_run_no", "run_no")
 
-    def history_after(self, run_no: int) -> DataFrame:
-        """Snapshot rows of the history right after ``run_no``: closed versions and the open ones."""
+    def history_after(self, run_no: int, of: DataFrame | None = None) -> DataFrame:
+        """Snapshot rows of the history right after ``run_no``: closed versions and the open ones.
+
+        ``of`` limits them to the advisories that it names.
+        """
         runs = [r.run_no for r in self.calendar(run_no)]
         changes = self.read_runs("history", runs).select(*SNAPSHOT_COLUMNS)
-        return hist.fold_changes(changes)
+        return hist.fold_changes(changes if of is None else changes.join(of.select("advisory_id"), "advisory_id", "left_semi"))
+
+    def open_versions(self, run_no: int) -> DataFrame:
+        """The versions still open after ``run_no``, which that run stored so that no one folds all changes again."""
+        rel = f"versions/run_no={run_no}"
+        versions = self.read(rel) if self.committed(rel) else self.history_after(run_no)
+        return versions.where(F.col("effective_to").isNull()).select(*SNAPSHOT_COLUMNS)
 
     def history_view(self, run_no: int) -> DataFrame:
         return hist.history_view(self.history_after(run_no))
@@ -314,14 +325,15 @@ class Warehouse:
             no_time = F.lit(None).cast("timestamp")
             open_before = current.withColumns({"effective_from": no_time, "effective_to": no_time}).where(F.lit(False))
         else:
-            open_before = self.history_after(prev.run_no).where(F.col("effective_to").isNull())
+            open_before = self.open_versions(prev.run_no)
         folded = hist.scd2_snapshot(open_before.select(*SNAPSHOT_COLUMNS), current, run.ts)
-        self.write(hist.changes_at(folded, run.ts), f"history/run_no={run_no}")
+        versions = self.write(folded, f"versions/run_no={run_no}")
+        changes = self.write(hist.changes_at(versions, run.ts), f"history/run_no={run_no}")
         if stop_after == "history":
             raise RunInterrupted(stop_after)
 
         # 4. Checks on the current history versions.
-        self.write(quality.current_checks(self.history_after(run_no), run.ts), f"checks/run_no={run_no}")
+        self.write(quality.current_checks(versions, run.ts), f"checks/run_no={run_no}")
         if stop_after == "checks":
             raise RunInterrupted(stop_after)
 
@@ -333,7 +345,7 @@ class Warehouse:
             "run_ts", run.ts
         )
         record = metrics.run_records(
-            current.select(by_run, "*"), self.history_after(run_no), health.select(by_run, "*"), calendar
+            current.select(by_run, "*"), self.history_after(run_no, of=changes), health.select(by_run, "*"), calendar
         )
         self.write(record.drop("asof_run"), f"runs/run_no={run_no}")
         return current
@@ -474,6 +486,7 @@ class Warehouse:
 
         health = write_by_run(plan.source_health, "health")
         final = self.history_after(nos[-1])
+        self.write(final.where(F.col("effective_to").isNull()), f"versions/run_no={nos[-1]}")
         snapshots = hist.snapshots_by_run(final, calendar, nos[-1])
         with_ts = snapshots.join(F.broadcast(calendar.select("asof_run", "run_ts")), "asof_run")
         write_by_run(quality.current_checks(with_ts, F.col("run_ts"), by=["asof_run"]), "checks")
