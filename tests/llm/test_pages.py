@@ -61,6 +61,32 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+LONG = "The first line of it, with marks. It goes on, and on, for long enough."
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<article class='post category-social'><p>{LONG}</article>", LONG),
+        (f"<div class='content-sidebar-wrap'><p>{LONG}<p>Short.<div class='sidebar'>Side, side.</div></div>", f"{LONG}\n\nShort."),
+        (f"<form><h1>Head</h1><p>{LONG}</form><form>Search</form>", f"Head\n\n{LONG}"),
+        (f"<form><div class='page-widget'><main><p>Short.</main></div></form><div class='promo'>{LONG[:9]}</div>", "Short."),
+        (
+            "<div class='widget widget-heading'><h2>Head</h2></div>"
+            + f"<div class='widget widget-text'><div class='widget-container'><p>{LONG}</div></div>" * 3
+            + "<div class='widget widget-share'>Share, share.</div>",
+            "\n\n".join(["Head", *[LONG] * 3]),
+        ),
+        (
+            f"<main><article><p>{LONG}</article><ol class='comment-list'>" + f"<li><article class='comment-body'><p>I say: {LONG}</article>" * 20 + "</ol></main>",
+            LONG,
+        ),
+    ],
+)
+def test_names_of_asides_yield_to_the_running_text(page, text):
+    assert main_text(f"<body>{page}") == text
+
+
 def test_longest_rule_wins_and_blocks_reach_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     rows = [

@@ -6,6 +6,7 @@ import html as entities
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from math import sqrt
 
 import pandas as pd
@@ -27,16 +28,17 @@ INLINE = frozenset(
     "small span strike strong sub sup time tt u var wbr".split()
 )
 #: Elements that never hold the article.
-BESIDE = frozenset("head nav footer aside form button select option dialog menu svg canvas object audio video".split())
-#: Class, id and role names of what stands beside an article, alone or as part of a name such as site-header.
-BESIDE_NAMES = re.compile(
-    r"(?!(?:no|has|with|without|is)[-_])(?:\w+[-_]+)*"
-    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|comments?|commentlist|disqus\w*|respond|replies|"
+BESIDE = frozenset("head nav footer aside button select option dialog menu svg canvas object audio video".split())
+#: Words in class, id and role names of what stands beside an article, alone or as part of a name such as site-header.
+BESIDE_WORDS = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|comments?|commentlist|disqus\w*|respond|replies|"
     r"sidebar|complementary|nav|navbar|navigation|menu|breadcrumbs?|footer|contentinfo|header|masthead|share|sharing|social|"
-    r"related|recommended|newsletter|subscribe|signup|login|search|popup|modal|widgets?|pagination|pager|toolbar|skip\w*)"
-    r"(?:[-_]+\w+)*",
+    r"related|recommended|newsletter|subscribe|signup|login|search|popup|modal|widgets?|pagination|pager|toolbar|skip\w*",
     re.IGNORECASE,
 )
+NOT_BESIDE = re.compile(r"(?:no|has|with|without|is)[-_]", re.IGNORECASE)
+#: Words for what can be longer than the article and still is none: readers' comments and legal notices.
+WORDY = frozenset("comment comments commentlist respond replies cookie cookies consent gdpr".split())
 #: An open element that a new one of these ends, as authors leave out end tags.
 CLOSED_BY = {
     "li": {"li"},
@@ -61,49 +63,77 @@ class Block:
     linked: int
 
 
-def _is_beside(tag: str, attributes: str, above: list[tuple[str, bool]]) -> bool:
-    """Whether an element stands beside the article, by its tag or its names."""
+@dataclass(eq=False)
+class Aside:
+    """An element that stands beside the article by its names, unless its text shows otherwise."""
+
+    names: frozenset[str]
+    outer: Aside | None
+    holds_article: bool = False
+
+
+@dataclass
+class Piece:
+    """Text between two tags, whether it is a link, and the innermost aside around it."""
+
+    text: str
+    linked: bool
+    aside: Aside | None
+
+
+#: The tags above a block and its pieces.
+Pieces = tuple[tuple[str, ...], list[Piece]]
+
+
+@lru_cache(maxsize=10_000)
+def _beside_words(name: str) -> frozenset[str]:
+    """The words in a class, id or role name that tell of something beside an article."""
+    if NOT_BESIDE.match(name) or not re.fullmatch(r"[\w-]+", name):
+        return frozenset()
+    return frozenset(part.lower() for part in re.split(r"[-_]+", name) if BESIDE_WORDS.fullmatch(part))
+
+
+def _never_article(tag: str, attributes: str, inside: bool) -> bool:
+    """Whether an element can't hold the article, by its tag or because it is not shown."""
     if tag in ("html", "body", "main"):
         return False
-    inside = any(t in ("article", "main") for t, _ in above)
-    if tag in BESIDE or (tag == "header" and not inside):
-        return True
-    if not attributes:
-        return False
-    if HIDDEN.search(attributes):
-        return True
+    return tag in BESIDE or (tag == "header" and not inside) or bool(attributes and HIDDEN.search(attributes))
+
+
+def _beside_names(tag: str, attributes: str, inside: bool, at: int) -> frozenset[str]:
+    """The names by which an element seems to stand beside the article; each form has one by its place."""
+    if tag in ("html", "body", "main", "article"):
+        return frozenset()
+    names = {f"form {at}"} if tag == "form" else set()
     for match in NAMES.finditer(attributes):
         for name in (match[1] or match[2] or match[3] or "").split():
-            if BESIDE_NAMES.fullmatch(name) and not (inside and "header" in name.lower()):
-                return True
-    return False
+            if _beside_words(name) and not (inside and "header" in name.lower()):
+                names.add(name.lower())
+    return frozenset(names)
 
 
-def blocks(page: str) -> list[Block]:
-    """The page's blocks of text in order, without what stands beside the article."""
-    found: list[Block] = []
-    stack: list[tuple[str, bool]] = []
-    parts: list[str] = []
-    linked = links = 0
+def pieces(page: str) -> list[Pieces]:
+    """The page's blocks of text in order, in pieces that know the asides around them."""
+    found: list[Pieces] = []
+    stack: list[tuple[str, bool, Aside | None]] = []
+    parts: list[Piece] = []
+    links = 0
+    article_seen = False
 
     def end_block() -> None:
-        nonlocal linked
-        text = " ".join(entities.unescape("".join(parts)).split())
-        if text:
-            found.append(Block(tuple(t for t, _ in stack if t not in INLINE), text, linked))
-        parts.clear()
-        linked = 0
+        nonlocal parts
+        if parts:
+            found.append((tuple(t for t, *_ in stack if t not in INLINE), parts))
+            parts = []
 
     def close(depth: int) -> None:
         nonlocal links
-        links -= sum(t == "a" for t, _ in stack[depth:])
+        links -= sum(t == "a" for t, *_ in stack[depth:])
         del stack[depth:]
 
     def add(text: str) -> None:
-        nonlocal linked
         if text and not (stack and stack[-1][1]):
-            parts.append(text)
-            linked += len(text) if links else 0
+            parts.append(Piece(text, links > 0, stack[-1][2] if stack else None))
 
     at = 0
     while match := TAG.search(page, at):
@@ -136,14 +166,93 @@ def blocks(page: str) -> list[Block]:
                 break
             if stack[k][0] in SCOPES:
                 break
-        beside = bool(stack and stack[-1][1]) or _is_beside(tag, attributes, stack)
-        stack.append((tag, beside))
+        _, never, aside = stack[-1] if stack else ("", False, None)
+        if not never and (attributes or tag in BESIDE or tag in ("header", "form")):
+            inside = any(t in ("article", "main") for t, *_ in stack)
+            never = _never_article(tag, attributes, inside)
+            if not never and (names := _beside_names(tag, attributes, inside, at)):
+                aside = Aside(names, aside)
+        if not never and (tag == "main" or (tag == "article" and not article_seen)):
+            article_seen = True
+            around = aside
+            while around:
+                around.holds_article = True
+                around = around.outer
+        stack.append((tag, never, aside))
         links += tag == "a"
     add(page[at:])
     end_block()
     return found
 
 
+def join_pieces(found: list[Pieces], left_out: frozenset[Aside] = frozenset()) -> list[Block]:
+    """The blocks that the pieces make up, without those directly in an aside of ``left_out``."""
+    joined = []
+    for path, parts in found:
+        kept = [p for p in parts if p.aside not in left_out] if left_out else parts
+        text = " ".join(entities.unescape("".join(p.text for p in kept)).split())
+        if text:
+            joined.append(Block(path, text, sum(len(p.text) for p in kept if p.linked)))
+    return joined
+
+
+def true_asides(found: list[Pieces], share: float) -> frozenset[Aside]:
+    """The asides that do stand beside the article.
+
+    Names mislead: themes call the wrapper of a whole page content-sidebar-wrap, or each
+    paragraph's box a widget. A name is void on a page where the elements that bear it hold
+    most of the running text, which is the text on paths that score at least ``share`` of the
+    best one; names of comments and legal notices must hold nearly all of it, and no article
+    element may have text outside them. Another name of such an element still counts if it
+    has a word of its own. An element around the main element or the first article is no
+    aside; later articles can be comments or teasers.
+    """
+    chains: dict[Aside, list[Aside]] = {}
+    for _, parts in found:
+        for piece in parts:
+            if piece.aside and piece.aside not in chains:
+                chain, around = [], piece.aside
+                while around:
+                    chain.append(around)
+                    around = around.outer
+                chains[piece.aside] = chain
+    if not chains:
+        return frozenset()
+    scores = path_scores(join_pieces(found))
+    least = share * max(scores.values(), default=0)
+    total, held, article = 0, dict.fromkeys(chains, 0), False
+    for path, parts in found:
+        if scores.get(path, -1) >= least and not (path and path[-1] in HEADINGS):
+            for piece in parts:
+                size = 0 if piece.linked else len(piece.text.strip())
+                total += size
+                if piece.aside:
+                    held[piece.aside] += size
+                if size and "article" in path and all(a.holds_article for a in chains.get(piece.aside, ())):
+                    article = True
+    by_name: dict[str, int] = {}
+    for aside, size in held.items():
+        for name in frozenset().union(*(a.names for a in chains[aside])):
+            by_name[name] = by_name.get(name, 0) + size
+    wordy = {name for name in by_name if _beside_words(name) & WORDY}
+    void = {name for name, size in by_name.items() if size > total * (0.9 if name in wordy else 0.5) and not (article and name in wordy)}
+
+    def is_beside(aside: Aside) -> bool:
+        if aside.holds_article:
+            return False
+        misleading = aside.names & void
+        words = frozenset().union(*map(_beside_words, misleading))
+        return not misleading or any(not _beside_words(name) <= words for name in aside.names - misleading)
+
+    return frozenset(inner for inner, chain in chains.items() if any(map(is_beside, chain)))
+
+
+def blocks(page: str, share: float = 0.3) -> list[Block]:
+    """The page's blocks of text in order, without what stands beside the article."""
+    found = pieces(page)
+    return join_pieces(found, true_asides(found, share))
+
+
 def path_scores(found: list[Block]) -> dict[tuple[str, ...], float]:
     """How much each tag path looks like running text.
 
@@ -178,7 +287,7 @@ def main_text(page: str | None, share: float = 0.3) -> str:
     the element that holds them all (the enclosing article or main element, if any) belongs
     to it: headings, lists and short paragraphs.
     """
-    found = blocks(page or "")
+    found = blocks(page or "", share)
     if not found:
         return ""
     scores = path_scores(found)
