@@ -87,6 +87,23 @@ def test_names_of_asides_yield_to_the_running_text(page, text):
     assert main_text(f"<body>{page}") == text
 
 
+@pytest.mark.parametrize(
+    ("attributes", "shown"),
+    [
+        ("data-title='A hidden gem'", True),
+        ('class="hidden md:block"', True),
+        ("title='set display:none or aria-hidden=true'", True),
+        ("data-hidden=1 aria-hidden=false style='--display:none'", True),
+        ("hidden", False),
+        ("class=a HIDDEN=''", False),
+        ("aria-hidden = 'true'", False),
+        ("style='color:red; display: none'", False),
+    ],
+)
+def test_only_attributes_that_hide_an_element_hide_its_text(attributes, shown):
+    assert main_text(f"<body><article {attributes}><p>{LONG}</article>") == (LONG if shown else "")
+
+
 def test_longest_rule_wins_and_blocks_reach_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     rows = [

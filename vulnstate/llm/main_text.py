@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*')*+)>|<(/?)([A-Za-z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.DOTALL
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|\baria-hidden\s*=\s*["']?true|\bdisplay\s*:\s*none""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.IGNORECASE)
 
 #: Elements whose content is not markup.
 RAW = frozenset("script style title textarea noscript template iframe xmp noembed noframes".split())
@@ -93,20 +93,37 @@ def _beside_words(name: str) -> frozenset[str]:
     return frozenset(part.lower() for part in re.split(r"[-_]+", name) if BESIDE_WORDS.fullmatch(part))
 
 
-def _never_article(tag: str, attributes: str, inside: bool) -> bool:
+def _attributes(source: str) -> dict[str, str]:
+    """A tag's attributes by lower-case name; of repeated ones the first counts, as in browsers."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    """Whether an element's own attributes keep it from being shown."""
+    return (
+        "hidden" in attributes
+        or attributes.get("aria-hidden", "").strip().lower() == "true"
+        or bool(NOT_DISPLAYED.search(attributes.get("style", "")))
+    )
+
+
+def _never_article(tag: str, attributes: dict[str, str], inside: bool) -> bool:
     """Whether an element can't hold the article, by its tag or because it is not shown."""
     if tag in ("html", "body", "main"):
         return False
-    return tag in BESIDE or (tag == "header" and not inside) or bool(attributes and HIDDEN.search(attributes))
+    return tag in BESIDE or (tag == "header" and not inside) or _is_hidden(attributes)
 
 
-def _beside_names(tag: str, attributes: str, inside: bool, at: int) -> frozenset[str]:
+def _beside_names(tag: str, attributes: dict[str, str], inside: bool, at: int) -> frozenset[str]:
     """The names by which an element seems to stand beside the article; each form has one by its place."""
     if tag in ("html", "body", "main", "article"):
         return frozenset()
     names = {f"form {at}"} if tag == "form" else set()
-    for match in NAMES.finditer(attributes):
-        for name in (match[1] or match[2] or match[3] or "").split():
+    for attribute in ("class", "id", "role"):
+        for name in attributes.get(attribute, "").split():
             if _beside_words(name) and not (inside and "header" in name.lower()):
                 names.add(name.lower())
     return frozenset(names)
@@ -169,8 +186,9 @@ def pieces(page: str) -> list[Pieces]:
         _, never, aside = stack[-1] if stack else ("", False, None)
         if not never and (attributes or tag in BESIDE or tag in ("header", "form")):
             inside = any(t in ("article", "main") for t, *_ in stack)
-            never = _never_article(tag, attributes, inside)
-            if not never and (names := _beside_names(tag, attributes, inside, at)):
+            named = _attributes(attributes)
+            never = _never_article(tag, named, inside)
+            if not never and (names := _beside_names(tag, named, inside, at)):
                 aside = Aside(names, aside)
         if not never and (tag == "main" or (tag == "article" and not article_seen)):
             article_seen = True
