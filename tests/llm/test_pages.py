@@ -104,6 +104,15 @@ def test_only_attributes_that_hide_an_element_hide_its_text(attributes, shown):
     assert main_text(f"<body><article {attributes}><p>{LONG}</article>") == (LONG if shown else "")
 
 
+def test_lists_tables_and_code_directly_in_the_body_are_kept():
+    items = "<ul><li>one<li>two</ul><table><tr><th>k<td>v</table><pre>x = 1</pre>"
+    kept = ["one", "two", "k", "v", "x = 1"]
+    menu, legal = "<div><a href=1>Home</a></div>", "<div>Legal</div>"
+    assert main_text(f"<body>{menu}<p>{LONG}</p>{items}{menu}<p>{LONG}</p>{legal}").split("\n\n") == [LONG, *kept, LONG]
+    assert main_text(f"<body>{menu}<p>{LONG}</p><h2>Parts</h2>{items}{legal}").split("\n\n") == [LONG, "Parts", *kept]
+    assert main_text(f"<body>{menu}<div><p>{LONG}</p></div>{items}<section><p>{LONG}</p></section>{legal}").split("\n\n") == [LONG, *kept, LONG]
+
+
 def test_longest_rule_wins_and_blocks_reach_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     rows = [

@@ -51,6 +51,8 @@ CLOSED_BY = {
 }
 SCOPES = frozenset("html body table ul ol dl article main section div".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements of lists, tables and code, whose text is often too short to look like running text.
+ITEMS = frozenset("li dt dd td th caption pre".split())
 MARKS = re.compile(r"[.,;:!?。、，！？…]")
 
 
@@ -303,7 +305,9 @@ def main_text(page: str | None, share: float = 0.3) -> str:
 
     Paths that score at least ``share`` of the best one hold content. What else stands in
     the element that holds them all (the enclosing article or main element, if any) belongs
-    to it: headings, lists and short paragraphs.
+    to it: headings, lists and short paragraphs. If only the body holds them all, the
+    article reaches from the first to the last block of content, with the lists, tables and
+    code that adjoin these; blocks that are mostly links are left out of it.
     """
     found = blocks(page or "", share)
     if not found:
@@ -318,13 +322,31 @@ def main_text(page: str | None, share: float = 0.3) -> str:
         while all(len(p) > depth + 1 and p[depth] == content[0][depth] for p in content):
             depth += 1
         holder = content[0][:depth]
-    narrow = holder and holder[-1] not in ("html", "body")
-    chosen = [
-        b.text
-        for b in found
-        if (b.path[: len(holder)] == holder if narrow else b.path in content or (b.path and b.path[-1] in HEADINGS))
+    if holder and holder[-1] not in ("html", "body"):
+        return "\n\n".join(b.text for b in found if b.path[: len(holder)] == holder)
+    return "\n\n".join(b.text for b in _without_holder(found, frozenset(content)))
+
+
+def _without_holder(found: list[Block], content: frozenset[tuple[str, ...]]) -> list[Block]:
+    """The blocks of an article that no element of its own encloses, and all headings."""
+
+    def is_text(block: Block) -> bool:
+        return 2 * block.linked <= len(block.text)
+
+    def adjoins(block: Block) -> bool:
+        return any(tag in HEADINGS or tag in ITEMS for tag in block.path) and is_text(block)
+
+    places = [k for k, block in enumerate(found) if block.path in content]
+    first, last = places[0], places[-1]
+    while first > 0 and adjoins(found[first - 1]):
+        first -= 1
+    while last + 1 < len(found) and adjoins(found[last + 1]):
+        last += 1
+    return [
+        block
+        for k, block in enumerate(found)
+        if block.path in content or (block.path and block.path[-1] in HEADINGS) or (first <= k <= last and is_text(block))
     ]
-    return "\n\n".join(chosen)
 
 
 def with_main_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:
