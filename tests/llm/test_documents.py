@@ -221,6 +221,15 @@ def test_secrets_are_found_by_form_and_by_entropy():
         assert [k for *_, k in found] == kinds, text
 
 
+def test_what_stands_beside_a_secret_told_by_form_is_scanned():
+    # All credentials here are made up for the test.
+    digest, token, other = "0123456789abcdef" * 2, "Zx8Qw3Lp0Vn7Rt5Ky2Hb9Mc4Sd6Fg1Jk3Tu8Wq5E", "Hb9Mc4Zx8Qw3Lp0Vn7Rt5Ky2"
+    text = f"see /download/{digest}/{token} and {other}/{digest}/x/{digest}/{token}"
+    allowed = [re.compile(p) for p in secret_scan.ALLOWED]
+    found = [(text[a:b].strip("/"), kind) for a, b, kind in secret_scan.find_secrets(text, allowed)]
+    assert found == [(digest, "hex"), (token, "entropy"), (other, "entropy"), (digest, "hex"), (digest, "hex"), (token, "entropy")]
+
+
 def test_running_entropy_equals_entropy_of_each_window():
     rng = random.Random(4)
     text = "".join(rng.choices("aaabcdefgh0123", k=300))

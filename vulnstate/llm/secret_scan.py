@@ -77,13 +77,25 @@ def looks_random(text: str) -> bool:
     return any(c.isdigit() for c in text) and any(c.isalpha() for c in text)
 
 
+def _uncovered(start: int, end: int, spans: Sequence[tuple[int, int, str]], at: int) -> Iterator[tuple[int, int]]:
+    """The parts of ``start`` to ``end`` that no span covers and that hold a window; ``spans`` are sorted and begin at ``at``."""
+    least = min(kind.window for kind in CLASSES)
+    while at < len(spans) and spans[at][0] < end:
+        if spans[at][0] - start >= least:
+            yield start, spans[at][0]
+        start = max(start, spans[at][1])
+        at += 1
+    if end - start >= least:
+        yield start, end
+
+
 def find_secrets(text: str | None, allowed: Sequence[re.Pattern[str]] = ()) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` in code points, by start and then in the order of ``KINDS``.
 
     Values assigned to a credential's name (8 or more characters), access-key ids and long
-    hexadecimal strings are told by form. Other candidate strings are searched for windows
-    of high entropy, one character class at a time; strings that wholly match an allowed
-    pattern, or overlap what was already found, are left out.
+    hexadecimal strings are told by form. What these leave of other candidate strings is
+    searched for windows of high entropy, one character class at a time; strings that wholly
+    match an allowed pattern are left out.
     """
     text = text or ""
     found = []
@@ -93,24 +105,28 @@ def find_secrets(text: str | None, allowed: Sequence[re.Pattern[str]] = ()) -> l
     if "AKIA" in text:
         found += [(*m.span(), "access") for m in ACCESS.finditer(text)]
     found += [(*m.span(), "hex") for m in HEX.finditer(text)]
-    by_form = list(found)
+    by_form = sorted(found)
+    at = 0
     for candidate in CANDIDATE.finditer(text):
-        first, last = candidate.span()
-        if not looks_random(candidate[0]) or any(a < last and first < b for a, b, _ in by_form) or any(p.fullmatch(candidate[0]) for p in allowed):
-            continue
-        runs = {
-            (first + part.start() + a, first + part.start() + b)
-            for kind in CLASSES
-            for part in kind.run.finditer(candidate[0])
-            for a, b in high_entropy_runs(part[0], kind.window, kind.bits)
-        }
-        end = -1
-        for a, b in sorted(runs):
-            if a > end:
-                found.append((a, b, "entropy"))
-            elif b > end:
-                found[-1] = (found[-1][0], b, "entropy")
-            end = max(end, b)
+        while at < len(by_form) and by_form[at][1] <= candidate.start():
+            at += 1
+        for first, last in _uncovered(*candidate.span(), by_form, at):
+            part = text[first:last]
+            if not looks_random(part) or any(p.fullmatch(part) for p in allowed):
+                continue
+            runs = {
+                (first + run.start() + a, first + run.start() + b)
+                for kind in CLASSES
+                for run in kind.run.finditer(part)
+                for a, b in high_entropy_runs(run[0], kind.window, kind.bits)
+            }
+            end = -1
+            for a, b in sorted(runs):
+                if a > end:
+                    found.append((a, b, "entropy"))
+                elif b > end:
+                    found[-1] = (found[-1][0], b, "entropy")
+                end = max(end, b)
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
