@@ -230,6 +230,18 @@ def test_what_stands_beside_a_secret_told_by_form_is_scanned():
     assert found == [(digest, "hex"), (token, "entropy"), (other, "entropy"), (digest, "hex"), (digest, "hex"), (token, "entropy")]
 
 
+def test_random_letters_are_found_and_words_are_not():
+    # All credentials here are made up for the test.
+    allowed = [re.compile(p) for p in secret_scan.ALLOWED]
+    for secret in ("xKqZvRtPwLmNsBdFgHjY", "qzxkvjwpbnmtrghsdfly", "QZXKVJWPBNMTRGHSDFLY", "kRw/TbXe+NqLzVuPyGmCaHdJs"):
+        assert secret_scan.find_secrets(f"my {secret} end", allowed) == [(3, 3 + len(secret), "entropy")], secret
+    for name in (
+        "getHttpStatusFromResponse", "columnNameOfCorruptRecord", "FlatMapGroupsInPandas", "listRuntimeSQLConfigs", "StackOverflowException",
+        "Kraftfahrzeughaftpflichtversicherung", "UNCOPYRIGHTABLEPHLEGM", "src/main/java/JdbcUtils/QueryPlanner", "-" * 40, "12345678901234567890", "a-B/" * 5000,
+    ):
+        assert secret_scan.find_secrets(f"my {name} end", allowed) == [], name
+
+
 def test_running_entropy_equals_entropy_of_each_window():
     rng = random.Random(4)
     text = "".join(rng.choices("aaabcdefgh0123", k=300))

@@ -36,10 +36,21 @@ CLASSES = (
     CharacterClass(re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 20, 3.7),
 )
 
+#: Pairs of letters that hardly occur within words of European languages, but do in most random strings.
+ODD_PAIRS = (
+    "q[a-tv-z]|[bfghjkmpvwxyz]q|j[b-df-hj-np-tv-xz]|v[bcdfghjmptwxz]|w[jvxz]|x[bdgjkmnrvxz]|[bcdfghjkmpstvwz]x|c[bfgjpvw]|y[jy]|[jpx]v|[fgmp]j|z[jr]"
+)
+LOWER = f"(?:(?!{ODD_PAIRS})[a-z])"
+UPPER = f"(?:(?!{ODD_PAIRS.upper()})[A-Z])"
+#: Words written together, such as getHttpStatus or PartOfSpeech.
+CAMEL = f"{LOWER}*+(?:[A-Z]{{0,4}}(?:[A-Z]{LOWER}{{2,}}+|(?:As|At|By|Db|Do|Id|If|In|Is|It|Ms|My|No|Of|On|Or|Py|To|Up)(?![a-z])))*+[A-Z]{{0,5}}"
+#: One part of a name or path. It is matched once and for all, so that long paths take linear time.
+WORD = f"(?>(?:[A-Z]?[a-z]{{0,7}}|[A-Z]{{1,7}}|[0-9]{{1,8}}|{UPPER}++|{CAMEL})(?![A-Za-z0-9]))"
+
 #: Random-looking strings that are no secrets: UUIDs, and names or paths made of words.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"/?([A-Z]?[a-z]*|[A-Z]+|[0-9]{1,8})([-_/=+]++([A-Z]?[a-z]*|[A-Z]+|[0-9]{1,8}))*",
+    f"/?{WORD}(?:[-_/=+]++{WORD})*+",
 )
 
 SPANS = "array<struct<start int, end int, kind string>>"
@@ -72,9 +83,9 @@ def high_entropy_runs(text: str, window: int, bits: float) -> list[tuple[int, in
     return runs
 
 
-def looks_random(text: str) -> bool:
-    """Whether a string mixes digits and letters, as encoded random bytes do and words don't."""
-    return any(c.isdigit() for c in text) and any(c.isalpha() for c in text)
+def has_letters(text: str) -> bool:
+    """Whether a string is more than a number or a ruler, as encoded random bytes are."""
+    return any(c.isalpha() for c in text)
 
 
 def _uncovered(start: int, end: int, spans: Sequence[tuple[int, int, str]], at: int) -> Iterator[tuple[int, int]]:
@@ -112,7 +123,7 @@ def find_secrets(text: str | None, allowed: Sequence[re.Pattern[str]] = ()) -> l
             at += 1
         for first, last in _uncovered(*candidate.span(), by_form, at):
             part = text[first:last]
-            if not looks_random(part) or any(p.fullmatch(part) for p in allowed):
+            if not has_letters(part) or any(p.fullmatch(part) for p in allowed):
                 continue
             runs = {
                 (first + run.start() + a, first + run.start() + b)
