@@ -47,6 +47,13 @@ def test_measures_equal_plain_counts(spark):
     assert Counter((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in judged) == expected
 
 
+def test_repetition_is_found_around_a_window_with_a_similar_hash(spark):
+    # The hashes of the windows "a193556 b c" and "a983136 b c" share their upper 38 bits.
+    for one, other in (("a193556", "a983136"), ("a983136", "a193556")):
+        docs = made_up_documents(spark, [(1, f"{one} b c {other} b c {one} b c")])
+        assert quality_cascade.judge_documents(docs).first().n_repeat_words == 6
+
+
 def test_cascade_keeps_what_no_rule_rejects_in_any_order(spark):
     good = " ".join(f"word{k}" for k in range(80))
     docs = made_up_documents(spark, [(1, good), (2, "short"), (3, "same three words " * 40), (4, good.upper()), (5, None), (6, good + " #" * 60)])

@@ -14,8 +14,6 @@ from vulnstate.llm.columns import let
 SPACE = " \t\n\x0b\f\r"
 SPACES = r"[ \t-\r]+"
 WINDOW = 3
-#: Windows are sorted as one long each: hash bits above, the window's position below.
-POSITION = (1 << 26) - 1
 
 Measures = Mapping[str, Column]
 
@@ -47,26 +45,18 @@ def words(text: Column) -> Column:
 def _repeated_words(tokens: Column) -> Column:
     """How many words stand in a three-word window that the text holds at least twice.
 
-    Windows are sorted by hash, so equal ones become neighbours; neighbours are compared
-    word by word, so that a hash collision does not count as a repetition.
+    Windows are sorted by hash, those with equal hashes by their words, and then by place. So
+    equal ones are always neighbours, and words are only compared where hashes are equal.
     """
 
     count = F.size(tokens) - (WINDOW - 1)
     windows = F.arrays_zip(*(F.slice(tokens, k + 1, count) for k in range(WINDOW)))
-    keys = F.transform(windows, lambda window, i: F.xxhash64(window).bitwiseAND(~POSITION).bitwiseOR(i))
-
-    def place(key: Column) -> Column:
-        return key.bitwiseAND(POSITION).cast("int")
-
-    def same_words(pair: Column) -> Column:
-        equal = [F.get(tokens, place(pair["0"]) + k) == F.get(tokens, place(pair["1"]) + k) for k in range(WINDOW)]
-        return equal[0] & equal[1] & equal[2]
+    keys = F.transform(windows, lambda window, i: F.struct(F.xxhash64(window).alias("hash"), window.alias("words"), i.alias("place")))
 
     def repeated(ordered: Column) -> Column:
         neighbours = F.arrays_zip(F.slice(ordered, 1, count), F.slice(ordered, 2, count))
-        alike = F.filter(neighbours, lambda pair: pair["0"].bitwiseXOR(pair["1"]).between(0, POSITION))
-        twins = F.filter(alike, same_words)
-        return F.sort_array(F.array_distinct(F.flatten(F.transform(twins, lambda pair: F.array(place(pair["0"]), place(pair["1"]))))))
+        twins = F.filter(neighbours, lambda pair: (pair["0"]["hash"] == pair["1"]["hash"]) & (pair["0"]["words"] == pair["1"]["words"]))
+        return F.sort_array(F.array_distinct(F.flatten(F.transform(twins, lambda pair: F.array(pair["0"]["place"], pair["1"]["place"])))))
 
     def covered(places: Column) -> Column:
         return F.aggregate(
