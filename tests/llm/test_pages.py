@@ -37,6 +37,17 @@ def test_archived_pages_come_back_through_the_index(spark, monkeypatch):
     assert warc.captured_payloads(pages.limit(0), warc.write_index(warc.write_archives(pages.limit(0), empty), empty)).count() == 0
 
 
+def test_captures_that_share_url_and_id_are_all_read(spark, monkeypatch):
+    monkeypatch.setattr(warc, "BLOCK_LINES", 3)
+    url, large = "http://x.example/", "y" * 2000
+    rows = [(page, url, f"{page} {k}") for page in (None, 5) for k in range(8)] + [(5, url, large), (1, url, large), (9, url, "last")]
+    pages = spark.createDataFrame(rows, PAGES)
+    folder = new_folder(pages, "archive")
+    found = warc.captured_payloads(pages, warc.write_index(warc.write_archives(pages, folder), folder)).collect()
+    expected = [(str(page), hashlib.sha1(html.encode()).hexdigest()) for page, _, html in rows]
+    assert sorted((str(r.page_id), r.payload_digest) for r in found) == sorted(expected)
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

@@ -6,7 +6,7 @@ import json
 import re
 import uuid
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -173,28 +173,35 @@ def _directory(folder: str, name: str) -> tuple[list[tuple[bytes, int]], list[tu
 
 
 @lru_cache(maxsize=4)
-def _block(folder: str, name: str, start: int, size: int) -> dict[tuple[str, int | None], tuple[str, int, int]]:
-    """The captures of one block, by URL key and page."""
+def _block(folder: str, name: str, start: int, size: int) -> dict[tuple[str, int | None], list[tuple[str, int, int]]]:
+    """The captures of one block, by URL key and page, which several may share."""
     system, top = _open(folder)
     with system.open_input_file(f"{top}/{name}.gz") as file:
         lines = zlib.decompress(file.read_at(size, start)).decode().split("\n")
-    return {(key, page): (file, start, size) for key, page, file, start, size in map(json.loads, lines)}
+    found: dict[tuple[str, int | None], list[tuple[str, int, int]]] = {}
+    for key, page, *place in map(json.loads, lines):
+        found.setdefault((key, page), []).append(tuple(place))
+    return found
 
 
-def find_capture(index: CaptureIndex, key: str, page_id: int | None) -> tuple[str, int, int] | None:
-    """Where a capture's record lies: a search among files, one among blocks, one read of a block."""
+def find_captures(index: CaptureIndex, key: str, page_id: int | None) -> Iterator[tuple[str, int, int]]:
+    """Where the records of a URL key and page lie: a search among files, one among blocks, and the blocks that hold them.
+
+    Equal entries are in one file, but may go on over several of its blocks.
+    """
     place = _place(key, page_id)
     file = bisect_right(index.firsts, place) - 1
     if file < 0:
-        return None
+        return
     firsts, places = _directory(index.folder, index.files[file])
-    block = bisect_right(firsts, place) - 1
-    return _block(index.folder, index.files[file], *places[block]).get((key, page_id)) if block >= 0 else None
+    for block in range(max(bisect_left(firsts, place) - 1, 0), bisect_right(firsts, place)):
+        yield from _block(index.folder, index.files[file], *places[block]).get((key, page_id), ())
 
 
 def read_captures(wanted: DataFrame, index: CaptureIndex) -> DataFrame:
-    """``page_id``, ``record_type``, ``refers_to`` and ``payload`` for each wanted ``(url, page_id)``.
+    """``page_id``, ``record_type``, ``refers_to``, ``declared`` digest and ``payload`` of the wanted ``(url, page_id)``.
 
+    Every capture of a wanted pair is returned once, however often the pair is asked for.
     Requests are sorted like the index, so that each task reads its blocks once and in
     order. The records found are then read file by file, in the order in which they lie. Captures
     that the index doesn't have give no row. A revisit has no payload of its own.
@@ -203,15 +210,14 @@ def read_captures(wanted: DataFrame, index: CaptureIndex) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pages = batch.column(1).to_pylist()
-            found = [find_capture(index, key, page) for key, page in zip(batch.column(0).to_pylist(), pages, strict=True)]
-            rows = [(page, *place) for page, place in zip(pages, found, strict=True) if place]
+            rows = [(page, *place) for key, page in zip(batch.column(0).to_pylist(), pages, strict=True) for place in find_captures(index, key, page)]
             columns = list(zip(*rows, strict=True)) or [[]] * 4
             kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["page_id", "file", "start", "size"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, top = _open(index.folder)
-        kinds = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())])
+        kinds = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("declared", pa.string()), ("payload", pa.binary())])
         for batch in batches:
             for name, places in groupby(batch.to_pylist(), key=lambda row: row["file"]):
                 with system.open_input_file(f"{top}/{name}") as file:
@@ -219,7 +225,8 @@ def read_captures(wanted: DataFrame, index: CaptureIndex) -> DataFrame:
                     for row in places:
                         headers, payload = parse_record(file.read_at(row["size"], row["start"]))
                         other = headers.get("WARC-Refers-To")
-                        rows.append((row["page_id"], headers["WARC-Type"], int(other[10:-1]) if other else None, None if other else payload))
+                        declared = headers["WARC-Payload-Digest"].removeprefix("sha1:")
+                        rows.append((row["page_id"], headers["WARC-Type"], int(other[10:-1]) if other else None, declared, None if other else payload))
                         held += len(payload)
                         if held > 8_000_000:
                             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), kinds, strict=True)], schema=kinds)
@@ -227,25 +234,28 @@ def read_captures(wanted: DataFrame, index: CaptureIndex) -> DataFrame:
                     if rows:
                         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), kinds, strict=True)], schema=kinds)
 
-    asked = wanted.select(url_key(F.col("url")).alias("key"), F.col("page_id").cast("long").alias("page_id"))
+    asked = wanted.select(url_key(F.col("url")).alias("key"), F.col("page_id").cast("long").alias("page_id")).distinct()
     ordered = asked.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
     places = ordered.mapInArrow(find, "page_id long, file string, start long, size long")
     by_file = places.repartitionByRange("file", "start").sortWithinPartitions("file", "start")
-    return by_file.mapInArrow(read, "page_id long, record_type string, refers_to long, payload binary")
+    return by_file.mapInArrow(read, "page_id long, record_type string, refers_to long, declared string, payload binary")
 
 
 def captured_payloads(pages: DataFrame, index: CaptureIndex) -> DataFrame:
     """Size and SHA-1 of every page's full content as archived, following revisits to what they refer to."""
+    size, digest = F.octet_length("payload").cast("long"), F.sha1("payload")
     read = read_captures(pages, index).select(
-        "page_id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("bytes"), F.sha1("payload").alias("digest")
+        "page_id", "record_type", "refers_to", "declared", size.alias("payload_bytes"), digest.alias("payload_digest")
     )
     read = stage(read, "captures-read")
     responses, revisits = read.where("refers_to IS NULL"), read.where("refers_to IS NOT NULL")
-    referred = responses.join(revisits.select(F.col("refers_to").alias("page_id")).distinct(), "page_id", "left_semi")
+    # Pages with different content can share an id, so an original is told by its digest too.
+    wanted = revisits.select(F.col("refers_to").alias("page_id"), F.col("declared").alias("payload_digest")).distinct()
+    referred = responses.join(wanted, ["page_id", "payload_digest"], "left_semi").dropDuplicates(["page_id", "payload_digest"])
     originals = stage(
-        referred.dropDuplicates(["page_id"]).select(F.col("page_id").alias("refers_to"), F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest")),
+        referred.select(F.col("page_id").alias("refers_to"), F.col("payload_digest").alias("declared"), "payload_bytes", "payload_digest"),
         "originals",
     )
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    followed = revisits.drop("bytes", "digest").join(originals, "refers_to", "left").select(columns)
-    return responses.withColumnsRenamed({"bytes": "payload_bytes", "digest": "payload_digest"}).select(columns).unionByName(followed)
+    followed = revisits.drop("payload_bytes", "payload_digest").join(originals, ["refers_to", "declared"], "left").select(columns)
+    return responses.select(columns).unionByName(followed)
