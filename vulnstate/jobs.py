@@ -12,6 +12,7 @@ the published tables, single questions into folders of their own.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,11 @@ from vulnstate.operators import (
     distro,
     enrich,
     explain,
+    exposure,
     history as hist,
     incremental,
     metrics,
+    own_checks,
     publishing,
     quality,
     retention,
@@ -51,6 +54,7 @@ from vulnstate.schemas import (
 )
 from vulnstate.sources import corpus, nvd, osv, overrides
 from vulnstate.sources.landing import changed_units
+from vulnstate.sources.own_feeds import DISTRO_FEED, OwnFeed, check_feeds
 from vulnstate.sources.tables import FeedTables
 
 
@@ -378,6 +382,25 @@ def current_advisories(spark: SparkSession, sf_dir: str, run_no: int | None = No
     return _answers(spark, sf_dir).write(_one(plan.current), f"current/run_no={plan.single.run_no}")
 
 
+def run_with_own_feeds(
+    spark: SparkSession, sf_dir: str, run_no: int | None = None, feeds: Sequence[OwnFeed] = (DISTRO_FEED,)
+) -> DataFrame:
+    """Current advisories decided with a deployment's own feeds beside the four built-in ones.
+
+    By default these are the distributions' statements. Unusable feeds are refused before
+    anything is read. To publish scheduled runs with own feeds, give them to the
+    :class:`~vulnstate.plans.warehouse.Warehouse`.
+    """
+    tables = _tables(spark, sf_dir)
+    check_feeds(feeds, tables)
+    plan = AdvisoryPlan.for_run(tables, run_no, own_feeds=feeds)
+    run, wh = plan.single, _answers(spark, sf_dir)
+    if feeds:
+        own = wh.write(_one(plan.landed_own), f"raw/own/run_no={run.run_no}").withColumn("asof_run", F.lit(run.run_no))
+        plan = AdvisoryPlan(tables, [run], own_feeds=feeds, landed={"own": own})
+    return wh.write(_one(plan.current), f"current/run_no={run.run_no}")
+
+
 def _current(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
     return _one(_plan(spark, sf_dir, run_no).current)
 
@@ -679,6 +702,24 @@ def current_quality_checks(spark: SparkSession, sf_dir: str, run_no: int | None
     return wh.read(f"checks/run_no={n}")
 
 
+def own_quality_checks(
+    spark: SparkSession, sf_dir: str, run_no: int | None = None, checks: DataFrame | None = None
+) -> DataFrame:
+    """The standard checks and a deployment's own ones on the current history versions after run N.
+
+    ``checks`` has one row per check, as ``own_checks.default_checks`` gives. Results are
+    stored with the run. Unusable checks are refused before any runs.
+    """
+    wh = _warehouse(spark, sf_dir)
+    run = wh.tables.run(run_no)
+    ends = {c: F.lit(None).cast("timestamp") for c in ("effective_from", "effective_to")}
+    declared = hist.history_view(_current(spark, sf_dir, run.run_no).withColumns(ends))
+    own = own_checks.usable_checks(own_checks.default_checks(spark) if checks is None else checks, declared)
+    wh.ensure_through(run.run_no)
+    current = hist.history_view(wh.open_versions(run.run_no))
+    return wh.write(own_checks.run_checks(current, run.ts, own), f"own_checks/run_no={run.run_no}")
+
+
 def source_health(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
     """Per source: fetched completely in run N, records loaded, last fetch, error; stored with the run."""
     plan = _plan(spark, sf_dir, run_no)
@@ -747,6 +788,15 @@ def publish_change_feed(spark: SparkSession, sf_dir: str, run_no: int | None = N
     return wh.write(publishing.change_feed(previous, current), f"changes/run_no={run.run_no}")
 
 
+def exposed_packages(spark: SparkSession, sf_dir: str, inventory: DataFrame, run_no: int | None = None) -> DataFrame:
+    """Advisories of run N that the installed packages of ``inventory`` are exposed to, and what mends them.
+
+    ``inventory`` has ``package_name`` and ``installed_version``.
+    """
+    wh = _warehouse(spark, sf_dir)
+    return exposure.exposed_packages(wh.decided(wh.tables.run(run_no)), inventory)
+
+
 def run_alerts(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
     """Run N checked for stuck decisions, failing or slow sources, stale evidence and silent rules."""
     wh = _warehouse(spark, sf_dir)

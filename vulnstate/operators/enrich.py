@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnstate.operators.staging import advisory_id
-from vulnstate.schemas import SOURCE_CORPUS, SOURCE_NVD, SOURCE_OSV, SOURCE_OVERRIDES
+from vulnstate.schemas import ALL_SOURCES, SOURCE_CORPUS, SOURCE_NVD, SOURCE_OSV, SOURCE_OVERRIDES
 
 
 def _run_cols(df: DataFrame) -> list[str]:
@@ -30,13 +30,17 @@ def _of(source: str, value: str, extra: Column | None = None) -> Column:
     return F.when(cond, F.col(value))
 
 
+def _of_own_feeds(value: str) -> Column:
+    return F.when(~F.col("source_id").isin(*ALL_SOURCES), F.col(value))
+
+
 def _deciding() -> Column:
     """Only overrides with a status are applied."""
     return F.col("status").isNotNull()
 
 
 def package_signals(obs: DataFrame) -> DataFrame:
-    """Per advisory: OSV, corpus and package-override signals and the contributing sources.
+    """Per advisory: OSV, corpus, own-feed and package-override signals and the contributing sources.
 
     All-NULL corpus fix flags stay NULL (a maximum ignores NULLs), so the effective fix
     can fall through to OSV. Only overrides with a status are applied, but any package
@@ -49,6 +53,8 @@ def package_signals(obs: DataFrame) -> DataFrame:
         F.max(_of(SOURCE_OSV, "notes")).alias("osv_summary"),
         F.max(_of(SOURCE_CORPUS, "fix_available")).alias("corpus_fix_available"),
         F.max(_of(SOURCE_CORPUS, "fixed_version")).alias("corpus_fixed_version"),
+        F.max(_of_own_feeds("fix_available")).alias("own_fix_available"),
+        F.max(_of_own_feeds("fixed_version")).alias("own_fixed_version"),
         F.max(_of(SOURCE_OVERRIDES, "status", _deciding())).alias("pkg_override_status"),
         F.max(_of(SOURCE_OVERRIDES, "notes", _deciding())).alias("pkg_override_reason"),
         F.max(_of(SOURCE_OVERRIDES, "source_updated_at", _deciding())).alias("pkg_override_updated"),
@@ -86,8 +92,9 @@ def nvd_signals(obs: DataFrame) -> DataFrame:
 def enrich(obs: DataFrame) -> DataFrame:
     """One enriched row per advisory with the resolved fix, score, rejection and override.
 
-    ``fix_available`` is the first non-NULL of the corpus flag, the OSV flag and false;
-    ``fixed_version`` is the corpus version when present (even empty), else OSV's;
+    ``fix_available`` is the first non-NULL of the corpus flag, the OSV flag, that of own
+    feeds and false; ``fixed_version`` is the corpus version when present (even empty),
+    else OSV's, else that of own feeds;
     ``is_rejected`` is NULL for a CVE without an NVD record. The package override wins
     over the CVE-wide one column by column.
     """
@@ -111,8 +118,8 @@ def enrich(obs: DataFrame) -> DataFrame:
         "osv_summary",
         "corpus_fix_available",
         "corpus_fixed_version",
-        F.coalesce("corpus_fix_available", "osv_fix_available", F.lit(False)).alias("fix_available"),
-        F.coalesce("corpus_fixed_version", "osv_fixed_version").alias("fixed_version"),
+        F.coalesce("corpus_fix_available", "osv_fix_available", "own_fix_available", F.lit(False)).alias("fix_available"),
+        F.coalesce("corpus_fixed_version", "osv_fixed_version", "own_fixed_version").alias("fixed_version"),
         F.col("nvd_cvss_score").alias("cvss_score"),
         (F.col("nvd_rejection_status") == "rejected").alias("is_rejected"),
         "contributing_sources",

@@ -14,6 +14,27 @@ STALL_DAYS = 90
 STALL_TOLERANCE = 10
 
 
+def standard_violations(as_of: Column, stall_days: int = STALL_DAYS) -> dict[str, Column]:
+    """The five standard checks: name and the aggregate that counts the violations among current versions."""
+    stalled_since = as_of - F.make_dt_interval(days=F.lit(stall_days))
+    return {
+        "no_null_states": F.count_if(F.col("state").isNull()),
+        "explanation_completeness": F.count_if(F.col("explanation").isNull() | (F.trim("explanation") == "")),
+        "fixed_has_version": F.count_if(
+            (F.col("state") == "fixed") & (F.col("fixed_version").isNull() | (F.trim("fixed_version") == ""))
+        ),
+        "cve_format": F.count_if(F.col("cve_id").isNotNull() & ~F.col("cve_id").rlike(CVE_PATTERN)),
+        "stalled_cves": F.count_distinct(
+            F.when((F.col("state_type") == "non_final") & (F.col("effective_from") < stalled_since), F.col(KEY))
+        ),
+    }
+
+
+def standard_limit(name: str, stall_tolerance: int = STALL_TOLERANCE) -> int:
+    """The number of violations from which on a standard check fails."""
+    return stall_tolerance if name == "stalled_cves" else 1
+
+
 def current_checks(
     history: DataFrame,
     as_of: Column,
@@ -30,18 +51,7 @@ def current_checks(
     """
     keys = by or []
     cur = history.where(F.col("effective_to").isNull())
-    stalled_since = as_of - F.make_dt_interval(days=F.lit(stall_days))
-    counts = cur.groupBy(*keys).agg(
-        F.count_if(F.col("state").isNull()).alias("no_null_states"),
-        F.count_if(F.col("explanation").isNull() | (F.trim("explanation") == "")).alias("explanation_completeness"),
-        F.count_if(
-            (F.col("state") == "fixed") & (F.col("fixed_version").isNull() | (F.trim("fixed_version") == ""))
-        ).alias("fixed_has_version"),
-        F.count_if(F.col("cve_id").isNotNull() & ~F.col("cve_id").rlike(CVE_PATTERN)).alias("cve_format"),
-        F.count_distinct(
-            F.when((F.col("state_type") == "non_final") & (F.col("effective_from") < stalled_since), F.col(KEY))
-        ).alias("stalled_cves"),
-    )
+    counts = cur.groupBy(*keys).agg(*[count.alias(name) for name, count in standard_violations(as_of, stall_days).items()])
     messages = {
         "no_null_states": "advisories with a NULL state",
         "explanation_completeness": "advisories with a missing or blank explanation",
@@ -51,7 +61,7 @@ def current_checks(
     }
     rows = []
     for name, text in messages.items():
-        limit = stall_tolerance if name == "stalled_cves" else 1
+        limit = standard_limit(name, stall_tolerance)
         v = F.col(name).cast("bigint")
         rows.append(
             F.struct(

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnstate.functions import is_valid_cve
-from vulnstate.schemas import SOURCE_CORPUS, SOURCE_NVD, SOURCE_OSV, SOURCE_OVERRIDES, SOURCE_PRIORITY
+from vulnstate.schemas import (
+    OWN_FEED_PRIORITY,
+    SOURCE_CORPUS,
+    SOURCE_NVD,
+    SOURCE_OSV,
+    SOURCE_OVERRIDES,
+    SOURCE_PRIORITY,
+)
 
 
 def _run_cols(df: DataFrame) -> list[str]:
@@ -121,11 +128,14 @@ UNION_COLUMNS = [
 ]
 
 
-def union_observations(corpus: DataFrame, overrides: DataFrame, nvd: DataFrame, osv: DataFrame) -> DataFrame:
-    """Stack the four staged sources with aligned, typed columns and a source priority.
+def union_observations(
+    corpus: DataFrame, overrides: DataFrame, nvd: DataFrame, osv: DataFrame, own: DataFrame | None = None
+) -> DataFrame:
+    """Stack the staged sources with aligned, typed columns and a source priority.
 
     Corpus rows flagged with an invalid CVE id are left out. Columns a source lacks are
-    NULL of the declared type; there is no deduplication across sources.
+    NULL of the declared type; there is no deduplication across sources. ``own`` holds the
+    staged observations of a deployment's own feeds, which name their source themselves.
     """
     parts = [
         (SOURCE_OVERRIDES, overrides),
@@ -133,17 +143,19 @@ def union_observations(corpus: DataFrame, overrides: DataFrame, nvd: DataFrame,
         (SOURCE_OSV, osv),
         (SOURCE_CORPUS, corpus.where(~F.col("has_invalid_cve"))),
     ]
+    if own is not None:
+        parts.append((None, own))
     out = None
     for source, df in parts:
         cols = [*_run_cols(df)]
         for name, dtype in UNION_COLUMNS:
-            if name == "source_id":
+            if name == "source_id" and source:
                 cols.append(F.lit(source).alias(name))
             elif name in df.columns:
                 cols.append(F.col(name).cast(dtype).alias(name))
             else:
                 cols.append(F.lit(None).cast(dtype).alias(name))
-        cols.append(F.lit(SOURCE_PRIORITY[source]).alias("source_priority"))
+        cols.append(F.lit(SOURCE_PRIORITY.get(source, OWN_FEED_PRIORITY)).alias("source_priority"))
         part = df.select(*cols)
         out = part if out is None else out.unionByName(part)
     return out

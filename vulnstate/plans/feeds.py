@@ -9,6 +9,7 @@ used twice is the same plan object and Spark can reuse its exchanges.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from vulnstate.operators import metrics, staging
 from vulnstate.schemas import DEFAULT_TEAM, SOURCE_CORPUS, SOURCE_NVD, SOURCE_OSV, SOURCE_OVERRIDES
 from vulnstate.sources import corpus, nvd, osv, overrides
 from vulnstate.sources.landing import fetches, last_good_landings
+from vulnstate.sources.own_feeds import OwnFeed, land_own_feeds, stage_own_feeds
 from vulnstate.sources.tables import FeedTables, RunInfo
 
 
@@ -35,6 +37,7 @@ class AdvisoryPlan:
         landed: dict[str, DataFrame] | None = None,
         given: dict[str, DataFrame] | None = None,
         feed_states: dict[str, DataFrame] | None = None,
+        own_feeds: Sequence[OwnFeed] = (),
     ):
         if not runs:
             raise ValueError("no runs to plan")
@@ -44,8 +47,9 @@ class AdvisoryPlan:
         self.span = (self.run_infos[0].run_no, self.last_run)
         self.team = team
         self.normalize_case = normalize_case
+        self.own_feeds = own_feeds
         # Raw tables already written for these runs (keyed 'corpus', 'overrides', 'nvd',
-        # 'osv'); when given, staging reads them instead of re-deriving them from the feeds.
+        # 'osv', 'own'); when given, staging reads them instead of re-deriving them from the feeds.
         for source, df in (landed or {}).items():
             self.__dict__[f"landed_{source}"] = df
         # Merged NVD/OSV records as of the run before ('nvd', 'osv'): with them a single-run
@@ -144,6 +148,10 @@ class AdvisoryPlan:
     def landed_osv(self) -> DataFrame:
         return osv.land_osv(self.osv_latest, self.runs)
 
+    @cached_property
+    def landed_own(self) -> DataFrame:
+        return land_own_feeds(self.own_feeds, self.tables, self.run_infos)
+
     # Staged sources.
     @cached_property
     def staged_corpus(self) -> DataFrame:
@@ -163,7 +171,8 @@ class AdvisoryPlan:
 
     @cached_property
     def observations(self) -> DataFrame:
-        return staging.union_observations(self.staged_corpus, self.staged_overrides, self.staged_nvd, self.staged_osv)
+        own = stage_own_feeds(self.landed_own) if self.own_feeds else None
+        return staging.union_observations(self.staged_corpus, self.staged_overrides, self.staged_nvd, self.staged_osv, own)
 
     @cached_property
     def enriched(self) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Every output of a run lives in a folder of its own::
 
-    <root>/raw/<source>/run_no=N   landed observations, stamped with the run id
+    <root>/raw/<source>/run_no=N   landed observations, stamped with the run id (those of
+                                   own feeds under 'own')
     <root>/feed_state/<nvd|osv>/run_no=N   merged NVD / OSV records as of run N
     <root>/landings/run_no=N       corpus shards and override file in force at run N
     <root>/quarantine/run_no=N     feed records that failed parsing or validation
@@ -37,6 +38,7 @@ applied one is refused.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +50,7 @@ from vulnstate.plans.feeds import AdvisoryPlan
 from vulnstate.schemas import SNAPSHOT_COLUMNS
 from vulnstate.session import shared_folder
 from vulnstate.sources.landing import landings_after
+from vulnstate.sources.own_feeds import OwnFeed, check_feeds
 from vulnstate.sources.tables import FeedTables, RunInfo
 
 SOURCES = ("corpus", "overrides", "nvd", "osv")
@@ -111,17 +114,28 @@ def feeds_tag(spark: SparkSession, sf_dir: str) -> str:
 class Warehouse:
     """The published tables of one deployment, under ``root``."""
 
-    def __init__(self, tables: FeedTables, root: str):
+    def __init__(self, tables: FeedTables, root: str, own_feeds: Sequence[OwnFeed] = ()):
+        check_feeds(own_feeds, tables)
         self.tables = tables
+        self.own_feeds = own_feeds
+        self.sources = (*SOURCES, "own") if own_feeds else SOURCES
         self.spark = tables.spark
         self.root = root.rstrip("/")
 
     @classmethod
-    def for_feeds(cls, spark: SparkSession, sf_dir: str, name: str = "main") -> "Warehouse":
-        """The warehouse of the feeds in ``sf_dir``, inside the folder of published tables."""
+    def for_feeds(
+        cls, spark: SparkSession, sf_dir: str, name: str = "main", own_feeds: Sequence[OwnFeed] = ()
+    ) -> "Warehouse":
+        """The warehouse of the feeds in ``sf_dir``, inside the folder of published tables.
+
+        ``own_feeds`` are decided on together with the built-in feeds in every run applied.
+        """
         shared_folder(spark)
         root = f"{published_folder(spark)}/vulnstate/{feeds_tag(spark, sf_dir)}/{name}"
-        return cls(FeedTables(spark, sf_dir), root)
+        return cls(FeedTables(spark, sf_dir), root, own_feeds)
+
+    def _plan(self, runs: list[RunInfo], **kw) -> AdvisoryPlan:
+        return AdvisoryPlan(self.tables, runs, own_feeds=self.own_feeds, **kw)
 
     # File-system helpers (driver-side metadata only; no data passes through the driver).
     def path(self, *parts) -> str:
@@ -214,7 +228,7 @@ class Warehouse:
         return self._declared(run.run_no).current.drop("asof_run")
 
     def _declared(self, run_no: int) -> AdvisoryPlan:
-        return AdvisoryPlan(self.tables, [self.tables.run(run_no)])
+        return self._plan([self.tables.run(run_no)])
 
     def _feed_state(self, source: str, run_no: int) -> DataFrame:
         schema = self._declared(run_no).feed_state(source).drop("asof_run").schema
@@ -284,7 +298,7 @@ class Warehouse:
         kw = {"team": team} if team else {}
 
         # 1. Landing.
-        plan = AdvisoryPlan(self.tables, [run], **kw) if prev is None or merge_all else self.plan_after(prev, run, **kw)
+        plan = self._plan([run], **kw) if prev is None or merge_all else self.plan_after(prev, run, **kw)
         # Stored with the chosen fetch's run as ``fetch_run_no``: ``run_no`` names the folders.
         self._note_fetches([run_no])
         chosen = self.write(
@@ -293,8 +307,7 @@ class Warehouse:
         for source in ("nvd", "osv"):
             self.write(plan.feed_state(source).drop("asof_run"), f"feed_state/{source}/run_no={run_no}")
             # Later steps read the state just written, which also cuts the lineage.
-        plan = AdvisoryPlan(
-            self.tables,
+        plan = self._plan(
             [run],
             given={
                 "nvd_latest": self._stored_latest("nvd", run),
@@ -304,7 +317,7 @@ class Warehouse:
             **kw,
         )
         landed = {}
-        for source in SOURCES:
+        for source in self.sources:
             df = getattr(plan, f"landed_{source}").drop("asof_run")
             landed[source] = self.write(df, f"raw/{source}/run_no={run_no}").withColumn(
                 "asof_run", F.lit(run_no)
@@ -314,7 +327,7 @@ class Warehouse:
             raise RunInterrupted(stop_after)
 
         # 2. Decide and publish.
-        decided = AdvisoryPlan(self.tables, [run], landed=landed, **kw)
+        decided = self._plan([run], landed=landed, **kw)
         current = self.write(decided.current.drop("asof_run"), f"current/run_no={run_no}")
         self.write(rollup.rollup_by_cve(current), f"rollup/run_no={run_no}")
         if stop_after == "current":
@@ -372,18 +385,22 @@ class Warehouse:
                     run.run_no,
                     self.tables.fetch_ids("corpus", run.run_no),
                 )
-        return AdvisoryPlan(self.tables, [run], feed_states=states, given=given, **kw)
+        return self._plan([run], feed_states=states, given=given, **kw)
 
     def plan_as_landed(self, run: RunInfo) -> AdvisoryPlan:
         """The plan of an applied run over the observations that it landed, without the feeds."""
         declared = self._declared(run.run_no)
         landed = {}
-        for source in SOURCES:
+        for source in self.sources:
+            if source == "own" and not self.committed(f"raw/own/run_no={run.run_no}"):
+                # Applied before the deployment had feeds of its own.
+                landed[source] = declared.landed_own.where(F.lit(False))
+                continue
             schema = getattr(declared, f"landed_{source}").drop("asof_run").schema
             stored = self.read(f"raw/{source}/run_no={run.run_no}", schema)
             landed[source] = stored.withColumn("asof_run", F.lit(run.run_no))
         in_force = self._landings(run.run_no).select(F.lit(run.run_no).alias("asof_run"), "*")
-        return AdvisoryPlan(self.tables, [run], landed=landed, given={"landings": in_force})
+        return self._plan([run], landed=landed, given={"landings": in_force})
 
     def _fetches_until(self, run_no: int) -> int:
         return self.tables.fetch_log.where(F.col("run_no") <= run_no).count()
@@ -461,7 +478,7 @@ class Warehouse:
         if self.applied_runs():
             raise RunOrderError("back-fill needs an empty warehouse")
         kw = {"team": team} if team else {}
-        plan = AdvisoryPlan(self.tables, cal, **kw)
+        plan = self._plan(cal, **kw)
         nos = [r.run_no for r in cal]
 
         def write_by_run(df: DataFrame, rel: str) -> DataFrame:
@@ -474,9 +491,9 @@ class Warehouse:
         for source in ("nvd", "osv"):
             write_by_run(plan.feed_state(source), f"feed_state/{source}")
         write_by_run(plan.landings.withColumnRenamed("run_no", "fetch_run_no"), "landings")
-        landed = {s: write_by_run(getattr(plan, f"landed_{s}"), f"raw/{s}") for s in SOURCES}
+        landed = {s: write_by_run(getattr(plan, f"landed_{s}"), f"raw/{s}") for s in self.sources}
         write_by_run(plan.quarantine, "quarantine")
-        decided = AdvisoryPlan(self.tables, cal, landed=landed, **kw)
+        decided = self._plan(cal, landed=landed, **kw)
         current = write_by_run(decided.current, "current")
         write_by_run(rollup.rollup_by_cve(current), "rollup")
 

@@ -11,6 +11,7 @@ SOURCE_NVD = "nvd"
 SOURCE_OSV = "osv"
 ALL_SOURCES = (SOURCE_CORPUS, SOURCE_OVERRIDES, SOURCE_NVD, SOURCE_OSV)
 SOURCE_PRIORITY = {SOURCE_OVERRIDES: 0, SOURCE_NVD: 1, SOURCE_OSV: 2, SOURCE_CORPUS: 3}
+OWN_FEED_PRIORITY = 99
 
 # Advisory states: final ones never need more work, non-final ones do.
 FINAL_STATES = ("fixed", "not_applicable", "wont_fix")
