@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnstate.llm import (
+    collocations,
     decontaminate,
     hilbert_shards,
     line_dedup,
@@ -15,6 +16,7 @@ from vulnstate.llm import (
     secret_scan,
     simhash,
     url_rules,
+    vector_join,
     warc,
 )
 from vulnstate.llm.staging import limit_batches, new_folder
@@ -106,3 +108,16 @@ def article_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     extracted = main_text.with_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every 50th embedding, in steps of 1/256, with all others."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.when(finite, steps).alias("vector"))
+    return vector_join.top_inner_products(vectors, F.col("vec_id") % 50 == 0)
+
+
+def phrases_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two and three words that hold together best in each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
