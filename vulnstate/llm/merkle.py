@@ -133,7 +133,8 @@ def with_membership_proofs(df: DataFrame, digest: str, group: str, order: Sequen
     """
     # A text that sorts like the group, with NULL first, and is never NULL.
     key = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
-    rows = df.select(F.struct("*").alias("_row"), key.alias("_group"), F.col(digest).alias("_digest"))
+    # Written first, since sorting reads its input twice and the digests come from wide rows.
+    rows = stage(df.select(F.struct("*").alias("_row"), key.alias("_group"), F.col(digest).alias("_digest")), "leaves")
     levels = _tree(_as_leaves(rows, [*(f"_row.{c}" for c in order), "_digest"]))
     subroots = _roots(levels).select(F.lit("").alias("_group"), F.col("_group").alias("_of"), "_digest")
     upper = _tree(_as_leaves(subroots, ["_of"]))
