@@ -66,14 +66,14 @@ def test_scores_are_exact_beyond_64_bits(spark, monkeypatch):
     assert (row.score, row.n) == (1_000_000 * big * big // ((big + 1) * (big + 2)), 2 * big + 3)
 
 
-def test_every_phrase_has_one_chunk(spark):
-    text = " ".join(random.Random(4).choices("abcdefgh", k=400)).encode()
-    chunks = list(collocations.chunks_of(text, 3))
+def test_every_phrase_has_one_chunk():
+    words = random.Random(4).choices("abcdefgh", k=2000)
+    text = " ".join(words).encode()
+    chunks = list(collocations.chunks_of(text))
     assert len(chunks) > 10
-    owned = [tuple(chunk.split()[i : i + 3]) for chunk, own in chunks for i in range(own)]
-    words = text.split()
-    assert owned == [tuple(words[i : i + 3]) for i in range(len(words))]
-    assert {c for c, _ in chunks[1:-1]} <= {c for c, _ in collocations.chunks_of(b"other start " + text + b" other end", 3)}
+    expected = [" ".join([*words, "", ""][i : i + 3]).encode() for i in range(len(words))]
+    assert [p for chunk in chunks for p in collocations.phrases_of(chunk)] == expected
+    assert {*chunks[1:-1]} <= {*collocations.chunks_of(b"other start, " + text + b" other end")}
 
 
 def test_a_table_without_texts_has_no_phrases(spark):

@@ -14,88 +14,109 @@ from pyspark.sql import functions as F
 
 from vulnstate.llm.staging import stage
 
-#: A chunk begins at every window of words whose hash this number divides.
-TRIGGER = 8
+#: A chunk begins at every pair of words whose hash this number divides.
+TRIGGER = 32
 #: Different phrases that a task counts before it hands the counts on.
-COUNTED = 250_000
+COUNTED = 400_000
 #: What no phrase reaches across.
 BREAKS = re.compile(rb"[.,;:!?\x0a-\x0d]+")
 NO_LANGUAGE = "und"
 
 
-def chunks_of(text: bytes, longest: int) -> Iterator[tuple[bytes, int]]:
-    """The text cut into overlapping chunks: ``(words joined by spaces, number of own words)``.
+def chunks_of(text: bytes) -> Iterator[bytes]:
+    """The text's words cut into overlapping chunks: its own words, a carriage return and the next two words.
 
-    A chunk begins where a piece between two breaks does, and at every window of
-    ``longest - 1`` words with a certain hash. It reaches to the end of the window that
-    begins the next one, so equal passages give equal chunks whatever surrounds them, and
-    each phrase of up to ``longest`` words lies wholly in the chunk that owns its first word.
+    Words are followed by a space, or by a line feed where a piece between two breaks ends. A
+    chunk begins with the text and at every two words with a certain hash, which also end the
+    chunk before it. So equal passages give equal chunks whatever surrounds them, and each
+    phrase of up to three words lies wholly in the chunk that owns its first word.
     """
     pieces = [words for piece in BREAKS.split(text.lower()) if (words := piece.split())]
     words = [word for piece in pieces for word in piece]
-    window = longest - 1
+    if not words:
+        return
+    joined = b"\n".join(map(b" ".join, pieces)) + b"\n"
+    starts = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
     hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
-    mixed = np.zeros(max(len(words) - window + 1, 0), np.uint64)
-    for k in range(window):
-        mixed = (mixed + hashes[k : k + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
-    triggers = np.flatnonzero((mixed >> np.uint64(32)) % np.uint64(TRIGGER) == 0).tolist()
-    at, begin = 0, 0
-    for piece in pieces:
-        end = begin + len(piece)
-        while at < len(triggers) and triggers[at] <= begin:
-            at += 1
-        while at < len(triggers) and triggers[at] + window <= end:
-            yield b" ".join(words[begin : triggers[at] + window]), triggers[at] - begin
-            begin = triggers[at]
-            at += 1
-        yield b" ".join(words[begin:end]), end - begin
-        begin = end
-
-
-def phrase_counts(docs: DataFrame, text: str, language: str, longest: int) -> DataFrame:
-    """How often each phrase of up to ``longest`` words occurs: ``lang, phrase`` (as bytes) and ``n``.
+    pairs = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]) * np.uint64(0xC2B2AE3D27D4EB4F)
+    at = np.flatnonzero((pairs >> np.uint64(32)) % np.uint64(TRIGGER) == 0)
+    at = at[at > 0]
+    begin = 0
+    for cut, end in zip(starts[at - 1].tolist(), starts[at + 1].tolist(), strict=True):
+        yield joined[begin:cut] + b"\r" + joined[cut:end]
+        begin = cut
+    yield joined[begin:] + b"\r"
 
+
+def _tokens(words: bytes) -> list[bytes]:
+    """Words in order, with two empty ones where a piece ends, so that no three words reach across."""
+    return words.replace(b"\n", b"   ").split(b" ")[:-1]
+
+
+def phrases_of(chunk: bytes) -> Iterator[bytes]:
+    """Three words from each place in a chunk that it owns, empty ones included."""
+    own, _, following = chunk.partition(b"\r")
+    first = _tokens(own)
+    words = first + _tokens(following)
+    return map(b" ".join, zip(first, words[1:], words[2:], strict=False))
+
+
+def phrase_counts(docs: DataFrame, text: str, language: str, least: int) -> DataFrame:
+    """How often phrases of up to three words occur: ``lang, phrase`` (as bytes) and ``n``.
+
+    Single words are all counted, longer phrases only returned with ``least`` occurrences.
     Equal chunks are first counted as a whole, then the phrases inside each different chunk
-    with the chunk's count, so that repeated passages are taken apart only once.
+    with the chunk's count, so that repeated passages are taken apart only once. Phrases of two
+    words are not shuffled by themselves: they are the sums over the third word.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, each in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found = list(chunks_of(each.as_py(), longest))
-                for first in range(0, len(found), 50_000):
-                    chunks, own = zip(*found[first : first + 50_000], strict=True)
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(own)), pa.array(chunks, pa.binary()), pa.array(own, pa.int32())], names=["lang", "chunk", "own"])
+                chunks = pa.array(chunks_of(each.as_py()), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(chunks)), chunks], names=["lang", "chunk"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counted: dict[str, Counter] = defaultdict(Counter)
 
         def counts() -> Iterator[pa.RecordBatch]:
             for lang, found in counted.items():
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found)), pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], names=["lang", "phrase", "n"])
+                words: Counter = Counter()
+                rows = []
+                for phrase, n in found.items():
+                    word, _, rest = phrase.partition(b" ")
+                    if word:
+                        words[word] += n
+                        if rest != b" ":
+                            rows.append((*phrase.rsplit(b" ", 1), n))
+                rows += [(word, b"", n) for word, n in words.items()]
+                for first in range(0, len(rows), 20_000):
+                    begun, last, n = zip(*rows[first : first + 20_000], strict=True)
+                    columns = [pa.repeat(lang, len(n)), pa.array(begun, pa.binary()), pa.array(last, pa.binary()), pa.array(n, pa.int64())]
+                    yield pa.RecordBatch.from_arrays(columns, names=["lang", "begun", "last", "n"])
             counted.clear()
 
         for batch in batches:
-            for lang, chunk, own, times in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words, found = chunk.split(b" "), counted[lang]
-                # Each phrase belongs to the chunk that owns its first word.
-                for length in range(1, longest + 1):
-                    phrases = map(b" ".join, zip(words[:own], *(words[k:] for k in range(1, length)), strict=False))
-                    if times == 1:
-                        found.update(phrases)
-                    else:
-                        for phrase in phrases:
-                            found[phrase] += times
-                if len(found) > COUNTED:
-                    yield from counts()
+            for lang, chunk, times in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                found = counted[lang]
+                if times == 1:
+                    found.update(phrases_of(chunk))
+                else:
+                    for phrase in phrases_of(chunk):
+                        found[phrase] += times
             if sum(map(len, counted.values())) > COUNTED:
                 yield from counts()
         yield from counts()
 
     named = docs.where(F.col(text) != "").select(F.coalesce(F.col(language), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text).cast("binary").alias("text"))
-    chunks = named.mapInArrow(parse, "lang string, chunk binary, own int")
-    dictionary = chunks.groupBy("lang", "chunk", "own").agg(F.count(F.lit(1)).alias("times"))
-    return dictionary.mapInArrow(count, "lang string, phrase binary, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    chunks = named.mapInArrow(parse, "lang string, chunk binary").groupBy("lang", "chunk").agg(F.count(F.lit(1)).alias("times"))
+    found = chunks.mapInArrow(count, "lang string, begun binary, last binary, n long").repartition("lang", "begun")
+    whole = found.groupBy("lang", "begun", "last").agg(F.sum("n").alias("n"))
+    of_one = ~F.contains("begun", F.lit(b" "))
+    # Both parts of the union read one shuffle. A filter on the key, pushed below it, would make a second.
+    of_two = whole.groupBy("lang", F.col("begun").alias("phrase")).agg(F.sum(F.when(~of_one, F.col("n"))).alias("n")).where(F.col("n") >= least)
+    others = whole.where(of_one | ((F.col("n") >= least) & (F.col("last") != F.lit(b""))))
+    return others.select("lang", F.when(of_one, F.col("begun")).otherwise(F.concat("begun", F.lit(b" "), "last")).alias("phrase"), "n").unionByName(of_two)
 
 
 def _part(words: Column, first: Column, length: Column) -> Column:
@@ -106,12 +127,11 @@ def collocations(
     docs: DataFrame,
     text: str = "text",
     language: str = "lang",
-    longest: int = 3,
     least: int = 10,
     share: int = 50,
     top: int = 2000,
 ) -> DataFrame:
-    """Each language's ``top`` phrases of 2 to ``longest`` words: ``lang, rank, phrase, a, l, r, n, score``.
+    """Each language's ``top`` phrases of two and three words: ``lang, rank, phrase, a, l, r, n, score``.
 
     Texts are lower-cased (A-Z only) and cut at punctuation and line ends; words are what
     spaces and tabs part. A phrase that occurs ``a`` times, ``least`` or more, is cut in two
@@ -122,10 +142,9 @@ def collocations(
     A missing language is ``und``; missing and empty texts have no words, and repeated rows
     count each. An empty table gives an empty result. Other columns are not read.
     """
-    # Rare phrases go before the table is written; single words stay, to count them all.
-    words = F.split(F.col("phrase").cast("string"), " ")
-    counted = phrase_counts(docs, text, language, longest).where((F.col("n") >= least) | ~F.contains("phrase", F.lit(b" ")))
-    counted = stage(counted.select("lang", F.col("phrase").cast("string").alias("phrase"), F.size(words).alias("length"), "n"), "phrases")
+    phrase = F.col("phrase").cast("string")
+    counted = phrase_counts(docs, text, language, least)
+    counted = stage(counted.select("lang", phrase.alias("phrase"), F.size(F.split(phrase, " ")).alias("length"), "n"), "phrases")
     frequent = counted.where(F.col("n") >= least).select("lang", "phrase", "length", F.col("n").alias("a"))
     found = frequent.where(F.col("length") > 1).withColumn("words", F.split("phrase", " "))
 
@@ -142,13 +161,8 @@ def collocations(
     cut = cut.withColumns({"_above": F.lit(1_000_000).cast("decimal(7,0)") * a * a, "_below": l * r}).withColumn("score", F.expr("_above div _below"))
     scored = cut.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
 
-    shorter = F.flatten(
-        F.transform(
-            F.sequence(F.lit(2), F.col("length") - 1),
-            lambda n: F.transform(F.sequence(F.lit(1), F.col("length") - n + 1), lambda first: _part(F.col("words"), first, n)),
-        )
-    )
-    inside = found.where(F.col("length") > 2).select("lang", F.explode(shorter).alias("phrase"), F.col("a").alias("longer"))
+    shorter = F.array(_part(F.col("words"), F.lit(1), F.lit(2)), _part(F.col("words"), F.lit(2), F.lit(2)))
+    inside = found.where(F.col("length") == 3).select("lang", F.explode(shorter).alias("phrase"), F.col("a").alias("longer"))
     inside = inside.groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
     kept = scored.join(inside, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("longer") < share * F.col("a"), F.lit(True)))
 
