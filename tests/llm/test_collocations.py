@@ -48,7 +48,9 @@ def made_up_texts(seed, n, words):
 
 @pytest.mark.parametrize("seed, words", [(1, 4), (2, 30), (3, 200)])
 def test_phrases_equal_plain_counts(spark, monkeypatch, seed, words):
-    monkeypatch.setattr(collocations, "COUNTED", 500)  # so that counts of one task are handed on in parts
+    # So that the counts of one task are handed on in parts, and to several buckets.
+    monkeypatch.setattr(collocations, "COUNTED", 500)
+    monkeypatch.setattr(collocations, "BUCKET_BYTES", 10_000)
     docs = [*made_up_texts(seed, 150, words), (None, "en"), ("", "en"), (" \t.", "fr"), ("same word " * 3000, "en"), ("a " * 500, "und"), ("lone", "it")]
     df = spark.createDataFrame([(1, t, lang, 5, "x") for t, lang in docs], SCHEMA)
     expected = plain_collocations(docs)
@@ -71,8 +73,10 @@ def test_every_phrase_has_one_chunk():
     text = " ".join(words).encode()
     chunks = list(collocations.chunks_of(text))
     assert len(chunks) > 10
-    expected = [" ".join([*words, "", ""][i : i + 3]).encode() for i in range(len(words))]
-    assert [p for chunk in chunks for p in collocations.phrases_of(chunk)] == expected
+    owned = [chunk.partition(b"\r") for chunk in chunks]
+    assert b"".join(own for own, _, _ in owned) == text + b"\n"
+    for (_, _, following), (own, _, more) in zip(owned, owned[1:], strict=False):
+        assert (own + more).startswith(following) and len(following.split()) == 2
     assert {*chunks[1:-1]} <= {*collocations.chunks_of(b"other start, " + text + b" other end")}
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,11 +16,15 @@ from vulnstate.llm.staging import stage
 
 #: A chunk begins at every pair of words whose hash this number divides.
 TRIGGER = 32
-#: Different phrases that a task counts before it hands the counts on.
-COUNTED = 400_000
+#: Places in chunks whose phrases a task counts at once. It keeps word numbers below 2**21.
+COUNTED = 1_000_000
+#: Bytes of text whose phrases are summed in one task.
+BUCKET_BYTES = 16_000_000
 #: What no phrase reaches across.
 BREAKS = re.compile(rb"[.,;:!?\x0a-\x0d]+")
 NO_LANGUAGE = "und"
+#: Stand for the end of a piece and, after a word, for whatever follows it.
+END, ANY = b"", b"\r"
 
 
 def chunks_of(text: bytes) -> Iterator[bytes]:
@@ -53,12 +57,88 @@ def _tokens(words: bytes) -> list[bytes]:
     return words.replace(b"\n", b"   ").split(b" ")[:-1]
 
 
-def phrases_of(chunk: bytes) -> Iterator[bytes]:
-    """Three words from each place in a chunk that it owns, empty ones included."""
-    own, _, following = chunk.partition(b"\r")
-    first = _tokens(own)
-    words = first + _tokens(following)
-    return map(b" ".join, zip(first, words[1:], words[2:], strict=False))
+class Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+
+def _summed(n: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Keys without repetitions, in order, and the sums of ``n`` for each."""
+    order = np.lexsort(keys[::-1]) if len(keys) > 1 else np.argsort(keys[0])
+    keys = tuple(key[order] for key in keys)
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return *(key[new] for key in keys), np.add.reduceat(n[order], np.flatnonzero(new)) if len(order) else n
+
+
+def _bytes_of(numbers: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second ones and so on, which compresses well."""
+    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+
+
+def _numbers_of(data: bytes, kind: str, n: int) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8, n * size).reshape(size, n).T.copy().view(kind).ravel()
+
+
+def count_places(words: list[bytes], times: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes, int, bytes]]:
+    """The three words from each place, counted ``times`` it: ``(bucket, words, number of phrases, packed counts)``.
+
+    All phrases that begin with the same two words share a bucket. The last two places only
+    complete the phrases before them. Each word is also counted by itself, as one with ``ANY``.
+    """
+    numbers = Numbers({END: 0, ANY: 1})
+    at = numbers.of(words)
+    first, second, third = at[:-2], at[1:-1], at[2:]
+    n = len(numbers)
+    owned = (times > 0) & (first > 0)
+    inside = owned & (second > 0)
+    # Numbers stay below 2**21, so that three of them fit in a long.
+    codes = np.concatenate([(first[inside] * n + second[inside]) * n + third[inside], (first[owned] * n + 1) * n])
+    codes, counts = _summed(np.concatenate([times[inside], times[owned]]), codes)
+    triple = np.stack([codes // (n * n), codes // n % n, codes % n])
+    hashes = np.fromiter(map(zlib.crc32, numbers), np.uint64, n)
+    mixed = (hashes[triple[0]] * np.uint64(0x9E3779B97F4A7C15) + hashes[triple[1]]) * np.uint64(0xC2B2AE3D27D4EB4F)
+    bucket = ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    triple, counts, bucket = triple[:, order], counts[order], bucket[order]
+    names = list(numbers)
+    cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    for low, high in zip(cuts, [*cuts[1:], len(bucket)], strict=True):
+        used, local = np.unique(triple[:, low:high], return_inverse=True)
+        packed = _bytes_of(local.ravel().astype("<u4")) + _bytes_of(counts[low:high].astype("<i8"))
+        yield int(bucket[low]), b" ".join([names[k] for k in used]), int(high - low), zlib.compress(packed, 1)
+
+
+def sum_bucket(parts: Iterator[tuple[bytes, int, bytes]], least: int) -> Iterator[tuple[bytes, int]]:
+    """The phrases of a bucket and their counts over all parts: every single word, and longer ones with ``least``."""
+    numbers = Numbers({END: 0, ANY: 1})
+    triples, counts = [], []
+    for words, size, packed in parts:
+        data = zlib.decompress(packed)
+        local = numbers.of(words.split(b" "))
+        triples.append(local[_numbers_of(data, "<u4", 3 * size).reshape(3, size)])
+        counts.append(_numbers_of(data[12 * size :], "<i8", size))
+    first, second, third = np.concatenate(triples, axis=1)
+    n = len(numbers)
+    pairs, third, counts = _summed(np.concatenate(counts), first * n + second, third)
+    names = list(numbers)
+    single = pairs % n == 1
+    for pair, count in zip(pairs[single].tolist(), counts[single].tolist(), strict=True):
+        yield names[pair // n], count
+    often = (counts >= least) & (third > 0)
+    for pair, last, count in zip(pairs[often].tolist(), third[often].tolist(), counts[often].tolist(), strict=True):
+        yield b" ".join((names[pair // n], names[pair % n], names[last])), count
+    pairs, counts = _summed(counts[~single], pairs[~single])
+    often = counts >= least
+    for pair, count in zip(pairs[often].tolist(), counts[often].tolist(), strict=True):
+        yield b" ".join((names[pair // n], names[pair % n])), count
 
 
 def phrase_counts(docs: DataFrame, text: str, language: str, least: int) -> DataFrame:
@@ -66,9 +146,11 @@ def phrase_counts(docs: DataFrame, text: str, language: str, least: int) -> Data
 
     Single words are all counted, longer phrases only returned with ``least`` occurrences.
     Equal chunks are first counted as a whole, then the phrases inside each different chunk
-    with the chunk's count, so that repeated passages are taken apart only once. Phrases of two
-    words are not shuffled by themselves: they are the sums over the third word.
+    with the chunk's count, so that repeated passages are taken apart only once. Counts
+    travel packed, with each word named once in a pack, to the bucket of their first two words.
     """
+    named = docs.where(F.col(text) != "").select(F.coalesce(F.col(language), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text).cast("binary").alias("text"))
+    buckets = (named.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,46 +159,40 @@ def phrase_counts(docs: DataFrame, text: str, language: str, least: int) -> Data
                 yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(chunks)), chunks], names=["lang", "chunk"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted: dict[str, Counter] = defaultdict(Counter)
+        gathered: dict[str, tuple[list[bytes], list[int], list[int]]] = defaultdict(lambda: ([], [], []))
 
         def counts() -> Iterator[pa.RecordBatch]:
-            for lang, found in counted.items():
-                words: Counter = Counter()
-                rows = []
-                for phrase, n in found.items():
-                    word, _, rest = phrase.partition(b" ")
-                    if word:
-                        words[word] += n
-                        if rest != b" ":
-                            rows.append((*phrase.rsplit(b" ", 1), n))
-                rows += [(word, b"", n) for word, n in words.items()]
-                for first in range(0, len(rows), 20_000):
-                    begun, last, n = zip(*rows[first : first + 20_000], strict=True)
-                    columns = [pa.repeat(lang, len(n)), pa.array(begun, pa.binary()), pa.array(last, pa.binary()), pa.array(n, pa.int64())]
-                    yield pa.RecordBatch.from_arrays(columns, names=["lang", "begun", "last", "n"])
-            counted.clear()
+            for lang, (words, times, lengths) in gathered.items():
+                weights = np.repeat(np.array(times, np.int64), lengths)
+                words += [END, END]
+                for low in range(0, len(weights), COUNTED):
+                    rows = list(count_places(words[low : low + COUNTED + 2], weights[low : low + COUNTED], buckets))
+                    if rows:
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.repeat(lang, len(rows)), *map(pa.array, zip(*rows, strict=True))], names=["lang", "bucket", "words", "size", "packed"]
+                        )
+            gathered.clear()
 
         for batch in batches:
-            for lang, chunk, times in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                found = counted[lang]
-                if times == 1:
-                    found.update(phrases_of(chunk))
-                else:
-                    for phrase in phrases_of(chunk):
-                        found[phrase] += times
-            if sum(map(len, counted.values())) > COUNTED:
+            for lang, chunk, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                words, times, lengths = gathered[lang]
+                own, _, following = chunk.partition(b"\r")
+                for part, weight in ((_tokens(own), n), (_tokens(following), 0)):
+                    words += part
+                    times.append(weight)
+                    lengths.append(len(part))
+            if sum(len(words) for words, _, _ in gathered.values()) >= COUNTED:
                 yield from counts()
         yield from counts()
 
-    named = docs.where(F.col(text) != "").select(F.coalesce(F.col(language), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text).cast("binary").alias("text"))
+    def total(key: tuple[pa.Scalar, ...], bucket: pa.Table) -> pa.Table:
+        rows = list(sum_bucket(zip(*(bucket.column(c).to_pylist() for c in ("words", "size", "packed")), strict=True), least))
+        phrases, n = zip(*rows, strict=True) if rows else ((), ())
+        return pa.table([pa.repeat(key[0], len(rows)), pa.array(phrases, pa.binary()), pa.array(n, pa.int64())], names=["lang", "phrase", "n"])
+
     chunks = named.mapInArrow(parse, "lang string, chunk binary").groupBy("lang", "chunk").agg(F.count(F.lit(1)).alias("times"))
-    found = chunks.mapInArrow(count, "lang string, begun binary, last binary, n long").repartition("lang", "begun")
-    whole = found.groupBy("lang", "begun", "last").agg(F.sum("n").alias("n"))
-    of_one = ~F.contains("begun", F.lit(b" "))
-    # Both parts of the union read one shuffle. A filter on the key, pushed below it, would make a second.
-    of_two = whole.groupBy("lang", F.col("begun").alias("phrase")).agg(F.sum(F.when(~of_one, F.col("n"))).alias("n")).where(F.col("n") >= least)
-    others = whole.where(of_one | ((F.col("n") >= least) & (F.col("last") != F.lit(b""))))
-    return others.select("lang", F.when(of_one, F.col("begun")).otherwise(F.concat("begun", F.lit(b" "), "last")).alias("phrase"), "n").unionByName(of_two)
+    packs = chunks.mapInArrow(count, "lang string, bucket long, words binary, size long, packed binary")
+    return packs.groupBy("lang", "bucket").applyInArrow(total, "lang string, phrase binary, n long")
 
 
 def _part(words: Column, first: Column, length: Column) -> Column:
