@@ -54,6 +54,22 @@ def test_repetition_is_found_around_a_window_with_a_similar_hash(spark):
         assert quality_cascade.judge_documents(docs).first().n_repeat_words == 6
 
 
+def test_a_very_long_text_is_measured(spark):
+    words = [f"{k % 977:03d}{k % 1009:04d}" for k in range(900_000)]  # no two windows are equal
+    repeated = "again and again "
+    df = made_up_documents(spark, [(1, " ".join(words) + " " + repeated * 2), (2, "a b c " * 300_000), (3, "x" * 5_000_000)])
+    found = {r.doc_id: (r.n_words, r.n_repeat_words) for r in quality_cascade.judge_documents(df).collect()}
+    assert found == {1: (900_006, 6), 2: (900_000, 900_000), 3: (1, 0)}
+
+
+def test_rules_are_ordered_by_rejections_per_step(spark):
+    good = " ".join(f"word{k}" for k in range(80))
+    docs = made_up_documents(spark, [(1, good), (2, good + " #" * 60), (3, good + " |" * 60), (4, "short")])
+    orders = [[rule.name for rule in quality_cascade.order_rules(docs, rules)] for rules in (quality_cascade.RULES, quality_cascade.RULES[::-1])]
+    assert orders[0] == orders[1]
+    assert orders[0][:2] == ["too_few_words", "symbols"]
+
+
 def test_cascade_keeps_what_no_rule_rejects_in_any_order(spark):
     good = " ".join(f"word{k}" for k in range(80))
     docs = made_up_documents(spark, [(1, good), (2, "short"), (3, "same three words " * 40), (4, good.upper()), (5, None), (6, good + " #" * 60)])

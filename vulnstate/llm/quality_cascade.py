@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,19 +19,32 @@ Measures = Mapping[str, Column]
 
 @dataclass(frozen=True)
 class Rule:
-    """A named reason to reject a document, told from its measures; NULL does not reject."""
+    """A named reason to reject a document, told from its measures; NULL does not reject.
+
+    ``steps`` tells from the measures about how many words or characters the rule has to go
+    through in a document that is already split into words.
+    """
 
     name: str
     rejects: Callable[[Measures], Column]
+    steps: Callable[[Measures], Column]
+
+
+def _characters(m: Measures) -> Column:
+    return m["word_chars"] + m["n_words"]
+
+
+def _sorting(m: Measures) -> Column:
+    return 10 * m["n_words"] * F.log2(m["n_words"] + 2)
 
 
 #: Junk text by its surface: too short, repetitive, full of symbols, or shouted.
 RULES = (
-    Rule("too_few_words", lambda m: m["n_words"] < 50),
-    Rule("repeated_phrases", lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"]),
-    Rule("repeated_lines", lambda m: 2 * m["n_dup_lines"] > m["n_lines"]),
-    Rule("symbols", lambda m: 3 * m["n_symbols"] > m["n_words"]),
-    Rule("capitals", lambda m: 2 * m["n_capitals"] > m["word_chars"]),
+    Rule("too_few_words", lambda m: m["n_words"] < 50, lambda m: F.lit(1)),
+    Rule("repeated_phrases", lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"], _sorting),
+    Rule("repeated_lines", lambda m: 2 * m["n_dup_lines"] > m["n_lines"], _characters),
+    Rule("symbols", lambda m: 3 * m["n_symbols"] > m["n_words"], _characters),
+    Rule("capitals", lambda m: 2 * m["n_capitals"] > m["word_chars"], _characters),
 )
 
 
@@ -45,18 +57,28 @@ def words(text: Column) -> Column:
 def _repeated_words(tokens: Column) -> Column:
     """How many words stand in a three-word window that the text holds at least twice.
 
-    Windows are sorted by hash, those with equal hashes by their words, and then by place. So
-    equal ones are always neighbours, and words are only compared where hashes are equal.
+    A window becomes one number, its place below and a hash in the bits above, so that a text
+    of many million words fits in memory; after sorting, equal hashes are neighbours. Those
+    windows are sorted again by another hash. Only windows that have a neighbour both times
+    count, which in a text of ten million words happens to different ones less than once in
+    ten thousand such texts.
     """
-
     count = F.size(tokens) - (WINDOW - 1)
-    windows = F.arrays_zip(*(F.slice(tokens, k + 1, count) for k in range(WINDOW)))
-    keys = F.transform(windows, lambda window, i: F.struct(F.xxhash64(window).alias("hash"), window.alias("words"), i.alias("place")))
+    place_bits = F.length(F.bin(count))
 
-    def repeated(ordered: Column) -> Column:
-        neighbours = F.arrays_zip(F.slice(ordered, 1, count), F.slice(ordered, 2, count))
-        twins = F.filter(neighbours, lambda pair: (pair["0"]["hash"] == pair["1"]["hash"]) & (pair["0"]["words"] == pair["1"]["words"]))
-        return F.sort_array(F.array_distinct(F.flatten(F.transform(twins, lambda pair: F.array(pair["0"]["place"], pair["1"]["place"])))))
+    def keyed(place: Column, seed: int) -> Column:
+        window = F.xxhash64(F.lit(seed), *(F.get(tokens, place + k) for k in range(WINDOW)))
+        return F.call_function("shiftleft", window, place_bits).bitwiseOR(place.cast("long"))
+
+    def place_of(key: Column) -> Column:
+        return key.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), place_bits) - 1).cast("int")
+
+    def with_twin(keys: Column) -> Column:
+        def same_hash(key: Column, other: Column) -> Column:
+            differing = F.call_function("shiftrightunsigned", key.bitwiseXOR(other), place_bits)
+            return F.coalesce(differing == 0, F.lit(False))
+
+        return let(F.sort_array(keys), lambda s: F.filter(s, lambda key, i: same_hash(key, F.get(s, i - 1)) | same_hash(key, F.get(s, i + 1))))
 
     def covered(places: Column) -> Column:
         return F.aggregate(
@@ -65,9 +87,10 @@ def _repeated_words(tokens: Column) -> Column:
             lambda total, n: total + n,
         )
 
-    return F.when(F.size(tokens) < WINDOW, F.lit(0).cast("long")).otherwise(
-        let(let(F.sort_array(keys), repeated), covered)
-    )
+    once = with_twin(F.transform(F.slice(tokens, 1, count), lambda _, i: keyed(i, 1)))
+    twice = with_twin(F.transform(once, lambda key: keyed(place_of(key), 2)))
+    places = F.sort_array(F.transform(twice, place_of))
+    return F.when(F.size(tokens) < WINDOW, F.lit(0).cast("long")).otherwise(let(places, covered))
 
 
 def measures(text: Column, tokens: Column | None = None) -> dict[str, Column]:
@@ -94,31 +117,23 @@ def measures(text: Column, tokens: Column | None = None) -> dict[str, Column]:
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", sample_rows: int = 1000) -> list[Rule]:
-    """The rules by rejections per second of work, best first, as measured on a sample.
+    """The rules by rejected documents per step of work, best first, as counted on a sample.
 
     The sample is the first ``sample_rows`` documents, which Spark takes from as few files as
-    it can; it only decides the order. A
-    document is kept if no rule rejects it, which no order changes. Each rule is timed on
-    the sample alone, less the time of reading it. Rules that reject nothing come last,
-    cheapest first.
+    it can; only their verdicts and steps reach the driver. It decides the order alone: a
+    document is kept if no rule rejects it, which no order changes. The same table gives the
+    same order. Rules that reject nothing come last, cheapest first.
     """
-    texts = docs.select(F.col(text).cast("string").alias("text"))
-    sample = docs.sparkSession.createDataFrame(texts.take(sample_rows), texts.schema)
-    found = measures(F.col("text"))
-
-    def timed(column: Column) -> tuple[float, int]:
-        began = time.perf_counter()
-        hits = sample.agg(F.count_if(column)).first()[0]
-        return time.perf_counter() - began, hits
-
-    timed(F.length("text") < 0)
-    idle = timed(F.length("text") < 0)[0]
-    scores = []
-    for rule in rules:
-        seconds, hits = timed(rule.rejects(found))
-        cost = max(seconds - idle, 1e-3)
-        scores.append((-hits / cost, cost, rule.name, rule))
-    return [rule for *_, rule in sorted(scores, key=lambda s: s[:3])]
+    split = docs.select(F.col(text).alias("text"), words(F.col(text)).alias("tokens"))
+    found = measures(F.col("text"), F.col("tokens"))
+    measured = split.select(*(column.alias(name) for name, column in found.items()))
+    by_name = {name: F.col(name) for name in found}
+    each = [F.coalesce(rule.rejects(by_name), F.lit(False)).cast("int") for rule in rules]
+    each += [rule.steps(by_name).cast("double") for rule in rules]
+    rows = measured.select(*(column.alias(f"_{i}") for i, column in enumerate(each))).take(sample_rows)
+    totals = [sum(row[i] for row in rows) for i in range(len(each))]
+    scored = [(-hits / max(steps, 1.0), steps, rule.name, rule) for hits, steps, rule in zip(totals, totals[len(rules) :], rules, strict=False)]
+    return [rule for *_, rule in sorted(scored, key=lambda s: s[:3])]
 
 
 def first_rejection(rules: Sequence[Rule], found: Measures) -> Column:
@@ -137,10 +152,11 @@ def keep_good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, text: st
     """The documents that no rule rejects, with their columns unchanged.
 
     A NULL or empty text has no words and is rejected by the word rule. Repeated rows get
-    the same verdict each; an empty table stays empty. No rows are shuffled.
+    the same verdict each; an empty table stays empty. No rows are shuffled, and each text
+    is split into words once for all rules.
     """
     ordered = order_rules(docs, rules, text)
-    return docs.where(first_rejection(ordered, measures(F.col(text))).isNull())
+    return docs.where(let(words(F.col(text)), lambda tokens: first_rejection(ordered, measures(F.col(text), tokens))).isNull())
 
 
 def judge_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
