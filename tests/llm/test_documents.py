@@ -75,7 +75,7 @@ def test_cascade_keeps_what_no_rule_rejects_in_any_order(spark):
     docs = made_up_documents(spark, [(1, good), (2, "short"), (3, "same three words " * 40), (4, good.upper()), (5, None), (6, good + " #" * 60)])
     assert {r.doc_id for r in quality_cascade.keep_good_documents(docs).collect()} == {1}
     for rules in (quality_cascade.RULES, quality_cascade.RULES[::-1]):
-        verdict = quality_cascade.first_rejection(rules, quality_cascade.measures(F.col("text")))
+        verdict = quality_cascade.first_rejection(rules, quality_cascade.measures(F.col("text"), quality_cascade.word_hashes(F.col("text"))))
         assert {r.doc_id for r in docs.where(verdict.isNull()).collect()} == {1}
     assert quality_cascade.keep_good_documents(docs.limit(0)).collect() == []
 

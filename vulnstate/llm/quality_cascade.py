@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from vulnstate.llm.columns import let
 
-SPACE = " \t\n\x0b\f\r"
 SPACES = r"[ \t-\r]+"
+WORD = r"[^ \t-\r]+"
+BLOCK = r"(?:[^ \t-\r]++[ \t-\r]*+){1,1000}+"
 WINDOW = 3
 
 Measures = Mapping[str, Column]
@@ -48,13 +49,17 @@ RULES = (
 )
 
 
-def words(text: Column) -> Column:
-    """The maximal runs of characters other than ASCII white space; none for NULL."""
-    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACE))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACES))
+def word_hashes(text: Column) -> Column:
+    """A hash of each word, that is each run of characters other than ASCII white space; none for NULL.
+
+    The text is first cut into blocks of words, so that the words of a long text are never all
+    in memory as strings, which take many times the text's size.
+    """
+    blocks = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(BLOCK), F.lit(0))
+    return F.flatten(F.transform(blocks, lambda block: F.transform(F.regexp_extract_all(block, F.lit(WORD), F.lit(0)), lambda word: F.xxhash64(word))))
 
 
-def _repeated_words(tokens: Column) -> Column:
+def _repeated_words(hashes: Column) -> Column:
     """How many words stand in a three-word window that the text holds at least twice.
 
     A window becomes one number, its place below and a hash in the bits above, so that a text
@@ -63,11 +68,11 @@ def _repeated_words(tokens: Column) -> Column:
     count, which in a text of ten million words happens to different ones less than once in
     ten thousand such texts.
     """
-    count = F.size(tokens) - (WINDOW - 1)
+    count = F.size(hashes) - (WINDOW - 1)
     place_bits = F.length(F.bin(count))
 
     def keyed(place: Column, seed: int) -> Column:
-        window = F.xxhash64(F.lit(seed), *(F.get(tokens, place + k) for k in range(WINDOW)))
+        window = F.xxhash64(F.lit(seed), *(F.get(hashes, place + k) for k in range(WINDOW)))
         return F.call_function("shiftleft", window, place_bits).bitwiseOR(place.cast("long"))
 
     def place_of(key: Column) -> Column:
@@ -87,35 +92,47 @@ def _repeated_words(tokens: Column) -> Column:
             lambda total, n: total + n,
         )
 
-    once = with_twin(F.transform(F.slice(tokens, 1, count), lambda _, i: keyed(i, 1)))
+    once = with_twin(F.transform(F.slice(hashes, 1, count), lambda _, i: keyed(i, 1)))
     twice = with_twin(F.transform(once, lambda key: keyed(place_of(key), 2)))
     places = F.sort_array(F.transform(twice, place_of))
-    return F.when(F.size(tokens) < WINDOW, F.lit(0).cast("long")).otherwise(let(places, covered))
+    return F.when(F.size(hashes) < WINDOW, F.lit(0).cast("long")).otherwise(let(places, covered))
 
 
-def measures(text: Column, tokens: Column | None = None) -> dict[str, Column]:
+def measures(text: Column, hashes: Column) -> dict[str, Column]:
     """What the rules look at, each as an expression over the whole text (NULL: empty).
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (characters of
     ``#*$%&|<>``), ``n_lines`` (lines with a word), ``n_dup_lines`` (those equal to an
     earlier one), ``n_repeat_words`` (words in repeated three-word windows) and
-    ``n_capitals`` (upper-case letters). All are longs. ``tokens`` may name a column that
-    already holds ``words(text)``.
+    ``n_capitals`` (upper-case letters). All are longs. ``hashes`` holds ``word_hashes(text)``.
     """
-    tokens = words(text) if tokens is None else tokens
+
+    def without(pattern: str) -> Column:
+        return F.length(F.regexp_replace(text, pattern, ""))
+
     text = F.coalesce(text, F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != "")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return {
-        "n_words": F.size(tokens).cast("long"),
-        "word_chars": F.length(F.array_join(tokens, "")).cast("long"),
-        "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long"),
+        "n_words": F.size(hashes).cast("long"),
+        "word_chars": without(SPACES).cast("long"),
+        "n_symbols": (F.length(text) - without(r"[#*$%&|<>]")).cast("long"),
         "n_lines": F.size(lines).cast("long"),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_repeat_words": let(tokens, _repeated_words),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long"),
+        "n_repeat_words": _repeated_words(hashes),
+        "n_capitals": (F.length(text) - without(r"\p{Lu}")).cast("long"),
     }
 
 
+def measured(docs: DataFrame, text: str, *kept: str) -> DataFrame:
+    """The columns ``kept`` and all measures of each text, which is split into words once.
+
+    What is known of the words never becomes a column of its own: for a long text, writing it
+    to a row would take more memory than all measures.
+    """
+    found = let(word_hashes(F.col(text)), lambda hashes: F.struct(*(m.alias(name) for name, m in measures(F.col(text), hashes).items())))
+    return docs.select(*kept, found.alias("_measures")).select(*kept, "_measures.*")
+
+
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", sample_rows: int = 1000) -> list[Rule]:
     """The rules by rejected documents per step of work, best first, as counted on a sample.
 
@@ -124,13 +141,11 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "tex
     document is kept if no rule rejects it, which no order changes. The same table gives the
     same order. Rules that reject nothing come last, cheapest first.
     """
-    split = docs.select(F.col(text).alias("text"), words(F.col(text)).alias("tokens"))
-    found = measures(F.col("text"), F.col("tokens"))
-    measured = split.select(*(column.alias(name) for name, column in found.items()))
-    by_name = {name: F.col(name) for name in found}
+    found = measured(docs, text)
+    by_name = {name: F.col(name) for name in found.columns}
     each = [F.coalesce(rule.rejects(by_name), F.lit(False)).cast("int") for rule in rules]
     each += [rule.steps(by_name).cast("double") for rule in rules]
-    rows = measured.select(*(column.alias(f"_{i}") for i, column in enumerate(each))).take(sample_rows)
+    rows = found.select(*(column.alias(f"_{i}") for i, column in enumerate(each))).take(sample_rows)
     totals = [sum(row[i] for row in rows) for i in range(len(each))]
     scored = [(-hits / max(steps, 1.0), steps, rule.name, rule) for hits, steps, rule in zip(totals, totals[len(rules) :], rules, strict=False)]
     return [rule for *_, rule in sorted(scored, key=lambda s: s[:3])]
@@ -156,7 +171,7 @@ def keep_good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, text: st
     is split into words once for all rules.
     """
     ordered = order_rules(docs, rules, text)
-    return docs.where(let(words(F.col(text)), lambda tokens: first_rejection(ordered, measures(F.col(text), tokens))).isNull())
+    return docs.where(let(word_hashes(F.col(text)), lambda hashes: first_rejection(ordered, measures(F.col(text), hashes))).isNull())
 
 
 def judge_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
@@ -166,8 +181,6 @@ def judge_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str =
     reads them; ``keep_good_documents`` is the form that saves work.
     """
     ordered = order_rules(docs, rules, text)
-    found = measures(F.col("text"), F.col("tokens"))
-    split = docs.select("doc_id", F.col(text).alias("text"), words(F.col(text)).alias("tokens"))
-    measured = split.select("doc_id", *(column.alias(name) for name, column in found.items()))
-    by_name = {name: F.col(name) for name in found}
-    return measured.withColumn("rejected_by", first_rejection(ordered, by_name)).withColumn("kept", F.col("rejected_by").isNull())
+    found = measured(docs, text, "doc_id")
+    by_name = {name: F.col(name) for name in found.columns}
+    return found.withColumn("rejected_by", first_rejection(ordered, by_name)).withColumn("kept", F.col("rejected_by").isNull())
