@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -172,8 +173,8 @@ def test_contamination_equals_window_lookup(spark):
     report = decontaminate.contamination_report(made_up_documents(spark, texts), benchmark, window=4)
     assert {r.doc_id: tuple(r)[1:] for r in report.collect()} == expected
     docs = made_up_documents(spark, texts)
-    whole = {r.doc_id: r.hits for r in decontaminate.benchmark_hits(docs, benchmark, window=4).collect()}
-    blocks = {r.doc_id: r.hits for r in decontaminate.benchmark_hits(docs, benchmark, window=4, block_chars=40).collect()}
+    whole = {r.doc_id: r[decontaminate.HITS_COLUMN] for r in decontaminate.benchmark_hits(docs, benchmark, window=4).collect()}
+    blocks = {r.doc_id: r[decontaminate.HITS_COLUMN] for r in decontaminate.benchmark_hits(docs, benchmark, window=4, block_chars=40).collect()}
     assert {k: (h.n_words, h.spans, sorted(h["items"])) for k, h in blocks.items()} == {k: (h.n_words, h.spans, sorted(h["items"])) for k, h in whole.items()}
 
 
@@ -276,3 +277,30 @@ def test_running_entropy_equals_entropy_of_each_window():
             if -(shares * np.log2(shares)).sum() >= bits - 1e-10:
                 expected |= set(range(at, at + 16))
         assert covered == expected
+
+
+def test_many_equal_lines_are_aligned_quickly():
+    passage = [100 + k for k in range(40)]
+    began = time.perf_counter()
+    later = [7] * 100_000 + passage + [7] * 100_000
+    assert line_dedup.common_blocks(later, [1] * len(later), [7, *passage, 8], 30) == [(99_999, 100_040)]
+    blocks = line_dedup.common_blocks(later, [1] * len(later), [7] * 45 + passage, 30)
+    assert sum(b - a for a, b in blocks) >= len(later) - 90
+    assert time.perf_counter() - began < 20
+
+
+def test_many_equal_words_are_searched_quickly():
+    automaton = decontaminate.SuffixAutomaton([(1, [b"a"] * 4_000)])
+    began = time.perf_counter()
+    assert automaton.hits([b"a"] * 200_000) == ([{"start": 0, "end": 200_000}], {1})
+    assert time.perf_counter() - began < 10
+
+
+def test_columns_with_the_names_of_new_ones_do_no_harm(spark):
+    passage = "\n".join(" ".join(f"p{line}x{k}" for k in range(20)) for line in range(3))
+    docs = made_up_documents(spark, [(1, passage), (2, f"own start\n{passage}")]).withColumns({"hits": F.lit(1), "lines_removed": F.lit(5)})
+    cut = line_dedup.remove_repeated_passages(docs)
+    assert {r.doc_id: (r.text, r.hits, r.lines_removed) for r in cut.collect()} == {1: (passage, 1, 0), 2: ("own start", 1, 3)}
+    benchmark = spark.createDataFrame([(1, " ".join(f"p0x{k}" for k in range(12)))], "item_id long, text string")
+    clean = decontaminate.remove_benchmark_passages(docs, benchmark)
+    assert clean.columns == docs.columns and clean.count() == 2

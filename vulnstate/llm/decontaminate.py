@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 from vulnstate.llm.staging import stage
 
 WINDOW = 10
+HITS_COLUMN = "_benchmark_hits"
 #: Words are runs of ASCII letters, digits and all characters beyond ASCII.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
@@ -45,7 +46,6 @@ class SuffixAutomaton:
             for word in words:
                 last = self._extend(last, word)
         self.items: list[set[int | None]] = [set() for _ in self.next]
-        self.whole: list[int] = [0] * len(self.next)
         for item, words in items:
             state = 0
             for word in words:
@@ -55,6 +55,15 @@ class SuffixAutomaton:
                     self.items[up].add(item)
                     up = self.link[up]
         self._mark_short_items(items)
+        # The shortest runs of at least a window that end where a state's runs do.
+        self.windows = list(range(len(self.next)))
+        for state in self._by_length():
+            if self.longest[self.link[state]] >= window:
+                self.windows[state] = self.windows[self.link[state]]
+
+    def _by_length(self) -> list[int]:
+        """All states but the first, those that others link to before them."""
+        return sorted(range(1, len(self.next)), key=self.longest.__getitem__)
 
     def _extend(self, last: int, word: bytes) -> int:
         """The state reached from ``last`` by ``word``, made or split off where needed."""
@@ -98,7 +107,7 @@ class SuffixAutomaton:
                 for word in words:
                     state = self.next[state][word]
                 self.short[state].append((len(words), item))
-        for state in sorted(range(1, len(self.next)), key=self.longest.__getitem__):
+        for state in self._by_length():
             self.short[state] = self.short[state] + self.short[self.link[state]]
 
     def hits(self, words: Sequence[bytes]) -> tuple[list[dict[str, int]], set[int | None]]:
@@ -107,10 +116,10 @@ class SuffixAutomaton:
         The words are streamed through the automaton, which always holds the longest run
         ending here that some item contains.
         """
-        follow, link, longest, window, short = self.next, self.link, self.longest, self.window, self.short
+        follow, link, longest, window, windows, short = self.next, self.link, self.longest, self.window, self.windows, self.short
         spans: list[dict[str, int]] = []
         found: set[int | None] = set()
-        state = length = 0
+        state = length = last = 0
         for at, word in enumerate(words):
             to = follow[state].get(word)
             while to is None and state:
@@ -123,10 +132,9 @@ class SuffixAutomaton:
             length += 1
             reach = 0
             if length >= window:
-                up = state
-                while longest[link[up]] >= window:
-                    up = link[up]
-                found |= self.items[up]
+                if windows[state] != last:
+                    last = windows[state]
+                    found |= self.items[last]
                 reach = window
             for size, item in short[state]:
                 if size <= length:
@@ -147,7 +155,7 @@ def _automaton(items: tuple[tuple[int | None, str]], window: int) -> SuffixAutom
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW, block_chars: int = 20_000_000) -> DataFrame:
-    """``docs`` with ``hits``: word count, spans of word positions hit, and the items they come from.
+    """``docs`` with ``HITS_COLUMN``: word count, spans of word positions hit, and the items they come from.
 
     A word is hit if it lies in an occurrence of ``window`` consecutive words of an item; an
     item with fewer words counts as one window. Only the benchmark's texts are sent to the
@@ -164,13 +172,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", wi
             docs = stage(docs, "benchmark-hits")
     names = [f"_hits_{block}" for block in range(blocks)]
     if blocks == 1:
-        return docs.withColumnRenamed(names[0], "hits")
+        return docs.withColumnRenamed(names[0], HITS_COLUMN)
     hits = F.struct(
         F.col(f"{names[0]}.n_words").alias("n_words"),
         _unite(F.flatten(F.array(*(f"{n}.spans" for n in names)))).alias("spans"),
         F.array_distinct(F.flatten(F.array(*(f"{n}.items" for n in names)))).alias("items"),
     )
-    return docs.withColumn("hits", hits).drop(*names)
+    return docs.withColumn(HITS_COLUMN, hits).drop(*names)
 
 
 @F.pandas_udf(SPANS)
@@ -214,13 +222,13 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, text: str = "tex
     NULL and empty texts have no words. Each row is judged alone, so repeated rows and
     repeated ids do no harm; items without an id count as hits but cannot be named.
     """
-    n_hit = F.aggregate("hits.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    names = F.array_sort(F.transform("hits.items", lambda i: i.cast("string")))
+    n_hit = F.aggregate(f"{HITS_COLUMN}.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    names = F.array_sort(F.transform(f"{HITS_COLUMN}.items", lambda i: i.cast("string")))
     return benchmark_hits(docs.select("doc_id", text), benchmark, text, window).select(
         "doc_id",
-        F.col("hits.n_words").alias("n_words"),
+        F.col(f"{HITS_COLUMN}.n_words").alias("n_words"),
         n_hit.alias("n_hit"),
-        F.size("hits.items").cast("long").alias("n_items"),
+        F.size(f"{HITS_COLUMN}.items").cast("long").alias("n_items"),
         F.sha2(F.array_join(names, ",").cast("binary"), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
@@ -251,7 +259,7 @@ def remove_benchmark_passages(
         return pd.Series([cut_words(t, s) if len(s) else t for t, s in zip(texts, spans, strict=True)], dtype="object")
 
     hit = benchmark_hits(docs, benchmark, text, window).withColumn(
-        "_share", F.aggregate("hits.spans", F.lit(0), lambda n, s: n + s["end"] - s["start"]) / F.greatest("hits.n_words", F.lit(1))
+        "_share", F.aggregate(f"{HITS_COLUMN}.spans", F.lit(0), lambda n, s: n + s["end"] - s["start"]) / F.greatest(f"{HITS_COLUMN}.n_words", F.lit(1))
     )
     kept = hit.where(F.col("_share") <= max_coverage)
-    return kept.select(*(cut(F.col(text), "hits.spans").alias(c) if c == text else F.col(c) for c in docs.columns))
+    return kept.select(*(cut(F.col(text), f"{HITS_COLUMN}.spans").alias(c) if c == text else F.col(c) for c in docs.columns))

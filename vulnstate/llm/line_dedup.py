@@ -100,27 +100,57 @@ def patience_matches(later: Sequence[int], earlier: Sequence[int]) -> list[tuple
     return matches
 
 
+def _passages(lines: Sequence[int], words: Sequence[int], min_words: int) -> Iterator[tuple[int, int]]:
+    """The shortest run ``(start, end)`` of at least ``min_words`` words from each line on, where there is one.
+
+    A line without words ends all runs.
+    """
+    total = end = 0
+    for start in range(len(lines)):
+        if end <= start:
+            total, end = 0, start
+        while total < min_words and end < len(lines) and words[end]:
+            total += words[end]
+            end += 1
+        if total >= min_words:
+            yield start, end
+        if end > start:
+            total -= words[start]
+
+
 def common_blocks(later: Sequence[int], words: Sequence[int], earlier: Sequence[int], min_words: int) -> list[tuple[int, int]]:
     """Runs ``(start, end)`` of lines of ``later`` that ``earlier`` holds, of at least ``min_words`` words.
 
-    What one alignment leaves is aligned again, so that passages in another order and
-    passages repeated inside the later document are found too.
+    What the alignment leaves is searched once more for passages of ``earlier``, wherever they
+    stand there, so that passages in another order and passages repeated inside the later
+    document are found too.
     """
-    rest = list(range(len(later)))
-    found = []
     held = set(earlier)
-    while rest := [i for i in rest if later[i] in held]:
-        matches = patience_matches([later[i] for i in rest], earlier)
-        used, run = set(), []
-        for k, (i, j) in enumerate(matches):
-            used.add(rest[i])
-            if run and (rest[i] != run[-1] + 1 or j != matches[k - 1][1] + 1):
-                found.append((run[0], run[-1] + 1))
-                run = []
-            run.append(rest[i])
-        found.append((run[0], run[-1] + 1))
-        rest = [i for i in rest if i not in used]
-    return [(a, b) for a, b in found if sum(words[a:b]) >= min_words]
+    rest = [i for i, line in enumerate(later) if line in held]
+    runs: list[list[int]] = []
+    before = (-2, -2)
+    for i, j in patience_matches([later[i] for i in rest], earlier):
+        if (rest[i] - 1, j - 1) != before:
+            runs.append([rest[i], rest[i]])
+        runs[-1][1] += 1
+        before = (rest[i], j)
+    found = [(a, b) for a, b in runs if sum(words[a:b]) >= min_words]
+
+    free = list(words)
+    for a, b in found:
+        free[a:b] = [0] * (b - a)
+    size = dict(zip(later, words, strict=True))
+    where: dict[tuple[int, ...], int] = {}
+    for a, b in _passages(earlier, [size.get(line, 0) for line in earlier], min_words):
+        where.setdefault(tuple(earlier[a:b]), a)
+    end = 0
+    for a, b in _passages(later, free, min_words) if where else ():
+        if a >= end and (j := where.get(tuple(later[a:b]))) is not None:
+            end = b
+            while end < len(later) and free[end] and j + end - a < len(earlier) and later[end] == earlier[j + end - a]:
+                end += 1
+            found.append((a, end))
+    return sorted(found)
 
 
 def kept_ranges(cuts: list, total: int) -> list[dict[str, int]]:
@@ -191,7 +221,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", min_words: int
     common, white space aside. A copy of an earlier document becomes an empty text; its row
     stays. NULL and empty texts are unchanged. Rows that share a doc_id are versions of one
     document and never cut each other; rows without one count as the earliest document.
-    ``lines_removed`` must not be a column of ``docs``; all others pass through.
+    Columns of ``docs`` pass through, but for one named ``lines_removed``, which is replaced.
     """
     did, version, kept, removed = "_line_did", "_line_version", "_line_kept", "_line_removed"
     changed = stage(unrepeated_lines(docs, text, min_words), "unrepeated-lines").toDF(did, version, kept, removed)
@@ -203,6 +233,6 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", min_words: int
     shortened = F.when(F.col(kept).isNull(), F.col(text)).otherwise(let(F.split(text, "\n"), join_ranges))
     # The table of changes grows with the corpus, so it is merged, never broadcast.
     return keyed.join(changed.hint("merge"), [did, version], "left").select(
-        *(shortened.alias(c) if c == text else F.col(c) for c in docs.columns),
+        *(shortened.alias(c) if c == text else F.col(c) for c in docs.columns if c != "lines_removed"),
         F.coalesce(removed, F.lit(0)).cast("long").alias("lines_removed"),
     )
