@@ -69,21 +69,24 @@ def _repeated_words(hashes: Column) -> Column:
     ten thousand such texts.
     """
     count = F.size(hashes) - (WINDOW - 1)
-    place_bits = F.length(F.bin(count))
 
-    def keyed(place: Column, seed: int) -> Column:
-        window = F.xxhash64(F.lit(seed), *(F.get(hashes, place + k) for k in range(WINDOW)))
-        return F.call_function("shiftleft", window, place_bits).bitwiseOR(place.cast("long"))
+    def places(bits: Column, mask: Column) -> Column:
+        def keyed(place: Column, seed: int) -> Column:
+            window = F.xxhash64(F.lit(seed), *(F.get(hashes, place + k) for k in range(WINDOW)))
+            return F.call_function("shiftleft", window, bits).bitwiseOR(place.cast("long"))
 
-    def place_of(key: Column) -> Column:
-        return key.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), place_bits) - 1).cast("int")
+        def place_of(key: Column) -> Column:
+            return key.bitwiseAND(mask).cast("int")
 
-    def with_twin(keys: Column) -> Column:
-        def same_hash(key: Column, other: Column) -> Column:
-            differing = F.call_function("shiftrightunsigned", key.bitwiseXOR(other), place_bits)
-            return F.coalesce(differing == 0, F.lit(False))
+        def with_twin(keys: Column) -> Column:
+            def same_hash(key: Column, other: Column) -> Column:
+                return F.coalesce(key.bitwiseXOR(other).between(0, mask), F.lit(False))
 
-        return let(F.sort_array(keys), lambda s: F.filter(s, lambda key, i: same_hash(key, F.get(s, i - 1)) | same_hash(key, F.get(s, i + 1))))
+            return let(F.sort_array(keys), lambda s: F.filter(s, lambda key, i: same_hash(key, F.get(s, i - 1)) | same_hash(key, F.get(s, i + 1))))
+
+        once = with_twin(F.transform(F.slice(hashes, 1, count), lambda _, i: keyed(i, 1)))
+        twice = with_twin(F.transform(once, lambda key: keyed(place_of(key), 2)))
+        return F.sort_array(F.transform(twice, place_of))
 
     def covered(places: Column) -> Column:
         return F.aggregate(
@@ -92,10 +95,10 @@ def _repeated_words(hashes: Column) -> Column:
             lambda total, n: total + n,
         )
 
-    once = with_twin(F.transform(F.slice(hashes, 1, count), lambda _, i: keyed(i, 1)))
-    twice = with_twin(F.transform(once, lambda key: keyed(place_of(key), 2)))
-    places = F.sort_array(F.transform(twice, place_of))
-    return F.when(F.size(hashes) < WINDOW, F.lit(0).cast("long")).otherwise(let(places, covered))
+    def counted(bits: Column) -> Column:
+        return let(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1, lambda mask: let(places(bits, mask), covered))
+
+    return F.when(F.size(hashes) < WINDOW, F.lit(0).cast("long")).otherwise(let(F.length(F.bin(count)), counted))
 
 
 def measures(text: Column, hashes: Column) -> dict[str, Column]:
