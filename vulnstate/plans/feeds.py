@@ -20,7 +20,7 @@ from vulnstate.operators import enrich as enrich_ops
 from vulnstate.operators import metrics, staging
 from vulnstate.schemas import DEFAULT_TEAM, SOURCE_CORPUS, SOURCE_NVD, SOURCE_OSV, SOURCE_OVERRIDES
 from vulnstate.sources import corpus, nvd, osv, overrides
-from vulnstate.sources.landing import fetches, last_good_landings
+from vulnstate.sources.landing import fetches, last_good_landings, parse_results
 from vulnstate.sources.own_feeds import OwnFeed, land_own_feeds, stage_own_feeds
 from vulnstate.sources.tables import FeedTables, RunInfo
 
@@ -92,7 +92,8 @@ class AdvisoryPlan:
     # Which landed data is in force.
     @cached_property
     def landings(self) -> DataFrame:
-        return last_good_landings(self.tables.fetch_log, self.tables.corpus_docs, self.runs, self.span)
+        parsed = parse_results(self.tables.corpus_docs)
+        return last_good_landings(self.tables.fetch_log, parsed, self.runs, self.span)
 
     def chosen(self, source: str) -> DataFrame:
         return self.landings.where(F.col("source") == source).select("asof_run", "fetch_id", "shard_no")
@@ -104,6 +105,23 @@ class AdvisoryPlan:
             F.broadcast(self.runs.select("asof_run")), "asof_run"
         )
 
+    @cached_property
+    def own_corpus_docs(self) -> DataFrame:
+        """Corpus bodies that the planned runs fetched themselves.
+
+        For a single run its fetch ids are pushed to the Parquet scan, so that no other body is
+        read; a join alone would have them parsed before it drops them.
+        """
+        docs = self.tables.corpus_docs
+        if len(self.run_infos) > 1:
+            return docs
+        return docs.where(F.col("fetch_id").isin(self.tables.fetch_ids(SOURCE_CORPUS, self.last_run)))
+
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """``(fetch_id, parses)`` of those bodies; an applied run stores it and reads it from there."""
+        return parse_results(self.own_corpus_docs)
+
     def _landings(self, source: str, records: DataFrame, with_runs) -> DataFrame:
         """Landed records of ``source`` with their run: all of them, or state plus the run's own."""
         if source not in self.feed_states:
@@ -195,7 +213,9 @@ class AdvisoryPlan:
     def rejects(self) -> DataFrame:
         """Failing feed records per run: ``asof_run, source, reason, locator, record``."""
         parts = [
-            corpus.corpus_rejects(self.tables.corpus_docs, self.own_fetches(SOURCE_CORPUS), self.chosen(SOURCE_CORPUS)),
+            corpus.corpus_rejects(
+                self.tables.corpus_docs, self.own_corpus_docs, self.unparseable_corpus, self.chosen(SOURCE_CORPUS)
+            ),
             overrides.override_rejects(self.tables.override_lines, self.chosen(SOURCE_OVERRIDES)),
             nvd.nvd_rejects(self.tables.nvd_records, self.own_fetches(SOURCE_NVD)),
             osv.osv_rejects(self.osv_latest),
@@ -219,8 +239,7 @@ class AdvisoryPlan:
     def unparseable_corpus(self) -> DataFrame:
         """``(asof_run, fetch_id)`` of each run's own corpus bodies that do not parse."""
         own = self.own_fetches(SOURCE_CORPUS).select("asof_run", "fetch_id")
-        bad = self.tables.corpus_docs.where(~corpus.body_is_object(F.col("body"))).select("fetch_id")
-        return own.join(bad, "fetch_id")
+        return own.join(self.parsed.where("NOT parses").select("fetch_id"), "fetch_id")
 
     @cached_property
     def records_loaded(self) -> DataFrame:
@@ -233,7 +252,7 @@ class AdvisoryPlan:
         runs = F.broadcast(self.runs.select("asof_run", "run_id"))
         own_corpus = self.own_fetches(SOURCE_CORPUS).select("asof_run", "fetch_id", "shard_no")
         corpus_count = (
-            corpus.land_corpus(self.tables.corpus_docs, own_corpus, self.runs)
+            corpus.land_corpus(self.own_corpus_docs, own_corpus, self.runs)
             .groupBy("asof_run")
             .agg(F.count(F.lit(1)).alias("records_loaded"))
             .withColumn("source_id", F.lit(SOURCE_CORPUS))

@@ -5,6 +5,7 @@ Every output of a run lives in a folder of its own::
     <root>/raw/<source>/run_no=N   landed observations, stamped with the run id (those of
                                    own feeds under 'own')
     <root>/feed_state/<nvd|osv>/run_no=N   merged NVD / OSV records as of run N
+    <root>/parsed/run_no=N         which of the run's own corpus bodies parse
     <root>/landings/run_no=N       corpus shards and override file in force at run N
     <root>/quarantine/run_no=N     feed records that failed parsing or validation
     <root>/current/run_no=N        current advisories
@@ -298,7 +299,8 @@ class Warehouse:
         kw = {"team": team} if team else {}
 
         # 1. Landing.
-        plan = self._plan([run], **kw) if prev is None or merge_all else self.plan_after(prev, run, **kw)
+        parsed = self.write(self._plan([run]).parsed, f"parsed/run_no={run_no}")
+        plan = self._plan([run], **kw) if prev is None or merge_all else self.plan_after(prev, run, parsed, **kw)
         # Stored with the chosen fetch's run as ``fetch_run_no``: ``run_no`` names the folders.
         self._note_fetches([run_no])
         chosen = self.write(
@@ -313,6 +315,7 @@ class Warehouse:
                 "nvd_latest": self._stored_latest("nvd", run),
                 "osv_latest": self._stored_latest("osv", run),
                 "landings": chosen.select(F.lit(run_no).alias("asof_run"), "*"),
+                "parsed": parsed,
             },
             **kw,
         )
@@ -363,9 +366,11 @@ class Warehouse:
         self.write(record.drop("asof_run"), f"runs/run_no={run_no}")
         return current
 
-    def plan_after(self, prev: RunInfo, run: RunInfo, **kw) -> AdvisoryPlan:
+    def plan_after(self, prev: RunInfo, run: RunInfo, parsed: DataFrame | None = None, **kw) -> AdvisoryPlan:
         """The plan of ``run`` that starts from what the run before it stored.
 
+        ``parsed`` tells which of the run's own corpus bodies parse, where that is known.
+
         NVD and OSV merge the run's own landings into the state of the run before, and
         corpus shards and the override file come from its choice plus the run's own usable
         fetches, so that only what landed in ``run`` is read and parsed. If a fetch of an
@@ -381,9 +386,8 @@ class Warehouse:
                 given["landings"] = landings_after(
                     self._landings(prev.run_no),
                     self.tables.fetch_log,
-                    self.tables.corpus_docs,
+                    self._plan([run]).parsed if parsed is None else parsed,
                     run.run_no,
-                    self.tables.fetch_ids("corpus", run.run_no),
                 )
         return self._plan([run], feed_states=states, given=given, **kw)
 

@@ -47,14 +47,17 @@ def flatten_bodies(bodies: DataFrame) -> DataFrame:
     give no rows.
     """
     # Bodies are few and large and parsing them is CPU-bound, so they are spread over all
-    # cores first; a file split can otherwise hand many bodies to one task.
-    spread = bodies.repartition(max(bodies.sparkSession.sparkContext.defaultParallelism, 1))
-    packages = spread.select(
+    # cores first; a file split can otherwise hand many bodies to one task. Each is cut at its
+    # top-level members, which are spread again: what they hold is parsed in many tasks, also
+    # where a whole dump came as one body.
+    cores = max(bodies.sparkSession.sparkContext.defaultParallelism, 1)
+    members = bodies.repartition(cores).select(
         "fetch_id",
         "shard_no",
         "fetched_at",
         F.posexplode(F.from_json(mark_text_values("body"), MAP_OF_TEXT)).alias("pkg_pos", "package", "package_value"),
-    ).withColumn("package_map", F.from_json("package_value", MAP_OF_TEXT))
+    )
+    packages = members.repartition(cores, "fetch_id", "pkg_pos").withColumn("package_map", F.from_json("package_value", MAP_OF_TEXT))
     return packages.select(
         "fetch_id",
         "shard_no",
@@ -74,9 +77,11 @@ def corpus_observations(flat: DataFrame) -> DataFrame:
     and that member is a string; a non-empty version sets ``status='fixed'`` and
     ``fix_available=true``, otherwise both are NULL. Keys are kept verbatim.
     """
-    value_map = F.from_json("cve_value", MAP_OF_TEXT)
+    # The text may come from a member of another one, so the member itself is looked at.
+    member = F.try_element_at(F.from_json("cve_value", "map<string,variant>"), F.lit("fixed_version"))
     version = F.when(
-        F.col("cve_value").contains('"fixed_version":"'), F.try_element_at(value_map, F.lit("fixed_version"))
+        F.col("cve_value").contains('"fixed_version":"') & (F.schema_of_variant(member) == "STRING"),
+        F.try_variant_get(member, "$", "string"),
     )
     has_version = F.col("fixed_version") != ""
     return (
@@ -132,16 +137,15 @@ def land_corpus(corpus_docs: DataFrame, chosen: DataFrame, runs: DataFrame) -> D
     )
 
 
-def corpus_rejects(corpus_docs: DataFrame, own_fetches: DataFrame, chosen: DataFrame) -> DataFrame:
+def corpus_rejects(corpus_docs: DataFrame, own_docs: DataFrame, unparseable: DataFrame, chosen: DataFrame) -> DataFrame:
     """Corpus records failing validation: ``(asof_run, source, reason, locator, record)``.
 
-    ``own_fetches`` lists ``(asof_run, fetch_id)`` of each run's own successful corpus
-    fetches; those whose body does not parse are 'unparseable body'. Within the bodies in
+    ``unparseable`` lists ``(asof_run, fetch_id)`` of each run's own successful corpus
+    fetches, found among ``own_docs``, whose body does not parse. Within the bodies in
     force (``chosen``), package values that are not objects and CVE keys not starting with
     ``CVE-`` are reported.
     """
-    own = corpus_docs.join(own_fetches.select("asof_run", "fetch_id"), "fetch_id")
-    unparseable = own.where(~body_is_object(F.col("body"))).select(
+    broken = own_docs.join(unparseable.select("asof_run", "fetch_id"), "fetch_id").select(
         "asof_run",
         F.lit("unparseable body").alias("reason"),
         F.col("fetch_id").cast("string").alias("locator"),
@@ -169,4 +173,4 @@ def corpus_rejects(corpus_docs: DataFrame, own_fetches: DataFrame, chosen: DataF
         )
     )
     in_force = not_object.unionByName(bad_key).join(chosen, "fetch_id").drop("fetch_id")
-    return unparseable.unionByName(in_force).withColumn("source", F.lit(SOURCE_CORPUS))
+    return broken.unionByName(in_force).withColumn("source", F.lit(SOURCE_CORPUS))

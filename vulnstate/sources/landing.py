@@ -71,21 +71,22 @@ def fetches(fetch_log: DataFrame, source: str) -> DataFrame:
     )
 
 
-def usable_landings(fetch_log: DataFrame, corpus_docs: DataFrame) -> DataFrame:
+def parse_results(corpus_docs: DataFrame) -> DataFrame:
+    """``(fetch_id, parses)``: whether each corpus body is one JSON object."""
+    return corpus_docs.select("fetch_id", body_is_object(F.col("body")).alias("parses"))
+
+
+def usable_landings(fetch_log: DataFrame, parsed: DataFrame) -> DataFrame:
     """Fetches whose payload can be used: ``(source, shard_no, fetch_id, fetch_run_no)``.
 
     A corpus shard is usable when its fetch succeeded and its body parses as one JSON
-    object. An override file is usable when its fetch succeeded (even with no lines) or
+    object, as ``parsed`` (:func:`parse_results`) tells. An override file is usable when its fetch succeeded (even with no lines) or
     when the file was reported missing, which means "no overrides".
     """
     corpus_ok = (
         fetches(fetch_log, SOURCE_CORPUS)
         .where(F.col("status") == "ok")
-        .join(
-            corpus_docs.where(body_is_object(F.col("body"))).select("fetch_id"),
-            "fetch_id",
-            "left_semi",
-        )
+        .join(parsed.where("parses").select("fetch_id"), "fetch_id", "left_semi")
     )
     overrides_ok = fetches(fetch_log, SOURCE_OVERRIDES).where(F.col("status").isin("ok", "not_found"))
     cols = [F.col("source"), "shard_no", "fetch_id", "fetch_run_no"]
@@ -94,7 +95,7 @@ def usable_landings(fetch_log: DataFrame, corpus_docs: DataFrame) -> DataFrame:
     )
 
 
-def last_good_landings(fetch_log: DataFrame, corpus_docs: DataFrame, runs: DataFrame, span: tuple[int, int]) -> DataFrame:
+def last_good_landings(fetch_log: DataFrame, parsed: DataFrame, runs: DataFrame, span: tuple[int, int]) -> DataFrame:
     """Per run and unit, the latest usable landing at or before that run.
 
     Output: ``asof_run, source, shard_no, fetch_id, run_no`` (the chosen fetch's run) and
@@ -102,7 +103,7 @@ def last_good_landings(fetch_log: DataFrame, corpus_docs: DataFrame, runs: DataF
     landing yet are absent.
     """
     chosen = latest_as_of(
-        usable_landings(fetch_log, corpus_docs),
+        usable_landings(fetch_log, parsed),
         keys=["source", "shard_no"],
         arrival="fetch_run_no",
         order=[F.col("fetch_run_no"), F.col("fetch_id")],
@@ -182,21 +183,18 @@ def changed_units(
     return out.select("source", "shard_no", "previous_hash", "current_hash", (~same).alias("changed"))
 
 
-def landings_after(
-    previous: DataFrame, fetch_log: DataFrame, corpus_docs: DataFrame, run_no: int, own_fetch_ids: list[int]
-) -> DataFrame:
+def landings_after(previous: DataFrame, fetch_log: DataFrame, parsed: DataFrame, run_no: int) -> DataFrame:
     """The units in force after ``run_no`` from those in force after the run before.
 
     ``previous`` has ``source, shard_no, fetch_id, run_no``. A unit takes the run's own
-    usable fetch when there is one and keeps its previous landing otherwise, so only the
-    run's own bodies are parsed. The result equals the full choice over every landing.
+    usable fetch when there is one and keeps its previous landing otherwise, so ``parsed``
+    needs the results of the run's own bodies only. The result equals the full choice over every landing.
     Output: ``asof_run, source, shard_no, fetch_id, run_no, stale``.
     """
     own_log = fetch_log.where(F.col("run_no") == run_no)
-    own_docs = corpus_docs.where(F.col("fetch_id").isin(own_fetch_ids))
     w = Window.partitionBy("source", "shard_no").orderBy(F.col("fetch_id").desc())
     own = (
-        usable_landings(own_log, own_docs)
+        usable_landings(own_log, parsed)
         .withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)
         .select("source", "shard_no", "fetch_id", F.col("fetch_run_no").alias("run_no"))

@@ -53,9 +53,9 @@ transform(
   IF(size(affected) > 0, affected, array(named_struct('package', CAST(NULL AS STRUCT<name: STRING, ecosystem: STRING>),
                                                      'ranges', CAST(NULL AS ARRAY<STRUCT<type: STRING, events: ARRAY<STRUCT<introduced: STRING, fixed: STRING>>>>)))),
   (e, i) -> named_struct(
-    'pos', i,
     'name', e.package.name,
     'ecosystem', e.package.ecosystem,
+    'pos', i,
     'fix_available', size(coalesce({_ENTRY_FIXES}, array())) > 0,
     'fixed_version', coalesce(get(filter({_ENTRY_FIXES}, f -> f != ''), 0), IF(size(coalesce({_ENTRY_FIXES}, array())) > 0, '', NULL)),
     'entry', to_json(e)
@@ -64,28 +64,33 @@ transform(
 """
 
 # Entries sharing (package, ecosystem) merge: fix flags OR-ed, first non-empty version,
-# position and payload of the first. Done inside the record, so no shuffle is needed.
+# position and payload of the first. Done inside the record, so no shuffle is needed: sorted
+# by package and position, the entries of each are neighbours, and every one is looked at once.
+_SORTED = "sort_array(entries)"
+_STARTS = """
+filter(
+  transform(sorted, (x, i) -> IF(i > 0 AND x.name <=> get(sorted, i - 1).name AND x.ecosystem <=> get(sorted, i - 1).ecosystem, NULL, i)),
+  i -> i IS NOT NULL
+)
+"""
 _MERGED = """
-transform(
-  array_distinct(transform(entries, x -> named_struct('name', x.name, 'ecosystem', x.ecosystem))),
-  k -> aggregate(
-    filter(entries, x -> x.name <=> k.name AND x.ecosystem <=> k.ecosystem),
-    named_struct('pos', CAST(NULL AS INT), 'name', k.name, 'ecosystem', k.ecosystem,
-                 'fix_available', false, 'fixed_version', CAST(NULL AS STRING),
-                 'first_fix', CAST(NULL AS BOOLEAN), 'entry', CAST(NULL AS STRING)),
-    (acc, x) -> named_struct(
-      'pos', coalesce(acc.pos, x.pos),
-      'name', acc.name,
-      'ecosystem', acc.ecosystem,
-      'fix_available', acc.fix_available OR x.fix_available,
-      'fixed_version', CASE WHEN acc.fixed_version IS NOT NULL AND acc.fixed_version != '' THEN acc.fixed_version
-                            WHEN x.fixed_version IS NOT NULL AND x.fixed_version != '' THEN x.fixed_version
-                            ELSE coalesce(acc.fixed_version, x.fixed_version) END,
-      'first_fix', coalesce(acc.first_fix, x.fix_available),
-      'entry', coalesce(acc.entry, x.entry)
-    )
+transform(starts, (start, k) -> aggregate(
+  slice(sorted, start + 2, coalesce(get(starts, k + 1), size(sorted)) - start - 1),
+  named_struct('pos', get(sorted, start).pos, 'name', get(sorted, start).name, 'ecosystem', get(sorted, start).ecosystem,
+               'fix_available', get(sorted, start).fix_available, 'fixed_version', get(sorted, start).fixed_version,
+               'first_fix', get(sorted, start).fix_available, 'entry', get(sorted, start).entry),
+  (acc, x) -> named_struct(
+    'pos', acc.pos,
+    'name', acc.name,
+    'ecosystem', acc.ecosystem,
+    'fix_available', acc.fix_available OR x.fix_available,
+    'fixed_version', CASE WHEN acc.fixed_version != '' THEN acc.fixed_version
+                          WHEN x.fixed_version != '' THEN x.fixed_version
+                          ELSE coalesce(acc.fixed_version, x.fixed_version) END,
+    'first_fix', acc.first_fix,
+    'entry', acc.entry
   )
-)
+))
 """
 
 
@@ -97,7 +102,8 @@ def first_cve_alias(aliases: Column) -> Column:
 def osv_candidates(latest: DataFrame) -> DataFrame:
     """One candidate per (record, package, ecosystem), before dropping unusable ones."""
     keep = [c for c in ("asof_run", "fetch_id", "fetch_run_no", "modified_ts") if c in latest.columns]
-    merged = latest.withColumn("entries", F.expr(_ENTRIES)).withColumn("merged", F.expr(_MERGED))
+    merged = latest.withColumn("entries", F.expr(_ENTRIES)).withColumn("sorted", F.expr(_SORTED))
+    merged = merged.withColumn("starts", F.expr(_STARTS)).withColumn("merged", F.expr(_MERGED))
     return merged.select(
         *keep,
         "id",

@@ -46,13 +46,16 @@ def apply_arrivals(wh: Warehouse, batch: DataFrame) -> list[int]:
 
 
 def start_stream(wh: Warehouse, landed: str | None = None, checkpoint: str | None = None):
-    """Start the stream over the folder of landed tables; returns the ``StreamingQuery``."""
+    """Start the stream over the folder of landed tables; returns the ``StreamingQuery``.
+
+    A trigger takes every file that has arrived, so that a run is applied once however many
+    files its tables came in. Only fetch ids are read from them.
+    """
     folder = landed or wh.tables.root
 
     def arrivals(name: str) -> DataFrame:
         # A brace pattern lets the file source take a single landed file as well as a folder.
-        source = wh.spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", 1)
-        return source.parquet(f"{folder}/{{{name}.parquet}}").select("fetch_id")
+        return wh.spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}").select("fetch_id")
 
     return (
         reduce(DataFrame.unionByName, map(arrivals, STREAMED))
