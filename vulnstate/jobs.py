@@ -402,7 +402,9 @@ def run_with_own_feeds(
 
 
 def _current(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
-    return _one(_plan(spark, sf_dir, run_no).current)
+    """The run's advisories as published; only a run not applied yet is decided here."""
+    wh = _warehouse(spark, sf_dir)
+    return wh.decided(wh.tables.run(run_no))
 
 
 def primary_advisory(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
@@ -424,18 +426,23 @@ def rollup_by_cve(spark: SparkSession, sf_dir: str, run_no: int | None = None) -
 
 def lookup_cve(spark: SparkSession, sf_dir: str, run_no: int | None = None, cve_ids=None) -> DataFrame:
     """Current advisories of the given CVEs (default: those the audit probes ask about), by package."""
-    wanted = _id_list(spark, cve_ids) if cve_ids else _probe_cves(spark, sf_dir)
-    return rollup.lookup_cve(_current(spark, sf_dir, run_no), wanted)
+    current = _current(spark, sf_dir, run_no)
+    if not cve_ids:
+        return rollup.lookup_cve(current, _probe_cves(spark, sf_dir))
+    # As literals the ids reach the scan, which skips the files and row groups without them.
+    wanted = sorted({i.strip(" ").upper() for i in cve_ids})
+    return rollup.lookup_cve(current.where(F.col("cve_id").isin(wanted)), _id_list(spark, wanted))
 
 
 def state_distribution(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
     """Current advisories per state with the total, largest first."""
-    return _one(metrics.state_distribution(_plan(spark, sf_dir, run_no).current))
+    current = _current(spark, sf_dir, run_no)
+    return _one(metrics.state_distribution(current.select(F.lit(0).alias("asof_run"), "*")))
 
 
 def rules_fired(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
     """Current advisories per deciding rule."""
-    return _one(metrics.rules_fired(_plan(spark, sf_dir, run_no).current))
+    return metrics.rules_fired(_current(spark, sf_dir, run_no))
 
 
 # ---------------------------------------------------------------------------
@@ -616,8 +623,13 @@ def _history(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> Dat
 
 
 def state_as_of(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
-    """Answers to the audit probes: each matching advisory's version valid at the probe time."""
-    return hist.state_as_of(_history(spark, sf_dir, run_no), _tables(spark, sf_dir).audit_probes)
+    """Answers to the audit probes: each matching advisory's version valid at the probe time.
+
+    Only the history of the CVEs that the probes name is put together.
+    """
+    wh = _warehouse(spark, sf_dir)
+    asked = wh.history_after(wh.ensure_through(run_no), _probe_cves(spark, sf_dir), "cve_id")
+    return hist.state_as_of(hist.history_view(asked), wh.tables.audit_probes)
 
 
 def advisory_timeline(spark: SparkSession, sf_dir: str, run_no: int | None = None, ids=None) -> DataFrame:

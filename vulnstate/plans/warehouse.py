@@ -112,6 +112,11 @@ def feeds_tag(spark: SparkSession, sf_dir: str) -> str:
     return hashlib.md5(system.makeQualified(path).toString().encode("utf-8")).hexdigest()[:12]
 
 
+def _together(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` with equal values of ``columns`` in one file, or in a few where there are many, in order."""
+    return df.hint("rebalance", *columns).sortWithinPartitions(*columns)
+
+
 class Warehouse:
     """The published tables of one deployment, under ``root``."""
 
@@ -174,20 +179,35 @@ class Warehouse:
             raise ValueError(f"{self.path(rel)} was never written")
         return self.path(rel, f"attempt={max(attempts.values())}")
 
-    def write(self, df: DataFrame, rel: str, fmt: str = "parquet") -> DataFrame:
-        """Write ``df`` as the newest attempt of the table at ``rel`` and return it read back."""
+    def write(self, df: DataFrame, rel: str, fmt: str = "parquet", lookup: str | None = None) -> DataFrame:
+        """Write ``df`` as the newest attempt of the table at ``rel`` and return it read back.
+
+        With ``lookup``, rows of one value of that column stand together and files carry a
+        Bloom filter on it, so that a reader that asks for few values skips most of the table.
+        """
         target = self.path(rel, f"attempt={self._next_attempt(rel)}")
-        df.write.format(fmt).option("ignoreNullFields", "false").save(target)
+        writer = (_together(df, lookup) if lookup else df).write.format(fmt).option("ignoreNullFields", "false")
+        if lookup:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{lookup}", "true")
+        writer.save(target)
         return self.spark.read.schema(df.schema).format(fmt).load(target)
 
-    def write_runs(self, df: DataFrame, rel: str, run_nos: list[int], fmt: str = "parquet") -> None:
+    def write_runs(
+        self, df: DataFrame, rel: str, run_nos: list[int], fmt: str = "parquet", lookup: str | None = None
+    ) -> None:
         """Write the per-run table ``rel`` of several runs at once; ``df`` has a ``run_no`` column.
 
+        ``lookup`` is as in :meth:`write`.
+
         Spark marks only the root folder of a partitioned write as complete, so each run's
         folder is marked here, also where a run has no rows.
         """
         attempt = self._next_attempt(f"{rel}/run_no=*")
+        if lookup:
+            df = _together(df, "run_no", lookup)
         writer = df.withColumn("attempt", F.lit(attempt)).write.format(fmt).option("ignoreNullFields", "false")
+        if lookup:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{lookup}", "true")
         writer.mode("append").partitionBy("run_no", "attempt").save(self.path(rel))
         for n in run_nos:
             fs, jpath = self._fs(self.path(rel, f"run_no={n}", f"attempt={attempt}", "_SUCCESS"))
@@ -239,14 +259,15 @@ class Warehouse:
         declared = self._declared(run_no).landings.drop("asof_run").withColumnRenamed("run_no", "fetch_run_no")
         return self.read(f"landings/run_no={run_no}", declared.schema).withColumnRenamed("fetch_run_no", "run_no")
 
-    def history_after(self, run_no: int, of: DataFrame | None = None) -> DataFrame:
+    def history_after(self, run_no: int, of: DataFrame | None = None, key: str = "advisory_id") -> DataFrame:
         """Snapshot rows of the history right after ``run_no``: closed versions and the open ones.
 
-        ``of`` limits them to the advisories that it names.
+        ``of`` limits them to the advisories, or with another ``key`` the CVEs, that it names,
+        before changes are put together.
         """
         runs = [r.run_no for r in self.calendar(run_no)]
         changes = self.read_runs("history", runs).select(*SNAPSHOT_COLUMNS)
-        return hist.fold_changes(changes if of is None else changes.join(of.select("advisory_id"), "advisory_id", "left_semi"))
+        return hist.fold_changes(changes if of is None else changes.join(of.select(key), key, "left_semi"))
 
     def open_versions(self, run_no: int) -> DataFrame:
         """The versions still open after ``run_no``, which that run stored so that no one folds all changes again."""
@@ -331,7 +352,7 @@ class Warehouse:
 
         # 2. Decide and publish.
         decided = self._plan([run], landed=landed, **kw)
-        current = self.write(decided.current.drop("asof_run"), f"current/run_no={run_no}")
+        current = self.write(decided.current.drop("asof_run"), f"current/run_no={run_no}", lookup="cve_id")
         self.write(rollup.rollup_by_cve(current), f"rollup/run_no={run_no}")
         if stop_after == "current":
             raise RunInterrupted(stop_after)
@@ -485,9 +506,9 @@ class Warehouse:
         plan = self._plan(cal, **kw)
         nos = [r.run_no for r in cal]
 
-        def write_by_run(df: DataFrame, rel: str) -> DataFrame:
+        def write_by_run(df: DataFrame, rel: str, lookup: str | None = None) -> DataFrame:
             by_run = df.withColumnRenamed("asof_run", "run_no")
-            self.write_runs(by_run, rel, nos)
+            self.write_runs(by_run, rel, nos, lookup=lookup)
             schema = T.StructType([f for f in by_run.schema.fields if f.name != "run_no"])
             return self.read_runs(rel, nos, schema).withColumnRenamed("run_no", "asof_run")
 
@@ -498,7 +519,7 @@ class Warehouse:
         landed = {s: write_by_run(getattr(plan, f"landed_{s}"), f"raw/{s}") for s in self.sources}
         write_by_run(plan.quarantine, "quarantine")
         decided = self._plan(cal, landed=landed, **kw)
-        current = write_by_run(decided.current, "current")
+        current = write_by_run(decided.current, "current", lookup="cve_id")
         write_by_run(rollup.rollup_by_cve(current), "rollup")
 
         calendar = hist.run_calendar(self.spark, cal)
