@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vulnstate import jobs
 from vulnstate.plans.warehouse import Warehouse
 from vulnstate.schemas import TABLE_SCHEMAS
-from vulnstate.sources import corpus
+from vulnstate.sources import corpus, osv
 from vulnstate.sources.tables import FeedTables
 from vulnstate.streaming.updates import run_stream
 
@@ -70,3 +70,18 @@ def test_lookups_read_published_advisories(spark, small_dir):
     assert some.advisory_id in {r.advisory_id for r in found.collect()}
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert f"EqualTo(cve_id,{some.cve_id})" in plan and "corpus_docs" not in plan
+
+
+def test_entries_of_a_large_record_merge_by_package(spark):
+    half, fixed = 10_000, [None, "", "1.0"]
+    entries = [(f"p{k % half}", "npm" if k % 2 else None, fixed[(k // half + k) % 3]) for k in range(2 * half)] + [(None, None, None)] * 2
+    affected = [((name, system), [("SEMVER", [("0", None), (None, version)])]) for name, system, version in entries]
+    rows = [(1, "m", "OSV-1", ["CVE-2024-0001"], None, None, None, affected, None)]
+    found = osv.osv_candidates(spark.createDataFrame(rows, TABLE_SCHEMAS["osv_records"])).collect()
+    merged = {}
+    for at, (name, system, version) in enumerate(entries):
+        first = merged.setdefault((name, system), [at, False, None, None if version is not None else "affected"])
+        first[1] |= version is not None
+        first[2] = first[2] or version or (first[2] if version is None else version)
+    assert len(found) == len(merged)
+    assert {(r.package_name, r.ecosystem): [r.entry_pos, r.fix_available, r.fixed_version, r.status] for r in found} == merged

@@ -64,28 +64,33 @@ transform(
 """
 
 # Entries sharing (package, ecosystem) merge: fix flags OR-ed, first non-empty version,
-# position and payload of the first. Done inside the record, so no shuffle is needed.
+# position and payload of the first. Sorted, they stand together, so each is visited once and
+# no shuffle is needed. The arrays of one element bind a value that is then used many times.
 _MERGED = """
-transform(
-  array_distinct(transform(entries, x -> named_struct('name', x.name, 'ecosystem', x.ecosystem))),
-  k -> aggregate(
-    filter(entries, x -> x.name <=> k.name AND x.ecosystem <=> k.ecosystem),
-    named_struct('pos', CAST(NULL AS INT), 'name', k.name, 'ecosystem', k.ecosystem,
-                 'fix_available', false, 'fixed_version', CAST(NULL AS STRING),
-                 'first_fix', CAST(NULL AS BOOLEAN), 'entry', CAST(NULL AS STRING)),
-    (acc, x) -> named_struct(
-      'pos', coalesce(acc.pos, x.pos),
-      'name', acc.name,
-      'ecosystem', acc.ecosystem,
-      'fix_available', acc.fix_available OR x.fix_available,
-      'fixed_version', CASE WHEN acc.fixed_version IS NOT NULL AND acc.fixed_version != '' THEN acc.fixed_version
-                            WHEN x.fixed_version IS NOT NULL AND x.fixed_version != '' THEN x.fixed_version
-                            ELSE coalesce(acc.fixed_version, x.fixed_version) END,
-      'first_fix', coalesce(acc.first_fix, x.fix_available),
-      'entry', coalesce(acc.entry, x.entry)
-    )
+flatten(flatten(transform(
+  array(sort_array(transform(entries, x -> named_struct(
+    'name', x.name, 'ecosystem', x.ecosystem, 'pos', x.pos,
+    'fix_available', x.fix_available, 'fixed_version', x.fixed_version, 'entry', x.entry)))),
+  sorted -> transform(
+    array(filter(sequence(0, size(sorted) - 1), i ->
+      i = 0 OR NOT (sorted[i].name <=> get(sorted, i - 1).name AND sorted[i].ecosystem <=> get(sorted, i - 1).ecosystem))),
+    starts -> transform(starts, (start, k) -> aggregate(
+      slice(sorted, start + 1, coalesce(get(starts, k + 1), size(sorted)) - start),
+      named_struct('pos', sorted[start].pos, 'name', sorted[start].name, 'ecosystem', sorted[start].ecosystem,
+                   'fix_available', false, 'fixed_version', CAST(NULL AS STRING),
+                   'first_fix', sorted[start].fix_available, 'entry', sorted[start].entry),
+      (acc, x) -> named_struct(
+        'pos', acc.pos,
+        'name', acc.name,
+        'ecosystem', acc.ecosystem,
+        'fix_available', acc.fix_available OR x.fix_available,
+        'fixed_version', IF(acc.fixed_version != '', acc.fixed_version, coalesce(nullif(x.fixed_version, ''), acc.fixed_version, x.fixed_version)),
+        'first_fix', acc.first_fix,
+        'entry', acc.entry
+      )
+    ))
   )
-)
+)))
 """
 
 
