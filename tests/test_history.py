@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vulnstate import jobs
 from vulnstate.operators.history import valid_at
+from vulnstate.operators.transitions import transition_counts
 from vulnstate.plans.feeds import AdvisoryPlan
 from vulnstate.plans.warehouse import RunInterrupted, RunOrderError, Warehouse
 from vulnstate.schemas import HISTORY_COLUMNS, TRACKED_COLUMNS
@@ -56,6 +57,24 @@ def test_each_run_is_recoverable(spark, small_dir, history, calendar):
         assert rows(at_run) == rows(decided), run.run_id
 
 
+def test_later_history_starts_from_stored_versions(spark, small_dir, history, calendar):
+    wh = Warehouse.for_feeds(spark, small_dir)
+    last, everything = calendar[-1].run_no, history.select("cve_id").distinct()
+    columns = ["advisory_id", "state", "effective_from", "effective_to"]
+    for run in (calendar[0], calendar[2], calendar[-1]):
+        later = wh.history_since(last, run.run_ts_micros, everything, "cve_id")
+        assert rows(later, columns) == rows(history.where(F.col("effective_to").isNull() | (F.col("effective_to") > run.ts)), columns)
+        first_changes = f"history/run_no={calendar[0].run_no}/"
+        assert not any(first_changes in file for file in later.inputFiles())
+    before = wh.history_since(last, calendar[0].run_ts_micros - 1, everything, "cve_id")
+    assert rows(before, columns) == rows(history, columns)
+
+
+def test_recorded_transitions_equal_a_recount(spark, small_dir, history, calendar):
+    assert rows(jobs.transition_counts(spark, small_dir)) == rows(transition_counts(history))
+    assert rows(jobs.transition_counts(spark, small_dir, run_only=True)) == rows(transition_counts(history, calendar[-1].ts))
+
+
 def test_run_by_run_equals_backfill(spark, small_dir, history, calendar):
     wh = Warehouse.for_feeds(spark, small_dir, "one-by-one")
     for run in calendar:

@@ -625,11 +625,17 @@ def _history(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> Dat
 def state_as_of(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
     """Answers to the audit probes: each matching advisory's version valid at the probe time.
 
-    Only the history of the CVEs that the probes name is put together.
+    Only the history of the CVEs that the probes name is put together, from the versions
+    open at the time of the earliest probe and the changes since.
     """
     wh = _warehouse(spark, sf_dir)
-    asked = wh.history_after(wh.ensure_through(run_no), _probe_cves(spark, sf_dir), "cve_id")
-    return hist.state_as_of(hist.history_view(asked), wh.tables.audit_probes)
+    n = wh.ensure_through(run_no)
+    probes = wh.tables.audit_probes
+    latest = wh.tables.run(n).run_ts_micros
+    earliest = probes.agg(F.min(F.unix_micros(F.col("as_of").cast("timestamp")))).first()[0]
+    since = latest if earliest is None else min(earliest, latest)
+    asked = wh.history_since(n, since, _probe_cves(spark, sf_dir), "cve_id")
+    return hist.state_as_of(hist.history_view(asked), probes)
 
 
 def advisory_timeline(spark: SparkSession, sf_dir: str, run_no: int | None = None, ids=None) -> DataFrame:
@@ -678,11 +684,14 @@ def fix_latency(spark: SparkSession, sf_dir: str, run_no: int | None = None) ->
 
 
 def transition_counts(spark: SparkSession, sf_dir: str, run_no: int | None = None, run_only: bool = False) -> DataFrame:
-    """State transitions between consecutive versions (new advisories from 'unknown')."""
+    """State transitions between consecutive versions (new advisories from 'unknown').
+
+    Every run recorded its own, so these are summed and no history is read.
+    """
     wh = _warehouse(spark, sf_dir)
     n = wh.ensure_through(run_no)
-    ts = wh.tables.run(n).ts if run_only else None
-    return transitions.transition_counts(wh.history_after(n), ts)
+    records = wh.run_records(n)
+    return transitions.recorded_transitions(records.where(F.col("run_no") == n) if run_only else records)
 
 
 def state_change_count(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:
@@ -690,21 +699,21 @@ def state_change_count(spark: SparkSession, sf_dir: str, run_no: int | None = No
     wh = _warehouse(spark, sf_dir)
     n = wh.ensure_through(run_no)
     run = wh.tables.run(n)
-    return metrics.state_change_count(wh.history_after(n), run.run_id, run.ts)
+    return metrics.state_change_count(wh.changes_of(n), run.run_id, run.ts)
 
 
 def stalled_advisories(spark: SparkSession, sf_dir: str, run_no: int | None = None, days: int = 90) -> DataFrame:
     """Advisories non-final for more than ``days`` as of run N."""
     wh = _warehouse(spark, sf_dir)
     n = wh.ensure_through(run_no)
-    return quality.stalled_advisories(wh.history_after(n), wh.tables.run(n).ts, days)
+    return quality.stalled_advisories(wh.open_versions(n), wh.tables.run(n).ts, days)
 
 
 def stall_limits_by_severity(spark: SparkSession, sf_dir: str, run_no: int | None = None, limits=None) -> DataFrame:
     """Advisories stalled beyond state- and severity-specific limits as of run N."""
     wh = _warehouse(spark, sf_dir)
     n = wh.ensure_through(run_no)
-    return quality.stalled_by_limits(wh.history_after(n), wh.tables.run(n).ts, limits)
+    return quality.stalled_by_limits(wh.open_versions(n), wh.tables.run(n).ts, limits)
 
 
 def current_quality_checks(spark: SparkSession, sf_dir: str, run_no: int | None = None) -> DataFrame:

@@ -175,7 +175,7 @@ def snapshots_by_run(versions: DataFrame, calendar: DataFrame, last_run: int) ->
     Run k's part holds the versions closed at k's instant and the versions open right
     after k (their end, if any, lies in the future of run k and reads as NULL). Versions
     start and end at run instants, so each is expanded over the run numbers it spans.
-    Used to check every run of a back-fill in one aggregation; it is computed, not stored.
+    A back-fill stores them for all of its runs at once.
     """
     cal = F.broadcast(calendar.select("asof_run", "run_ts"))
     starts = cal.select(F.col("asof_run").alias("_from_run"), F.col("run_ts").alias("effective_from"))

@@ -98,6 +98,16 @@ def transition_counts(history: DataFrame, run_ts: Column | None = None) -> DataF
     )
 
 
+def recorded_transitions(records: DataFrame) -> DataFrame:
+    """:func:`transition_counts` of the runs in ``records``, from the counts that each run recorded."""
+    pair = F.split("pair", "->")
+    return (
+        records.select(F.explode("transitions").alias("pair", "n"))
+        .groupBy(pair[0].alias("from_state"), pair[1].alias("to_state"))
+        .agg(F.sum("n").alias("transitions"))
+    )
+
+
 def regression_report(history: DataFrame) -> DataFrame:
     """Transitions from a final to a non-final state, with when and the new reason code."""
     described = describe(version_pairs(history))

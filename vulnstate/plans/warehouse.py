@@ -13,7 +13,7 @@ Every output of a run lives in a folder of its own::
     <root>/history/run_no=N        the history changes of run N: versions it opened
                                    and versions it closed
     <root>/versions/run_no=N       versions open before or after run N, where the next run
-                                   goes on
+                                   and questions about that time go on
     <root>/checks/run_no=N         data-quality results
     <root>/health/run_no=N         source health
     <root>/export/run_no=N/...     JSON records and manifest
@@ -40,6 +40,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -259,6 +260,12 @@ class Warehouse:
         declared = self._declared(run_no).landings.drop("asof_run").withColumnRenamed("run_no", "fetch_run_no")
         return self.read(f"landings/run_no={run_no}", declared.schema).withColumnRenamed("fetch_run_no", "run_no")
 
+    @cached_property
+    def _version_schema(self) -> T.StructType:
+        fields = {f.name: f for f in self._declared(self.calendar()[-1].run_no).current.schema}
+        fields |= {c: T.StructField(c, T.TimestampType()) for c in ("effective_from", "effective_to")}
+        return T.StructType([fields[c] for c in SNAPSHOT_COLUMNS])
+
     def history_after(self, run_no: int, of: DataFrame | None = None, key: str = "advisory_id") -> DataFrame:
         """Snapshot rows of the history right after ``run_no``: closed versions and the open ones.
 
@@ -269,10 +276,33 @@ class Warehouse:
         changes = self.read_runs("history", runs).select(*SNAPSHOT_COLUMNS)
         return hist.fold_changes(changes if of is None else changes.join(of.select(key), key, "left_semi"))
 
+    def history_since(self, run_no: int, since: int, of: DataFrame, key: str = "advisory_id") -> DataFrame:
+        """:meth:`history_after` without the versions that ended at or before ``since``, in microseconds since the epoch.
+
+        It starts from the versions open after the last run before then, and reads only the
+        changes of the runs that followed.
+        """
+        stored = self._attempts("versions/run_no=*")
+        runs = self.calendar(run_no)
+        start = max((r.run_no for r in runs if r.run_ts_micros <= since and f"run_no={r.run_no}" in stored), default=None)
+        if start is None:
+            return self.history_after(run_no, of, key)
+        wanted = of.select(key)
+        versions = self.open_versions(start).join(wanted, key, "left_semi")
+        later = [r.run_no for r in runs if r.run_no > start]
+        if not later:
+            return versions
+        changes = self.read_runs("history", later, self._version_schema).select(*SNAPSHOT_COLUMNS)
+        return hist.fold_changes(versions.unionByName(changes.join(wanted, key, "left_semi").select(*versions.columns)))
+
+    def changes_of(self, run_no: int) -> DataFrame:
+        """The versions that the run opened or closed."""
+        return self.read_runs("history", [run_no], self._version_schema).select(*SNAPSHOT_COLUMNS)
+
     def open_versions(self, run_no: int) -> DataFrame:
         """The versions still open after ``run_no``, which that run stored so that no one folds all changes again."""
         rel = f"versions/run_no={run_no}"
-        versions = self.read(rel) if self.committed(rel) else self.history_after(run_no)
+        versions = self.read(rel, self._version_schema) if self.committed(rel) else self.history_after(run_no)
         return versions.where(F.col("effective_to").isNull()).select(*SNAPSHOT_COLUMNS)
 
     def history_view(self, run_no: int) -> DataFrame:
@@ -528,8 +558,7 @@ class Warehouse:
 
         health = write_by_run(plan.source_health, "health")
         final = self.history_after(nos[-1])
-        self.write(final.where(F.col("effective_to").isNull()), f"versions/run_no={nos[-1]}")
-        snapshots = hist.snapshots_by_run(final, calendar, nos[-1])
+        snapshots = write_by_run(hist.snapshots_by_run(final, calendar, nos[-1]), "versions")
         with_ts = snapshots.join(F.broadcast(calendar.select("asof_run", "run_ts")), "asof_run")
         write_by_run(quality.current_checks(with_ts, F.col("run_ts"), by=["asof_run"]), "checks")
         self.export(current, nos)
