@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import itertools
 from collections import defaultdict
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +39,35 @@ def test_archived_pages_come_back_through_the_index(spark, monkeypatch):
     assert warc.captured_payloads(pages.limit(0), warc.write_index(warc.write_archives(pages.limit(0), empty), empty)).count() == 0
 
 
+def test_records_are_whole_http_responses(spark):
+    large = "é" * 600
+    rows = [(1, "http://a.example/x y", large), (2, "http://b.example/", large), (2, "http://b.example/2", "<p>\r\n\r\nx"), (None, None, None)]
+    pages = spark.createDataFrame(rows, PAGES)
+    folder = new_folder(pages, "archive")
+    when = datetime(2024, 5, 6, 7, 8, 9, tzinfo=UTC)
+    places = warc.write_archives(pages, folder, captured=when).collect()
+    system, top = warc._open(folder)
+    archives = {name: system.open_input_file(f"{top}/{name}").read() for name in {p.file for p in places}}
+    records = []
+    for data in archives.values():
+        content = gzip.decompress(data)
+        while content:
+            head, _, rest = content.partition(b"\r\n\r\n")
+            version, *lines = head.decode().split("\r\n")
+            fields = dict(line.split(": ", 1) for line in lines)
+            size = int(fields["Content-Length"])
+            http, _, body = rest[:size].partition(b"\r\n\r\n")
+            assert version == "WARC/1.1" and http.startswith(b"HTTP/1.1 200 OK\r\n") and rest[size : size + 4] == b"\r\n\r\n"
+            records.append((fields, body))
+            content = rest[size + 4 :]
+    assert len({fields["WARC-Record-ID"] for fields, _ in records}) == len(rows)
+    assert {fields["WARC-Date"] for fields, _ in records} == {"2024-05-06T07:08:09Z"}
+    bodies = {fields["WARC-Target-URI"]: body.decode() for fields, body in records}
+    assert bodies == {"http://a.example/x%20y": "", "http://b.example/": large, "http://b.example/2": "<p>\r\n\r\nx", "about:blank": ""}
+    revisit = next(fields for fields, _ in records if fields["WARC-Type"] == "revisit")
+    assert revisit["WARC-Refers-To-Target-URI"] == "http://b.example/" and revisit["WARC-Payload-Digest"] == f"sha1:{hashlib.sha1(large.encode()).hexdigest()}"
+
+
 def test_captures_that_share_url_and_id_are_all_read(spark, monkeypatch):
     monkeypatch.setattr(warc, "BLOCK_LINES", 3)
     url, large = "http://x.example/", "y" * 2000

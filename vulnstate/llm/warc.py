@@ -9,6 +9,7 @@ import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import lru_cache
 from itertools import groupby
 
@@ -40,54 +41,78 @@ def url_key(url: Column) -> Column:
     return F.regexp_replace(F.concat(host, F.lit(")"), rest), r"[\x00-\x20]", "%20")
 
 
-def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One archive record, compressed by itself so that it can be read by itself."""
+def _record(
+    date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, refers_to_url: str | None
+) -> bytes:
+    """One archive record, compressed by itself so that it can be read by itself.
+
+    Its block is an HTTP response with the payload as its body; a revisit has only the head
+    of that response. Ids of pages stand in fields of their own, since pages can share one.
+    """
     revisit = refers_to is not None
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    original = [
+        f"WARC-Profile: {REVISIT_PROFILE}",
+        f"WARC-Refers-To-Target-URI: {_address(refers_to_url)}",
+        f"WARC-Refers-To-Date: {date}",
+        f"Refers-To-Page: {refers_to}",
+    ]
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
-        f"WARC-Target-URI: {re.sub(r'\s', '%20', url or '')}",
+        f"WARC-Record-ID: <urn:uuid:{uuid.uuid4()}>",
+        f"WARC-Date: {date}",
+        f"WARC-Target-URI: {_address(url)}",
         f"WARC-Payload-Digest: sha1:{digest}",
-        *([f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {REVISIT_PROFILE}"] if revisit else []),
-        "Content-Type: text/html; charset=utf-8",
-        f"Content-Length: {0 if revisit else len(payload)}",
+        *([] if page_id is None else [f"Page: {page_id}"]),
+        *(original if revisit else []),
+        "Content-Type: application/http; msgtype=response",
+        f"Content-Length: {len(http) + (0 if revisit else len(payload))}",
     ]
-    body = b"" if revisit else payload
     packer = zlib.compressobj(1, wbits=31)
-    return packer.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + body + b"\r\n\r\n") + packer.flush()
+    parts = ["\r\n".join(lines).encode() + b"\r\n\r\n" + http, b"" if revisit else payload, b"\r\n\r\n"]
+    return b"".join([*map(packer.compress, parts), packer.flush()])
+
+
+def _address(url: str | None) -> str:
+    """A URL as a header value: white space is escaped, and a page without a URL has a blank address."""
+    return re.sub(r"\s", "%20", url or "") or "about:blank"
 
 
 def parse_record(packed: bytes) -> tuple[dict[str, str], bytes]:
-    """A record's headers and its content."""
-    head, _, rest = zlib.decompress(packed, wbits=31).partition(b"\r\n\r\n")
-    headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return headers, rest[: int(headers["Content-Length"])]
+    """A record's headers and the body of the HTTP response in it."""
+    record = zlib.decompress(packed, wbits=31)
+    block = record.index(b"\r\n\r\n") + 4
+    headers = dict(line.split(": ", 1) for line in record[: block - 4].decode().split("\r\n")[1:])
+    body = record.index(b"\r\n\r\n", block) + 4
+    return headers, record[body : block + int(headers["Content-Length"])]
 
 
-def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, captured: datetime | None = None) -> DataFrame:
     """Write a record per page into archives under ``folder`` and return where each one lies.
 
     Of pages with the same content of at least ``min_revisit_bytes`` bytes, the one with the
     largest page_id is stored; the others become revisits that refer to it. NULL content is
-    empty. The result has ``key``, ``page_id``, ``file``, ``start`` and ``size``.
+    empty. ``captured`` is the time of the crawl, by default now. The result has ``key``,
+    ``page_id``, ``file``, ``start`` and ``size``.
 
     Each task writes one archive under a new name, so a task that is run again leaves at
     most a file that nothing refers to.
     """
+    date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     digested = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
-    sizes = pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("bytes"))
+    sizes = pages.select("page_id", "url", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("bytes"))
     stored = (
         sizes.where(F.col("bytes") >= min_revisit_bytes)
         .groupBy("digest")
-        .agg(F.max("page_id").alias("stored"), F.min("page_id").alias("_first"))
+        .agg(F.max("page_id").alias("stored"), F.min("page_id").alias("_first"), F.max_by("url", "page_id").alias("stored_url"))
         .where("_first < stored")
         .drop("_first")
     )
     refers_to = F.when(F.col("page_id") != F.col("stored"), F.col("stored"))
     records = digested.join(stored, "digest", "left").select(
-        url_key(F.col("url")).alias("key"), "page_id", "url", "payload", "digest", refers_to.alias("refers_to")
+        url_key(F.col("url")).alias("key"), "page_id", "url", "payload", "digest", refers_to.alias("refers_to"), "stored_url"
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,8 +122,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000)
         for batch in batches:
             out = out or system.open_output_stream(f"{top}/{name}", compression=None)
             starts, sizes = [], []
-            for row in zip(*(batch.column(k) for k in range(1, 6)), strict=True):
-                record = _record(*(value.as_py() for value in row))
+            for row in zip(*(batch.column(k) for k in range(1, 7)), strict=True):
+                record = _record(date, *(value.as_py() for value in row))
                 out.write(record)
                 starts.append(start)
                 sizes.append(len(record))
@@ -224,9 +249,9 @@ def read_captures(wanted: DataFrame, index: CaptureIndex) -> DataFrame:
                     rows, held = [], 0
                     for row in places:
                         headers, payload = parse_record(file.read_at(row["size"], row["start"]))
-                        other = headers.get("WARC-Refers-To")
+                        other = headers.get("Refers-To-Page")
                         declared = headers["WARC-Payload-Digest"].removeprefix("sha1:")
-                        rows.append((row["page_id"], headers["WARC-Type"], int(other[10:-1]) if other else None, declared, None if other else payload))
+                        rows.append((row["page_id"], headers["WARC-Type"], int(other) if other else None, declared, None if other else payload))
                         held += len(payload)
                         if held > 8_000_000:
                             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), kinds, strict=True)], schema=kinds)
