@@ -146,6 +146,28 @@ def test_only_attributes_that_hide_an_element_hide_its_text(attributes, shown):
     assert main_text(f"<body><article {attributes}><p>{LONG}</article>") == (LONG if shown else "")
 
 
+MENU = "<div><ul><li><a href=1>Home</a><li><a href=2>News</a></ul></div>"
+STORIES = "<section><h2>More stories</h2><ul><li><a href=4>A long title of another story, from today</a></ul></section>"
+LISTS = "<h2>Parts</h2><ol><li>one<li>two, as <a href=5>told</a></ol><table><tr><td>k<td>v</table>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<main>{MENU}<h1>Head</h1><p>{LONG}</p>{LISTS}{STORIES}</main>",
+        f"<main>{MENU}<h1>Head</h1><article><p>{LONG}</p>{LISTS}</article>{STORIES}<div>Tail</div></main>",
+        f"<article>{MENU}<h1><a href=6>Head</a></h1><p>{LONG}</p>{LISTS}{STORIES}</article>",
+    ],
+)
+def test_paths_of_links_are_no_part_of_the_article_around_them(page):
+    assert main_text(f"<body>{page}").split("\n\n") == ["Head", LONG, "Parts", "one", "two, as told", "k", "v"]
+
+
+def test_an_article_of_links_is_kept():
+    items = "".join(f"<li><a href={k}>Entry {k}, a link</a>" for k in range(3))
+    assert main_text(f"<body><main><h1>Links</h1><ul>{items}</ul></main>") == "\n\n".join(["Links", *(f"Entry {k}, a link" for k in range(3))])
+
+
 def test_lists_tables_and_code_directly_in_the_body_are_kept():
     items = "<ul><li>one<li>two</ul><table><tr><th>k<td>v</table><pre>x = 1</pre>"
     kept = ["one", "two", "k", "v", "x = 1"]

@@ -304,8 +304,10 @@ def main_text(page: str | None, share: float = 0.3) -> str:
     """The article's blocks, joined by an empty line; an empty string if there is none.
 
     Paths that score at least ``share`` of the best one hold content. What else stands in
-    the element that holds them all (the enclosing article or main element, if any) belongs
-    to it: headings, lists and short paragraphs. If only the body holds them all, the
+    the element that holds them all (the enclosing article or else main element, if any)
+    belongs to it: headings, lists and short paragraphs, but no paths of lower score that
+    are mostly links, such as menus and lists of related stories. Of a main element around
+    the article, the page's title and content are kept too. If only the body holds them all, the
     article reaches from the first to the last block of content, with the lists, tables and
     code that adjoin these; blocks that are mostly links are left out of it.
     """
@@ -316,17 +318,47 @@ def main_text(page: str | None, share: float = 0.3) -> str:
     best = max(scores.values())
     content = [path for path, score in scores.items() if score >= share * best]
     top = max(scores, key=scores.__getitem__)
-    holder = next((top[: k + 1] for k, tag in enumerate(top) if tag in ("article", "main")), ())
+    holder = next((top[: top.index(tag) + 1] for tag in ("article", "main") if tag in top), ())
     if not holder:
         depth = 0
         while all(len(p) > depth + 1 and p[depth] == content[0][depth] for p in content):
             depth += 1
         holder = content[0][:depth]
     if holder and holder[-1] not in ("html", "body"):
-        return "\n\n".join(b.text for b in found if b.path[: len(holder)] == holder)
+        around = holder[: holder.index("main") + 1] if "main" in holder else holder
+        title = {path for path in scores if path and path[-1] == "h1"}
+        inside = [b for b in found if b.path[: len(holder)] == holder or (b.path[: len(around)] == around and b.path in title.union(content))]
+        return "\n\n".join(b.text for b in _without_links(inside, frozenset(content)))
     return "\n\n".join(b.text for b in _without_holder(found, frozenset(content)))
 
 
+def _without_links(found: list[Block], content: frozenset[tuple[str, ...]]) -> list[Block]:
+    """The blocks without paths that are mostly links and hold no content, and without headings of nothing else.
+
+    A heading's part of the page ends at the next one of its level or above. If only
+    headings would be left, the article is a list of links and stays whole.
+    """
+    linked: dict[tuple[str, ...], int] = {}
+    for block in found:
+        linked[block.path] = linked.get(block.path, 0) + 2 * min(block.linked, len(block.text)) - len(block.text)
+    kept: list[Block] = []
+    # By heading level: whether the part below the place reached has text that stays, or links that go.
+    stays, goes = [False] * 7, [False] * 7
+    for block in reversed(found):
+        is_link = block.path not in content and linked[block.path] > 0
+        if block.path and block.path[-1] in HEADINGS:
+            level = int(block.path[-1][1])
+            if level == 1 or stays[level] or not (goes[level] or is_link):
+                kept.append(block)
+            stays[level:], goes[level:] = [False] * (7 - level), [False] * (7 - level)
+        elif is_link:
+            goes = [True] * 7
+        else:
+            stays = [True] * 7
+            kept.append(block)
+    return kept[::-1] if any(b.path[-1] not in HEADINGS for b in kept) else found
+
+
 def _without_holder(found: list[Block], content: frozenset[tuple[str, ...]]) -> list[Block]:
     """The blocks of an article that no element of its own encloses, and all headings."""
 
