@@ -115,6 +115,13 @@ def test_common_blocks_cover_all_common_lines(seed):
         assert any(earlier[j : j + b - a] == later[a:b] for j in range(len(earlier)))
 
 
+def test_fingerprint_index_is_not_broadcast(spark, tmp_path):
+    path = str(tmp_path / "fingerprints")
+    spark.range(1000).select(F.xxhash64("id").alias("fp")).write.parquet(path)
+    plan = simhash.near_pairs(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_pairs_equal_all_comparisons(spark):
     rng = random.Random(5)
     prints = {0, 1, -1, -(1 << 63), (1 << 63) - 1}

@@ -65,6 +65,9 @@ def near_pairs(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
     join finds them; the join itself verifies the distance. Segments that are equal agree
     in every variant: a pair is only taken at the first variant in which it can meet, so
     it is found once.
+
+    The index has as many rows a fingerprint as there are bits, which Spark's size estimate
+    does not see, so its two sides are merged, never broadcast.
     """
     segments = _segments(max_distance)
     own = F.col("fp")
@@ -88,7 +91,7 @@ def near_pairs(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
         earlier &= F.bit_count(part) > 1
     same_key = (F.col("a.rest") == F.col("b.rest")) & (F.col("a.bit") == F.col("b.bit"))
     close = (F.col("a.fp") < F.col("b.fp")) & (F.bit_count(differ) <= max_distance)
-    return index.alias("a").join(index.alias("b"), same_key & close & first_meeting).select(
+    return index.alias("a").join(index.alias("b").hint("merge"), same_key & close & first_meeting).select(
         F.col("a.fp").alias("a"), F.col("b.fp").alias("b")
     )
 
