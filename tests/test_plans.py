@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import types as T
 
 from vulnstate import jobs
+from vulnstate.plans.feeds import AdvisoryPlan
+from vulnstate.plans.warehouse import Warehouse
+from vulnstate.sources import corpus
+from vulnstate.sources.tables import FeedTables
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"]
 
@@ -52,3 +57,36 @@ def test_nested_nvd_fields_are_pruned(spark, small_dir):
     text = plan_text(jobs.cvss_severity(spark, small_dir))
     nvd_scans = [line for line in text.split("\n") if "FileScan parquet" in line and "page_no" in line]
     assert nvd_scans and all("descriptions" not in line and "references" not in line for line in nvd_scans)
+
+
+def test_rejects_parse_each_corpus_body_once(spark, small_dir):
+    plan = AdvisoryPlan.through(FeedTables(spark, small_dir))
+    docs, chosen = plan.tables.corpus_docs, plan.tables.fetch_log.selectExpr("run_no AS asof_run", "fetch_id")
+    text = corpus.corpus_rejects(docs, docs, chosen, chosen)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("Generate posexplode") == 2  # the packages of a body, and the CVEs of a package
+
+
+class Planned(Exception):
+    """Ends a back-fill whose plans are known."""
+
+
+def test_back_fill_merges_each_feed_once(spark, small_dir, tmp_path):
+    plans = {}
+
+    class PlansOnly(Warehouse):
+        def write(self, df, rel, fmt="parquet", lookup=None):
+            return df
+
+        def write_runs(self, df, rel, run_nos, fmt="parquet", lookup=None):
+            plans[rel] = df._jdf.queryExecution().optimizedPlan().toString()
+            if rel == "raw/osv":
+                raise Planned
+
+        def read_runs(self, rel, run_nos, schema=None, fmt="parquet"):
+            return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("run_no", T.IntegerType())]))
+
+    wh = PlansOnly(FeedTables(spark, small_dir), str(tmp_path))
+    with pytest.raises(Planned):
+        wh.backfill(wh.calendar())
+    for source in ("nvd", "osv"):
+        assert "Window" in plans[f"feed_state/{source}"] and "Window" not in plans[f"raw/{source}"]
