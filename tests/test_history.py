@@ -70,6 +70,21 @@ def test_later_history_starts_from_stored_versions(spark, small_dir, history, ca
     assert rows(before, columns) == rows(history, columns)
 
 
+def test_back_fill_stores_unchanged_records_once(spark, small_dir, history, calendar):
+    wh = Warehouse.for_feeds(spark, small_dir)
+    for rel, landed in (("raw/nvd", wh.tables.nvd_records), ("feed_state/osv", wh.tables.osv_records), ("versions", history)):
+        files = spark.read.option("recursiveFileLookup", "true").parquet(wh.path(rel))
+        assert 0 < files.count() <= landed.count(), rel
+    # Every run still has its own state of the feeds and its own open versions.
+    plan = AdvisoryPlan(wh.tables, calendar)
+    landed = {r["asof_run"]: r["count"] for r in plan.landed_nvd.groupBy("asof_run").count().collect()}
+    for run in calendar:
+        stored = wh.plan_as_landed(run).landed_nvd
+        assert {r["run_id"] for r in stored.select("run_id").distinct().collect()} == {run.run_id}
+        assert stored.count() == landed[run.run_no]
+        assert rows(wh.open_versions(run.run_no), ["advisory_id"]) == rows(history.where(valid_at(run.ts)), ["advisory_id"])
+
+
 def test_recorded_transitions_equal_a_recount(spark, small_dir, history, calendar):
     assert rows(jobs.transition_counts(spark, small_dir)) == rows(transition_counts(history))
     assert rows(jobs.transition_counts(spark, small_dir, run_only=True)) == rows(transition_counts(history, calendar[-1].ts))
