@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from vulnstate import jobs
 from vulnstate.plans.feeds import AdvisoryPlan
-from vulnstate.plans.warehouse import Warehouse
+from vulnstate.plans.warehouse import RunInterrupted, Warehouse
 from vulnstate.sources import corpus
 from vulnstate.sources.tables import FeedTables
 
@@ -90,3 +90,19 @@ def test_back_fill_merges_each_feed_once(spark, small_dir, tmp_path):
         wh.backfill(wh.calendar())
     for source in ("nvd", "osv"):
         assert "Window" in plans[f"feed_state/{source}"] and "Window" not in plans[f"raw/{source}"]
+
+
+def test_a_run_parses_its_corpus_bodies_once(spark, small_dir, tmp_path):
+    plans = {}
+
+    class PlansKept(Warehouse):
+        def write(self, df, rel, fmt="parquet", lookup=None):
+            plans[rel] = df._jdf.queryExecution().optimizedPlan().toString()
+            return super().write(df, rel, fmt, lookup)
+
+    wh = PlansKept(FeedTables(spark, small_dir), str(tmp_path))
+    with pytest.raises(RunInterrupted):
+        wh.apply_run(1, stop_after="landing")
+    assert sum(text.count("Generate posexplode") for text in plans.values()) == 2  # packages, and their CVEs
+    # Records that fail are looked for among the landed rows, which are not put together again.
+    assert "Window" in plans["raw/corpus/run_no=1"] and "Window" not in plans["quarantine/run_no=1"]
