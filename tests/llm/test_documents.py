@@ -122,6 +122,14 @@ def test_fingerprint_index_is_not_broadcast(spark, tmp_path):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_near_duplicate_groups_are_not_broadcast(spark):
+    docs = made_up_documents(spark, [(k, f"text number {k // 2}") for k in range(40)])
+    groups = simhash.near_duplicate_groups(docs)
+    assert len(groups.collect()) == 40
+    plan = groups._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_pairs_equal_all_comparisons(spark):
     rng = random.Random(5)
     prints = {0, 1, -1, -(1 << 63), (1 << 63) - 1}

@@ -105,17 +105,19 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", shingle_words: in
     group of copies costs one row, not its pairs. NULL and empty texts share fingerprint
     zero. Repeated rows get one result row each. A NULL doc_id is never smallest; a group
     of such rows alone has a NULL component.
+
+    The tables of fingerprints and groups grow with the corpus, so they are merged, never
+    broadcast: the driver's memory does not limit the number of documents.
     """
     prints = stage(with_fingerprint(docs.select("doc_id", text), text, shingle_words).select("doc_id", "fingerprint"), "fingerprints")
     nodes = stage(prints.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("doc_id").alias("first_id")), "fingerprint-nodes")
     groups = connected_components(near_pairs(nodes.select("fp"), max_distance).toDF("src", "dst"))
-    grouped = nodes.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
+    grouped = nodes.join(groups.withColumnRenamed("node", "fp").hint("merge"), "fp", "left").select(
         "fp", "first_id", F.coalesce("component", "fp").alias("component")
     )
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return prints.join(
-        grouped.join(smallest, "component").select(F.col("fp").alias("fingerprint"), "component_id"), "fingerprint"
-    ).select("doc_id", "fingerprint", "component_id")
+    named = grouped.join(smallest.hint("merge"), "component").select(F.col("fp").alias("fingerprint"), "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, text: str = "text", shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

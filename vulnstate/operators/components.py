@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     never grow in number, and chains shorten geometrically, so the rounds needed follow the
     logarithm of the longest path rather than its length. Each round is checkpointed to the
     shared checkpoint folder. A hub's minimum is combined before the shuffle, and joins are
-    on one row per node, which adaptive execution can split when a hub is hot.
+    on one row per node, which adaptive execution can split when a hub is hot. That side grows
+    with the graph, so it is merged, never broadcast.
     """
     links = (
         edges.where(F.col("src") != F.col("dst"))
@@ -47,7 +48,7 @@ def _link_to_smallest_neighbour(links: DataFrame) -> DataFrame:
     )
     return (
         both.where(F.col("near") > F.col("hub"))
-        .join(smallest, "hub")
+        .join(smallest.hint("merge"), "hub")
         .select(F.col("near").alias("node"), F.col("smallest").alias("parent"))
         .distinct()
     )
@@ -57,7 +58,7 @@ def _hand_to_smallest_parent(links: DataFrame) -> DataFrame:
     """Small-star step: a node and its other parents all move to its smallest parent."""
     smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
     others = (
-        links.join(smallest, "node")
+        links.join(smallest.hint("merge"), "node")
         .where(F.col("parent") != F.col("smallest"))
         .select(F.col("parent").alias("node"), F.col("smallest").alias("parent"))
     )
