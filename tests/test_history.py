@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vulnstate import jobs
-from vulnstate.operators.history import valid_at
+from vulnstate.operators.history import history_view, state_as_of, valid_at
 from vulnstate.operators.transitions import transition_counts
 from vulnstate.plans.feeds import AdvisoryPlan
 from vulnstate.plans.warehouse import RunInterrupted, RunOrderError, Warehouse
@@ -151,3 +151,32 @@ def test_interrupted_run_is_not_applied(spark, small_dir, calendar):
     with pytest.raises(RunInterrupted):
         wh.apply_run(calendar[-1].run_no, stop_after="current")
     assert wh.applied_runs()[-1] == calendar[-2].run_no
+
+
+def test_questions_about_a_whole_cve_are_answered_in_parts(spark, tmp_path):
+    """A CVE with many packages and many probes does not end up in one task. The rows are made up."""
+    cve, start = "CVE-2024-0001", "timestamp'2025-01-01'"
+    given = {"advisory_id": f"concat('p', id, ':{cve}')", "cve_id": f"'{cve}'", "package_name": "concat('p', id)", "effective_from": start}
+    columns = [c for c in HISTORY_COLUMNS if c not in ("history_id", "is_current", "created_at")]
+    versions = spark.range(400).selectExpr(
+        *[f"{given.get(c, 'cast(null as timestamp)' if c == 'effective_to' else 'cast(null as string)')} as {c}" for c in columns]
+    )
+    probes = spark.range(50).selectExpr(
+        "id as probe_id", f"' {cve.lower()}' as cve_id", "cast(null as string) as package_name",
+        "if(id = 0, timestamp'2024-01-01', if(id = 1, null, timestamp'2025-02-01')) as as_of",
+    )
+    versions.write.parquet(f"{tmp_path}/versions")
+    probes.write.parquet(f"{tmp_path}/probes")
+    versions, probes = spark.read.parquet(f"{tmp_path}/versions"), spark.read.parquet(f"{tmp_path}/probes")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        answers = state_as_of(history_view(versions), probes).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(threshold, before)
+    assert sorted((a["probe_id"], a["advisory_id"]) for a in answers) == sorted(
+        (probe, f"p{k}:{cve}") for probe in range(1, 50) for k in range(400)
+    )
+    per_task = {t: sum(a["task"] == t for a in answers) for t in {a["task"] for a in answers}}
+    assert len(per_task) > 4 and max(per_task.values()) < len(answers) / 2
